@@ -45,4 +45,4 @@ def lenient_long(c) -> Column:
 def is_calendar_date(text) -> Column:
     """True when the text is a real calendar date ``YYYY-MM-DD``."""
     t = _col(text)
-    return t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(t, F.lit("yyyy-MM-dd")).isNotNull()
+    return t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(t, "yyyy-MM-dd").isNotNull()

@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.plans import customers as customer_plans
+from ledgerline.plans import orders as order_plans
 from ledgerline.plans import products as product_plans
-from ledgerline.sources import files, tables
-from ledgerline.sources.workspace import fresh_path
+from ledgerline.plans import quality as quality_plans
+from ledgerline.plans import revenue as revenue_plans
+from ledgerline.sources import files, jdbc, tables
+from ledgerline.sources.workspace import fresh_path, unique_name
 
 TOP_PRODUCTS_SCHEMA = "product_id BIGINT, product_name STRING, revenue DECIMAL(28,2)"
 
@@ -88,3 +92,203 @@ def below_list_price_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_plans.product_name_collisions(tables.products(spark, data_dir))
+
+
+def _oi(spark, data_dir):
+    return tables.orders(spark, data_dir), tables.order_items(spark, data_dir)
+
+
+# Order counts and lookups
+
+
+def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_plans.order_status_counts(tables.orders(spark, data_dir))
+
+
+def order_status_id_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_plans.order_status_id_counts(tables.orders(spark, data_dir))
+
+
+def valid_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_plans.valid_order_counts(tables.orders(spark, data_dir))
+
+
+def status_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_plans.status_filter_audit(tables.orders(spark, data_dir))
+
+
+def yearly_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_plans.yearly_order_counts(tables.orders(spark, data_dir))
+
+
+def high_value_items_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_plans.high_value_items_by_status(*_oi(spark, data_dir))
+
+
+def high_value_items_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_plans.high_value_items_as_written(*_oi(spark, data_dir))
+
+
+def orders_without_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_plans.orders_without_items(*_oi(spark, data_dir))
+
+
+def empty_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_plans.empty_order_counts(*_oi(spark, data_dir))
+
+
+def empty_valid_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_plans.empty_valid_order_counts(*_oi(spark, data_dir))
+
+
+def empty_orders_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_plans.empty_orders_as_written(*_oi(spark, data_dir))
+
+
+def order_revenue(spark: SparkSession, data_dir: str, order_id: int = 2) -> DataFrame:
+    return order_plans.order_revenue(tables.order_items(spark, data_dir), order_id)
+
+
+def order_item_revenue(spark: SparkSession, data_dir: str, order_id: int = 2) -> DataFrame:
+    return order_plans.order_item_revenue(tables.order_items(spark, data_dir), order_id)
+
+
+def order_item_count(spark: SparkSession, data_dir: str, order_id: int = 2) -> DataFrame:
+    return order_plans.order_item_count(tables.order_items(spark, data_dir), order_id)
+
+
+def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_plans.order_totals(tables.order_items(spark, data_dir))
+
+
+def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_plans.order_size_distribution(*_oi(spark, data_dir))
+
+
+def average_order_value_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_plans.average_order_value_by_status(*_oi(spark, data_dir))
+
+
+# Revenue by period, status, category and department
+
+
+def yearly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_plans.yearly_revenue(*_oi(spark, data_dir))
+
+
+def export_yearly_revenue(
+    spark: SparkSession,
+    data_dir: str,
+    url: str,
+    properties: dict,
+    table: str = "revenue_by_order_status",
+    mode: str = "error",
+) -> DataFrame:
+    """Writes the yearly revenue report to a database table and returns the
+    table as the database now holds it. A second write fails unless
+    ``mode`` is ``overwrite``."""
+    jdbc.write_jdbc(yearly_revenue(spark, data_dir), url, table, properties, mode=mode)
+    return jdbc.read_jdbc_table(spark, url, table, properties)
+
+
+def monthly_revenue_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_plans.monthly_revenue_by_status(*_oi(spark, data_dir))
+
+
+def daily_revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_plans.daily_revenue_running_total(*_oi(spark, data_dir))
+
+
+def status_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_plans.status_year_pivot(tables.orders(spark, data_dir))
+
+
+def revenue_rollup_year_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_plans.revenue_rollup_year_status(*_oi(spark, data_dir))
+
+
+def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_plans.revenue_by_category(
+        *_oi(spark, data_dir), tables.products(spark, data_dir), tables.categories(spark, data_dir)
+    )
+
+
+def revenue_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_plans.revenue_by_department(
+        *_oi(spark, data_dir),
+        tables.products(spark, data_dir),
+        tables.categories(spark, data_dir),
+        tables.departments(spark, data_dir),
+    )
+
+
+# Customers
+
+
+def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_plans.customer_revenue(*_oi(spark, data_dir))
+
+
+def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_plans.top_customers(*_oi(spark, data_dir))
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_plans.customer_cohorts(tables.orders(spark, data_dir))
+
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_plans.customer_rfm(*_oi(spark, data_dir))
+
+
+# Data quality and publishing
+
+
+def dedupe_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality_plans.dedupe_order_rows(tables.orders(spark, data_dir))
+
+
+def orders_with_conflicting_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality_plans.orders_with_conflicting_status(tables.orders(spark, data_dir))
+
+
+def status_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality_plans.status_value_audit(tables.orders(spark, data_dir))
+
+
+def item_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality_plans.item_integrity_report(
+        tables.order_items(spark, data_dir), tables.orders(spark, data_dir), tables.products(spark, data_dir)
+    )
+
+
+def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality_plans.orphan_order_items(tables.order_items(spark, data_dir), tables.orders(spark, data_dir))
+
+
+def subtotal_mismatch_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality_plans.subtotal_mismatch_items(tables.order_items(spark, data_dir))
+
+
+def order_lines_enriched(
+    spark: SparkSession, data_dir: str, table: str | None = None, mode: str = "error"
+) -> DataFrame:
+    """Publishes the denormalised item-line table as a catalog table and
+    returns the table. Without a name, a fresh one is made for this run."""
+    lines = quality_plans.order_lines_enriched(
+        tables.order_items(spark, data_dir), tables.orders(spark, data_dir), tables.products(spark, data_dir)
+    )
+    name = table or unique_name("order_lines_enriched")
+    files.save_as_table(lines, name, mode=mode, path=fresh_path(spark, name))
+    return spark.table(name)
+
+
+def orders_table_by_year(
+    spark: SparkSession, data_dir: str, table: str | None = None, mode: str = "error"
+) -> DataFrame:
+    """Publishes the orders as a catalog table partitioned by order year and
+    returns the table read back."""
+    rows = quality_plans.orders_by_year(tables.orders(spark, data_dir))
+    name = table or unique_name("orders_by_year")
+    files.save_as_table(rows, name, mode=mode, partition_by=["order_yyyy"], path=fresh_path(spark, name))
+    return spark.table(name).select(*rows.columns)

@@ -9,14 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.schemas import TABLE_SCHEMAS
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the shop as a DataFrame."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One table of the shop as a DataFrame, read with its declared schema
+    (no schema discovery over file footers on the driver)."""
+    reader = spark.read
+    schema = TABLE_SCHEMAS.get(name)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:

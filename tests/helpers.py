@@ -39,10 +39,8 @@ class DuckTables:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return ("nan",)
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -70,4 +68,14 @@ def assert_same_rows(spark_df, expected, ordered: bool = False):
         exp = sorted(exp, key=_sort_key)
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     for g, e in zip(got, exp):
-        assert g == e, f"{g} != {e}"
+        assert _same(g, e), f"{g} != {e}"
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
