@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans import customers as customer_plans
+from ledgerline.plans import feed as feed_plans
 from ledgerline.plans import orders as order_plans
 from ledgerline.plans import products as product_plans
 from ledgerline.plans import quality as quality_plans
 from ledgerline.plans import revenue as revenue_plans
-from ledgerline.sources import files, jdbc, tables
+from ledgerline.sources import files, jdbc, landing, tables
 from ledgerline.sources.workspace import fresh_path, unique_name
 
 TOP_PRODUCTS_SCHEMA = "product_id BIGINT, product_name STRING, revenue DECIMAL(28,2)"
@@ -292,3 +293,49 @@ def orders_table_by_year(
     name = table or unique_name("orders_by_year")
     files.save_as_table(rows, name, mode=mode, partition_by=["order_yyyy"], path=fresh_path(spark, name))
     return spark.table(name).select(*rows.columns)
+
+
+# Landed order feed
+
+
+FEED_KEYS = ("batch_file", "line_no")
+
+
+def land_order_feed(spark: SparkSession, lines: DataFrame, staging_path: str, quarantine_path: str) -> None:
+    """Writes the valid rows of landed lines to the staging table and the
+    invalid lines to the quarantine table; rerunning adds nothing twice."""
+    landing.append_new_rows(spark, feed_plans.ingest_order_feed(lines), staging_path, FEED_KEYS)
+    landing.append_new_rows(spark, feed_plans.order_feed_quarantine(lines), quarantine_path, FEED_KEYS)
+
+
+def _landed(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    root = fresh_path(spark, "order_feed")
+    staging, quarantine = f"{root}/staging", f"{root}/quarantine"
+    land_order_feed(spark, tables.order_feed_lines(spark, data_dir), staging, quarantine)
+    return staging, quarantine
+
+
+def ingest_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands the order feed and returns the staging table."""
+    staging, _ = _landed(spark, data_dir)
+    return spark.read.parquet(staging)
+
+
+def order_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands the order feed and returns the quarantine table."""
+    _, quarantine = _landed(spark, data_dir)
+    return spark.read.parquet(quarantine)
+
+
+def split_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_plans.split_order_lines(tables.order_feed_lines(spark, data_dir))
+
+
+def status_counts_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_plans.status_counts_from_lines(spark, tables.order_feed_lines(spark, data_dir))
+
+
+def upsert_orders_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders table after merging the valid feed lines."""
+    valid = feed_plans.ingest_order_feed(tables.order_feed_lines(spark, data_dir))
+    return feed_plans.upsert_orders(tables.orders(spark, data_dir), valid)
