@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import customers as customer_plans
 from ledgerline.plans import feed as feed_plans
+from ledgerline.plans import messages as message_plans
 from ledgerline.plans import orders as order_plans
 from ledgerline.plans import products as product_plans
 from ledgerline.plans import quality as quality_plans
@@ -339,3 +340,63 @@ def upsert_orders_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table after merging the valid feed lines."""
     valid = feed_plans.ingest_order_feed(tables.order_feed_lines(spark, data_dir))
     return feed_plans.upsert_orders(tables.orders(spark, data_dir), valid)
+
+
+# Order status messages (batch forms; ledgerline.streaming has the streams)
+
+
+def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return message_plans.parse_order_messages(tables.order_messages(spark, data_dir))
+
+
+def describe_order_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return message_plans.describe_json_fields(tables.order_messages(spark, data_dir))
+
+
+def json_valid_order_counts(
+    spark: SparkSession,
+    data_dir: str,
+    global_view: str = "globalValidOrders",
+    replace_global: bool = False,
+) -> DataFrame:
+    """Counts allowed statuses in the JSON order records, prints the
+    inferred record fields and the before/after row counts, and publishes
+    the result as the session view ``localValidOrders`` and the application
+    view ``global_temp.globalValidOrders``."""
+    result, audit = message_plans.json_valid_order_counts(
+        spark, tables.order_messages(spark, data_dir), global_view=global_view, replace_global=replace_global
+    )
+    print("root")
+    for name, kind in audit["schema"]:
+        print(f" |-- {name}: {kind} (nullable = true)")
+    print(f"rows before filter: {audit['rows_before']}, after filter: {audit['rows_after']}")
+    return result
+
+
+def apply_messages_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = message_plans.latest_order_status(parsed_messages(spark, data_dir))
+    return message_plans.apply_messages_to_orders(tables.orders(spark, data_dir), latest)
+
+
+def latest_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return message_plans.latest_order_status(parsed_messages(spark, data_dir))
+
+
+def message_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return message_plans.status_counts(parsed_messages(spark, data_dir))
+
+
+def hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return message_plans.hourly_status_counts(parsed_messages(spark, data_dir))
+
+
+def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return message_plans.late_messages(parsed_messages(spark, data_dir))
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return message_plans.status_transitions(parsed_messages(spark, data_dir))
+
+
+def approx_distinct_orders_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return message_plans.approx_distinct_orders_hourly(parsed_messages(spark, data_dir))
