@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.plans import approx as approx_plans
 from ledgerline.plans import customers as customer_plans
 from ledgerline.plans import feed as feed_plans
 from ledgerline.plans import messages as message_plans
@@ -400,3 +401,31 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_orders_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_plans.approx_distinct_orders_hourly(parsed_messages(spark, data_dir))
+
+
+# Quick looks, approximations and samples
+
+
+def preview_orders(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` order rows; the scan stops once it has them."""
+    return files.preview(tables.orders(spark, data_dir), n)
+
+
+def approx_distinct_customers_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_plans.approx_distinct_customers_by_status(tables.orders(spark, data_dir))
+
+
+def approx_yearly_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_plans.approx_yearly_order_counts(tables.orders(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_plans.approx_order_value_quantiles(*_oi(spark, data_dir))
+
+
+def approx_top_products_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_plans.approx_top_products_by_lines(tables.order_items(spark, data_dir))
+
+
+def sampled_revenue_by_status(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    return approx_plans.sampled_revenue_by_status(*_oi(spark, data_dir), seed=seed)
