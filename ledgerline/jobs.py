@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans import approx as approx_plans
+from ledgerline.plans import baskets as basket_plans
 from ledgerline.plans import customers as customer_plans
 from ledgerline.plans import feed as feed_plans
 from ledgerline.plans import messages as message_plans
@@ -429,3 +430,22 @@ def approx_top_products_by_lines(spark: SparkSession, data_dir: str) -> DataFram
 
 def sampled_revenue_by_status(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     return approx_plans.sampled_revenue_by_status(*_oi(spark, data_dir), seed=seed)
+
+
+# Basket analysis
+
+
+def product_pairs_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket_plans.product_pairs_bought_together(tables.order_items(spark, data_dir))
+
+
+def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket_plans.frequent_product_sets(tables.order_items(spark, data_dir))
+
+
+def product_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket_plans.product_association_rules(tables.order_items(spark, data_dir))
+
+
+def copurchase_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket_plans.copurchase_product_groups(tables.order_items(spark, data_dir))
