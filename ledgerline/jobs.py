@@ -16,6 +16,7 @@ from ledgerline.plans import baskets as basket_plans
 from ledgerline.plans import customers as customer_plans
 from ledgerline.plans import feed as feed_plans
 from ledgerline.plans import messages as message_plans
+from ledgerline.plans import models as model_plans
 from ledgerline.plans import orders as order_plans
 from ledgerline.plans import products as product_plans
 from ledgerline.plans import quality as quality_plans
@@ -449,3 +450,26 @@ def product_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copurchase_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_plans.copurchase_product_groups(tables.order_items(spark, data_dir))
+
+
+# Learned reports
+
+
+def fraud_order_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_plans.fraud_order_classifier(*_oi(spark, data_dir))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_plans.customer_segments(*_oi(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_plans.product_recommendations(*_oi(spark, data_dir))
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_plans.daily_revenue_forecast(*_oi(spark, data_dir))
+
+
+def product_category_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_plans.product_category_from_text(tables.products(spark, data_dir), tables.categories(spark, data_dir))
