@@ -51,11 +51,18 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
 
     ``kind`` is ``skip`` for empty and header lines, ``valid`` or
     ``invalid``; ``reason`` names the first failed rule of an invalid line.
+
+    The line is split once and each field is derived once, in separate
+    projections, so the optimizer never copies the split into every use.
+    The classification is produced by a generator, which keeps a later
+    filter on ``kind`` from being pushed below it and re-evaluated.
     """
-    line = clean_line(F.col("value"))
-    parts = F.split(line, CSV_FIELD_SEPARATOR)
-    fields = {f"_f{i + 1}": _unquote(F.trim(F.get(parts, i))) for i in range(4)}
-    staged = lines.withColumns({"_line": line, "_n": F.size(parts), **fields})
+    staged = lines.withColumn("_line", clean_line(F.col("value")))
+    staged = staged.withColumn("_parts", F.split(F.col("_line"), CSV_FIELD_SEPARATOR))
+    staged = staged.withColumns({f"_raw{i + 1}": F.trim(F.get(F.col("_parts"), i)) for i in range(4)})
+    staged = staged.withColumns(
+        {"_n": F.size("_parts"), **{f"_f{i}": _unquote(F.col(f"_raw{i}")) for i in range(1, 5)}}
+    ).drop("_parts", "_raw1", "_raw2", "_raw3", "_raw4")
 
     f1, f2, f3, f4 = (F.col(f"_f{i}") for i in range(1, 5))
     date_ok = f2.rlike(DATE_PREFIX) & F.try_to_date(F.substring(f2, 1, 10), "yyyy-MM-dd").isNotNull()
@@ -67,22 +74,23 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
         .when(F.coalesce(f4, F.lit("")) == "", "empty_status")
     )
     skip = (F.col("_line") == "") | (f1 == "order_id")
-    return staged.withColumns(
-        {
-            "reason": F.when(skip, F.lit(None)).otherwise(reason),
-            "kind": F.when(skip, "skip").when(reason.isNull(), "valid").otherwise("invalid"),
-        }
+    verdict = F.struct(
+        F.when(skip, F.lit(None).cast("string")).otherwise(reason).alias("reason"),
+        F.when(skip, "skip").when(reason.isNull(), "valid").otherwise("invalid").alias("kind"),
     )
+    return staged.select("*", F.inline(F.array(verdict)))
 
 
 def _valid_rows(classified: DataFrame) -> DataFrame:
     f1, f2, f3, f4 = (F.col(f"_f{i}") for i in range(1, 5))
+    # The fields are already validated; the lenient casts only keep the
+    # projection safe wherever the optimizer places it relative to the filter.
     return classified.filter(F.col("kind") == "valid").select(
         "batch_file",
         "line_no",
-        f1.cast("bigint").alias("order_id"),
-        F.to_date(F.substring(f2, 1, 10), "yyyy-MM-dd").alias("order_date"),
-        F.when(f3 == "", F.lit(None).cast("bigint")).otherwise(f3.cast("bigint")).alias("order_customer_id"),
+        f1.try_cast("bigint").alias("order_id"),
+        F.try_to_date(F.substring(f2, 1, 10), "yyyy-MM-dd").alias("order_date"),
+        F.when(f3 == "", F.lit(None).cast("bigint")).otherwise(f3.try_cast("bigint")).alias("order_customer_id"),
         F.upper(f4).alias("order_status"),
     )
 

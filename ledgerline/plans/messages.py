@@ -73,14 +73,28 @@ def parse_bodies(messages: DataFrame) -> DataFrame:
     )
 
 
+def dedupe_parsed(parsed: DataFrame) -> DataFrame:
+    """One row per message id of parsed copies: the earliest arrival, and
+    the fields (every copy carries the same body)."""
+    fields = [c for c in parsed.columns if c not in ("message_id", "received_at")]
+    return parsed.groupBy("message_id").agg(
+        F.min("received_at").alias("received_at"), F.min(F.struct(*fields)).alias("_fields")
+    ).select("message_id", "received_at", *[F.col(f"_fields.{c}").alias(c) for c in fields])
+
+
 def parse_order_messages(messages: DataFrame) -> DataFrame:
-    """Distinct valid messages with typed fields."""
-    return parse_bodies(distinct_messages(messages))
+    """Distinct valid messages with typed fields.
+
+    Bodies are parsed where they are read, and only the typed fields are
+    shuffled to remove redeliveries, which is smaller than the JSON text.
+    """
+    return dedupe_parsed(parse_bodies(messages))
 
 
 def message_quarantine(messages: DataFrame) -> DataFrame:
     """Distinct messages whose body is not a JSON object."""
-    return distinct_messages(messages).filter(~F.coalesce(is_json_object(F.col("value")), F.lit(False)))
+    invalid = messages.filter(~F.coalesce(is_json_object(F.col("value")), F.lit(False)))
+    return distinct_messages(invalid)
 
 
 def status_updates(parsed: DataFrame) -> DataFrame:
