@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import clean_status, year_prefix
 from ledgerline.operators.joins import anti_join
+from ledgerline.operators.skew import hot_keys, salted_join
 
 
 def dedupe_order_rows(orders: DataFrame) -> DataFrame:
@@ -119,8 +120,14 @@ def order_lines_enriched(items: DataFrame, orders: DataFrame, products: DataFram
         F.col("order_item_subtotal").alias("subtotal"),
     )
     with_orders = lines.join(orders, "order_id", "inner")
-    catalogue = products.select("product_id", "product_name", F.col("product_category_id").alias("category_id"))
-    return with_orders.join(catalogue, "product_id", "left").select(
+    catalogue = products.select(
+        F.col("product_id").alias("_catalogue_id"), "product_name", F.col("product_category_id").alias("category_id")
+    )
+    # One product can carry a large share of all lines: its rows are spread
+    # over several tasks instead of meeting the catalogue row in one.
+    hot = hot_keys(items, "order_item_product_id")
+    enriched = salted_join(with_orders, catalogue, "product_id", "_catalogue_id", "left", hot=hot)
+    return enriched.select(
         "order_item_id",
         "order_id",
         "order_date",
