@@ -77,3 +77,33 @@ def salted_join(
     )
     cond = (salted_facts[fact_key] == salted_dim[dim_key]) & (salted_facts["_salt"] == salted_dim["_dim_salt"])
     return salted_facts.join(salted_dim, cond, how).drop("_salt", "_dim_salt")
+
+
+# Largest dimension, in rows, that is broadcast to every task.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def dimension_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    how: str = "left",
+    hot_source: DataFrame | None = None,
+    hot_column: str | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    salts: int = SALTS,
+) -> DataFrame:
+    """Joins facts to a dimension, choosing the strategy by the dimension's
+    counted size.
+
+    A dimension of at most ``max_broadcast_rows`` rows is broadcast, which
+    needs no shuffle of the facts and is immune to hot keys. A larger one
+    is joined with a shuffle, salted on the hot keys found in
+    ``hot_source[hot_column]`` (the facts' key column by default).
+    """
+    if dim.count() <= max_broadcast_rows:
+        return facts.join(F.broadcast(dim), facts[fact_key] == dim[dim_key], how)
+    source = hot_source if hot_source is not None else facts
+    hot = hot_keys(source, hot_column or fact_key)
+    return salted_join(facts, dim, fact_key, dim_key, how, hot=hot, salts=salts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import clean_status, year_prefix
 from ledgerline.operators.joins import anti_join
-from ledgerline.operators.skew import hot_keys, salted_join
+from ledgerline.operators.skew import dimension_join
 
 
 def dedupe_order_rows(orders: DataFrame) -> DataFrame:
@@ -125,8 +125,9 @@ def order_lines_enriched(items: DataFrame, orders: DataFrame, products: DataFram
     )
     # One product can carry a large share of all lines: its rows are spread
     # over several tasks instead of meeting the catalogue row in one.
-    hot = hot_keys(items, "order_item_product_id")
-    enriched = salted_join(with_orders, catalogue, "product_id", "_catalogue_id", "left", hot=hot)
+    enriched = dimension_join(
+        with_orders, catalogue, "product_id", "_catalogue_id", "left", hot_source=items, hot_column="order_item_product_id"
+    )
     return enriched.select(
         "order_item_id",
         "order_id",

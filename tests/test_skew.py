@@ -49,3 +49,15 @@ def test_hot_rows_spread_over_tasks(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_dimension_join_both_strategies_agree(spark):
+    from ledgerline.operators.skew import dimension_join
+
+    facts = spark.range(0, 5000).select(F.col("id").alias("row"), (F.col("id") % 3 * 7).alias("k"))
+    dim = spark.range(0, 30).select(F.col("id").alias("dk"), (F.col("id") * 2).alias("attr"))
+    small = dimension_join(facts, dim, "k", "dk", "left")
+    large = dimension_join(facts, dim, "k", "dk", "left", max_broadcast_rows=10)
+    assert_same_rows(large, [tuple(r) for r in small.collect()])
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
