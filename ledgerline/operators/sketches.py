@@ -18,29 +18,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
-def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
+def heavy_hitters(df: DataFrame, column: str, capacity: int = 2000) -> DataFrame:
+    """Approximate counts of the most frequent non-null integer values of
+    ``column``: columns ``value`` and ``count`` (never above the true count,
+    at most N / (capacity + 1) below it)."""
+    # The task-side functions are closures, so they travel to the Python
+    # workers by value and need nothing but pandas there.
+    def shrink(counts: pd.Series) -> pd.Series:
+        if len(counts) <= capacity:
+            return counts
+        cut = counts.nlargest(capacity + 1).iloc[-1]
+        counts = counts - cut
+        return counts[counts > 0]
 
-def _summarize(column: str, capacity: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         for batch in batches:
             seen = batch[column].dropna().astype("int64").value_counts()
-            counts = _shrink(counts.add(seen, fill_value=0).astype("int64"), capacity)
+            counts = shrink(counts.add(seen, fill_value=0).astype("int64"))
         yield pd.DataFrame({"value": counts.index.astype("int64"), "count": counts.values.astype("int64")})
 
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, capacity: int = 2000) -> DataFrame:
-    """Approximate counts of the most frequent non-null integer values of
-    ``column``: columns ``value`` and ``count`` (never above the true count,
-    at most N / (capacity + 1) below it)."""
     schema = StructType([StructField("value", LongType()), StructField("count", LongType())])
-    summaries = df.select(column).mapInPandas(_summarize(column, capacity), schema)
+    summaries = df.select(column).mapInPandas(summarize, schema)
     return summaries.groupBy("value").agg(F.sum("count").alias("count"))

@@ -176,7 +176,7 @@ def status_transitions(parsed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_orders_hourly(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_orders_hourly(parsed: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct orders with messages per UTC event-time hour
     (HyperLogLog++ sketches, merged across tasks)."""
     timed = parsed.filter(F.col("event_time").isNotNull() & F.col("order_id").isNotNull())
