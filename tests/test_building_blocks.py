@@ -217,3 +217,24 @@ def test_new_session_does_not_see_temp_views(spark):
     other: SparkSession = spark.newSession()
     spark.range(1).createOrReplaceTempView("only_here")
     assert not other.catalog.tableExists("only_here")
+
+
+def test_blank_status_is_kept_by_the_deny_list(spark, shop):
+    _, orders, items, products = shop
+    blanked = orders.withColumn(
+        "order_status", F.when(F.col("order_id") == 7, F.lit(None)).otherwise(F.col("order_status"))
+    )
+    before = [tuple(r) for r in product_plans.top_products(orders, items, products).collect()]
+    after = [tuple(r) for r in product_plans.top_products(blanked, items, products).collect()]
+    assert before == after
+    counts = {r[0]: r[1] for r in order_plans.order_status_counts(blanked).collect()}
+    assert counts[None] == 1
+
+
+def test_item_without_subtotal_still_counts_as_an_item(spark, shop):
+    _, orders, items, _ = shop
+    extra = spark.createDataFrame([(11, 3, 10, 1, None, D("299.98"))], items.schema)
+    with_extra = items.unionByName(extra)
+    assert_same_rows(order_plans.orders_without_items(orders, with_extra), [(8, "PENDING")])
+    as_written = {r[0]: r[1] for r in order_plans.empty_orders_as_written(orders, with_extra).collect()}
+    assert as_written == {"COMPLETE": 1, "PENDING": 1}
