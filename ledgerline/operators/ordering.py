@@ -65,3 +65,48 @@ def top_k_per_group(
         )
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
+
+
+def rank_desc_within_group(
+    df: DataFrame,
+    group: str,
+    value: str,
+    rank_col: str = "rank",
+    buckets: int = 64,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """SQL ``RANK()`` by ``value`` descending (nulls last) within each group,
+    without sorting any group in a single task.
+
+    Each group's values are cut into about ``buckets`` value ranges at
+    approximate quantiles. A row's rank is the number of rows of its group
+    in higher ranges, plus its rank inside its own range; only the range is
+    sorted by one task. The boundaries only balance the work: the ranks
+    are exact whatever they are. A missing group is a group of its own.
+    """
+    v = F.col(value)
+    qs = [i / buckets for i in range(1, buckets)]
+    bounds = (
+        df.filter(v.isNotNull())
+        .groupBy(group)
+        .agg(F.array_sort(F.array_distinct(F.percentile_approx(v, qs, accuracy))).alias("_bounds"))
+        .withColumnRenamed(group, "_bgroup")
+    )
+    with_bounds = df.join(bounds, df[group].eqNullSafe(bounds["_bgroup"]), "left").drop("_bgroup")
+    bucket = F.when(v.isNull(), F.lit(-1)).otherwise(
+        F.size(F.filter(F.coalesce(F.col("_bounds"), F.array()), lambda b: b < v))
+    )
+    bucketed = with_bounds.withColumn("_bucket", bucket).drop("_bounds")
+    sizes = bucketed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy(group).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col(group).alias("_ogroup"), F.col("_bucket").alias("_obucket"),
+        F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_higher"),
+    )
+    inside = Window.partitionBy(group, "_bucket").orderBy(v.desc_nulls_last())
+    ranked = bucketed.withColumn("_inner", F.rank().over(inside))
+    cond = ranked[group].eqNullSafe(offsets["_ogroup"]) & (ranked["_bucket"] == offsets["_obucket"])
+    joined = ranked.join(offsets, cond, "inner")
+    return joined.withColumn(rank_col, (F.col("_higher") + F.col("_inner")).cast("int")).drop(
+        "_ogroup", "_obucket", "_higher", "_inner", "_bucket"
+    )

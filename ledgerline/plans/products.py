@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import year_prefix
 from ledgerline.operators.filters import not_denied
-from ledgerline.operators.ordering import top_k_per_group
+from ledgerline.operators.ordering import rank_desc_within_group, top_k_per_group
 from ledgerline.plans.pairs import money, order_weights, weighted_item_lines
 from ledgerline.schemas import DENIED_STATUSES
 
@@ -196,10 +196,11 @@ def product_rank_in_category(
     known = sales.join(
         products.select("product_id", F.col("product_category_id").alias("category_id")), "product_id", "inner"
     )
-    w = Window.partitionBy("category_id").orderBy(F.col("revenue").desc_nulls_last())
-    return known.select(
-        "product_id", "category_id", "revenue", F.rank().over(w).cast("int").alias("rank")
-    )
+    # A category can hold a large share of the catalogue, so ranks are
+    # computed over revenue ranges of each category rather than by sorting
+    # a whole category in one task.
+    ranked = rank_desc_within_group(known, "category_id", "revenue")
+    return ranked.select("product_id", "category_id", "revenue", "rank")
 
 
 def below_list_price_sales(items: DataFrame, products: DataFrame) -> DataFrame:

@@ -61,3 +61,22 @@ def test_dimension_join_both_strategies_agree(spark):
     assert_same_rows(large, [tuple(r) for r in small.collect()])
     plan = small._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_rank_within_group_matches_sql_rank(spark):
+    from pyspark.sql import Window
+
+    from ledgerline.operators.ordering import rank_desc_within_group
+
+    # Made-up values: one large group with ties and nulls, small groups, a null group.
+    rows = []
+    for i in range(3000):
+        g = 1 if i % 4 else (None if i % 8 == 0 else 2 + i % 3)
+        v = None if i % 97 == 0 else (i * 37) % 500
+        rows.append((i, g, v))
+    df = spark.createDataFrame(rows, "id bigint, g bigint, v bigint")
+    expected = df.withColumn(
+        "rank", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())).cast("int")
+    )
+    got = rank_desc_within_group(df, "g", "v", buckets=16).select("id", "g", "v", "rank")
+    assert_same_rows(got, [tuple(r) for r in expected.collect()])
