@@ -58,18 +58,42 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+PARSED_FIELDS = ("order_id", "order_status", "order_customer_id", "event_time", "channel")
+
+
+def _typed_fields(body: Column) -> list[Column]:
+    return [
+        _integer_field(body, "order_id", digits_text=True).alias("order_id"),
+        _text_field(body, "order_status").alias("order_status"),
+        _integer_field(body, "order_customer_id", digits_text=False).alias("order_customer_id"),
+        F.try_to_timestamp(F.try_variant_get(body, "$.event_time", "string")).alias("event_time"),
+        _text_field(body, "channel").alias("channel"),
+    ]
+
+
 def parse_bodies(messages: DataFrame) -> DataFrame:
     """Typed fields of valid bodies; rows keep message_id and received_at."""
     valid = messages.filter(is_json_object(F.col("value")))
     body = F.col("_body")
     return valid.withColumn("_body", F.try_parse_json("value")).select(
+        "message_id", "received_at", *_typed_fields(body)
+    )
+
+
+def classify_bodies(messages: DataFrame) -> DataFrame:
+    """Every message with ``valid``, its typed fields as the struct
+    ``fields`` (null for an invalid body) and ``bad_value``, the raw body
+    of an invalid one (null for a valid body)."""
+    valid = F.coalesce(is_json_object(F.col("value")), F.lit(False))
+    staged = messages.withColumn("_valid", valid).withColumn(
+        "_body", F.when(F.col("_valid"), F.try_parse_json("value"))
+    )
+    return staged.select(
         "message_id",
         "received_at",
-        _integer_field(body, "order_id", digits_text=True).alias("order_id"),
-        _text_field(body, "order_status").alias("order_status"),
-        _integer_field(body, "order_customer_id", digits_text=False).alias("order_customer_id"),
-        F.try_to_timestamp(F.try_variant_get(body, "$.event_time", "string")).alias("event_time"),
-        _text_field(body, "channel").alias("channel"),
+        F.col("_valid").alias("valid"),
+        F.when(F.col("_valid"), F.struct(*_typed_fields(F.col("_body")))).alias("fields"),
+        F.when(~F.col("_valid"), F.col("value")).alias("bad_value"),
     )
 
 
