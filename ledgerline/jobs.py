@@ -21,7 +21,7 @@ from ledgerline.plans import orders as order_plans
 from ledgerline.plans import products as product_plans
 from ledgerline.plans import quality as quality_plans
 from ledgerline.plans import revenue as revenue_plans
-from ledgerline.sources import files, jdbc, landing, tables
+from ledgerline.sources import catalog, files, jdbc, landing, tables
 from ledgerline.sources.workspace import fresh_path, unique_name
 
 TOP_PRODUCTS_SCHEMA = "product_id BIGINT, product_name STRING, revenue DECIMAL(28,2)"
@@ -339,6 +339,33 @@ def status_counts_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_plans.status_counts_from_lines(spark, tables.order_feed_lines(spark, data_dir))
 
 
+def merge_order_feed(
+    spark: SparkSession, table: str, lines: DataFrame, folder: str, quarantine_path: str | None = None
+) -> DataFrame:
+    """Merges valid landed order lines into the catalog orders table in
+    place (latest line per order wins, new orders are inserted) and, when
+    asked, lands the invalid lines in the quarantine table. Applying the
+    same lines again leaves the same table."""
+    classified = feed_plans.classify_feed_lines(lines)
+    if quarantine_path:
+        invalid = classified.filter(F.col("kind") == "invalid").select("batch_file", "line_no", "value", "reason")
+        landing.append_new_rows(spark, invalid, quarantine_path, FEED_KEYS)
+    valid = feed_plans.ingest_order_feed(lines)
+    merged = feed_plans.upsert_orders(spark.table(table), valid)
+    catalog.replace_table_contents(spark, table, merged, folder)
+    return spark.table(table)
+
+
+def apply_status_messages(spark: SparkSession, table: str, messages: DataFrame, folder: str) -> DataFrame:
+    """Sets each order's status in the catalog orders table to its latest
+    message status, in place; rerunning with the same messages leaves the
+    same table."""
+    latest = message_plans.latest_order_status(message_plans.parse_order_messages(messages))
+    updated = message_plans.apply_messages_to_orders(spark.table(table), latest)
+    catalog.replace_table_contents(spark, table, updated, folder)
+    return spark.table(table)
+
+
 def upsert_orders_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table after merging the valid feed lines."""
     valid = feed_plans.ingest_order_feed(tables.order_feed_lines(spark, data_dir))

@@ -46,3 +46,22 @@ def describe_schema(df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "col_name string, data_type string, nullable boolean").select(
         "col_name", "data_type", F.col("nullable")
     )
+
+
+def replace_table_contents(spark: SparkSession, table: str, df: DataFrame, folder: str) -> str:
+    """Makes ``df`` the contents of the unpartitioned external table
+    ``table``, in place.
+
+    The rows are written to a new folder under ``folder`` first, and only
+    then is the table pointed at that folder, in one catalog operation. A
+    job stopped while writing leaves the table on its previous files, so a
+    rerun starts from the same table; ``df`` may be computed from the table
+    itself. Earlier folders are left for the caller's retention policy.
+    """
+    import uuid
+
+    target = f"{folder.rstrip('/')}/{table.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("error").parquet(target)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
+    spark.catalog.refreshTable(table)
+    return target
