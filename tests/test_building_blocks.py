@@ -238,3 +238,28 @@ def test_item_without_subtotal_still_counts_as_an_item(spark, shop):
     assert_same_rows(order_plans.orders_without_items(orders, with_extra), [(8, "PENDING")])
     as_written = {r[0]: r[1] for r in order_plans.empty_orders_as_written(orders, with_extra).collect()}
     assert as_written == {"COMPLETE": 1, "PENDING": 1}
+
+
+def test_csv_columns_and_inferred_records(spark, shop):
+    root, _, _, _ = shop
+    cols = files.read_csv_columns(
+        spark,
+        f"{root}/order_items.csv",
+        ["item_id", "order_id", "product_id", "quantity", "subtotal", "price"],
+        ["order_id", "subtotal"],
+    )
+    assert cols.columns == ["order_id", "subtotal"]
+    assert dict(cols.dtypes)["order_id"] == "int"
+    made = files.records_inferred(spark, [(1, "CLOSED"), (2, "COMPLETE")], ["order_id", "order_status"])
+    assert dict(made.dtypes) == {"order_id": "bigint", "order_status": "string"}
+    assert files.preview(made, 1).count() == 1
+
+
+def test_yearly_counts_minus_counts_with_items_are_empty_orders(spark, shop):
+    from ledgerline.plans import revenue
+
+    _, orders, items, _ = shop
+    all_allowed = sum(r["order_count"] for r in order_plans.yearly_order_counts(orders).collect())
+    with_items = sum(r["order_count"] for r in revenue.yearly_revenue(orders, items).collect())
+    empty = sum(r["order_count"] for r in order_plans.empty_valid_order_counts(orders, items).collect())
+    assert all_allowed - with_items == empty == 1
