@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 ``hot_keys`` finds the keys that hold at least ``min_share`` of the rows
-from a small Bernoulli sample of the key column. At most ``1 / min_share``
+from a Bernoulli sample of bounded size of the key column. At most ``1 / min_share``
 keys can pass that bar, so the list is bounded whatever the data size and
 is safe to use as a literal. ``salted_join`` then spreads the fact rows of
 each hot key over ``salts`` sub-keys with a deterministic hash (a retried
@@ -14,31 +14,46 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_FRACTION = 0.01
+# Rows sampled to find hot keys; a key with 1% of the rows shows up about
+# 10,000 times in a sample of this size.
+SAMPLE_ROWS = 1_000_000
 MIN_SHARE = 0.01
 SALTS = 32
 
 
 def hot_keys(
-    df: DataFrame, key: str, fraction: float = SAMPLE_FRACTION, min_share: float = MIN_SHARE, seed: int = 17
+    df: DataFrame,
+    key: str,
+    sample_rows: int = SAMPLE_ROWS,
+    min_share: float = MIN_SHARE,
+    seed: int = 17,
 ) -> list:
-    """Values of ``key`` that hold at least ``min_share`` of the sampled
-    rows (at most ``1 / min_share`` values)."""
+    """Values of ``key`` holding at least ``min_share`` of the rows, judged
+    from a Bernoulli sample of about ``sample_rows`` rows (at most
+    ``1 / min_share`` values are returned).
+
+    The sample size is fixed rather than a fraction of the data, so the
+    cost of finding hot keys does not grow with the table: one row count
+    and one scan of the key column that keeps a sample of bounded size.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, sample_rows / total)
+    expected = fraction * total
     sample = df.select(F.col(key).alias("k")).filter(F.col("k").isNotNull()).sample(False, fraction, seed)
-    sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        total = sample.count()
-        if total == 0:
-            return []
-        limit = int(1 / min_share)
-        top = sample.groupBy("k").count().orderBy(F.col("count").desc()).limit(limit).collect()
-    finally:
-        sample.unpersist()
-    return [r["k"] for r in top if r["count"] >= min_share * total]
+    top = (
+        sample.groupBy("k")
+        .count()
+        .filter(F.col("count") >= F.lit(min_share * expected))
+        .orderBy(F.col("count").desc())
+        .limit(int(1 / min_share))
+        .collect()
+    )
+    return [r["k"] for r in top]
 
 
 def salted_join(

@@ -11,7 +11,7 @@ from tests.helpers import assert_same_rows
 def test_hot_keys_find_a_planted_hot_key(spark):
     # Made-up facts: key 7 holds half of all rows.
     facts = spark.range(0, 40000).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("k"))
-    assert hot_keys(facts, "k", fraction=0.2) == [7]
+    assert hot_keys(facts, "k", sample_rows=8000) == [7]
 
 
 def test_salted_join_matches_plain_join(spark):
