@@ -8,6 +8,7 @@ from ledgerline.functions.columns import (
     is_calendar_date,
     lenient_long,
     month_prefix,
+    utc_hour,
     year_prefix,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "is_calendar_date",
     "lenient_long",
     "month_prefix",
+    "utc_hour",
     "year_prefix",
 ]

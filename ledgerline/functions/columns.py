@@ -46,3 +46,9 @@ def is_calendar_date(text) -> Column:
     """True when the text is a real calendar date ``YYYY-MM-DD``."""
     t = _col(text)
     return t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(t, "yyyy-MM-dd").isNotNull()
+
+
+def utc_hour(ts) -> Column:
+    """The timestamp truncated to its UTC hour, whatever the session time
+    zone (plain epoch arithmetic, no calendar lookup)."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)) * F.lit(3600))

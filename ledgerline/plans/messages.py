@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import clean_status
+from ledgerline.functions import clean_status, utc_hour
 from ledgerline.operators.filters import is_in
 from ledgerline.schemas import ALLOWED_STATUSES
 
@@ -166,7 +166,7 @@ def hourly_status_counts(parsed: DataFrame) -> DataFrame:
     they arrived."""
     timed = parsed.filter(F.col("event_time").isNotNull())
     return timed.groupBy(
-        F.date_trunc("hour", "event_time").alias("window_start"), clean_status("order_status").alias("status")
+        utc_hour("event_time").alias("window_start"), clean_status("order_status").alias("status")
     ).agg(F.count(F.lit(1)).alias("message_count"))
 
 
@@ -204,7 +204,7 @@ def approx_distinct_orders_hourly(parsed: DataFrame, rsd: float = 0.02) -> DataF
     """Approximate distinct orders with messages per UTC event-time hour
     (HyperLogLog++ sketches, merged across tasks)."""
     timed = parsed.filter(F.col("event_time").isNotNull() & F.col("order_id").isNotNull())
-    return timed.groupBy(F.date_trunc("hour", "event_time").alias("window_start")).agg(
+    return timed.groupBy(utc_hour("event_time").alias("window_start")).agg(
         F.approx_count_distinct("order_id", rsd).alias("approx_orders")
     )
 
