@@ -138,6 +138,16 @@ def orders_without_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_plans.orders_without_items(*_oi(spark, data_dir))
 
 
+def orders_without_items_from_csv(spark: SparkSession, orders_path: str, items_path: str) -> DataFrame:
+    """Orders without items from headerless CSV exports; only the order id
+    and status of orders and the order id of items are parsed."""
+    from ledgerline.schemas import ORDER_ITEMS, ORDERS
+
+    orders = files.read_csv_typed(spark, orders_path, ORDERS).select("order_id", "order_status")
+    items = files.read_csv_typed(spark, items_path, ORDER_ITEMS).select("order_item_order_id")
+    return order_plans.orders_without_items(orders, items)
+
+
 def empty_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_plans.empty_order_counts(*_oi(spark, data_dir))
 

@@ -137,16 +137,22 @@ def save_as_table(
     mode: str = "error",
     partition_by: Sequence[str] | None = None,
     path: str | None = None,
+    bucket_by: tuple[int, Sequence[str]] | None = None,
     **options: str,
 ) -> str:
     """Stores a result as a catalog table.
 
     ``path`` places the table's files in a shared folder (an external
-    table); without it the session's warehouse holds them.
+    table); without it the session's warehouse holds them. ``bucket_by``
+    = (buckets, columns) hashes rows into that many sorted buckets, so two
+    tables bucketed the same way on their join key join without a shuffle.
     """
     writer = df.write.format(format).mode(mode).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        buckets, cols = bucket_by
+        writer = writer.bucketBy(buckets, *cols).sortBy(*cols)
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)

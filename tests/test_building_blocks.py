@@ -263,3 +263,35 @@ def test_yearly_counts_minus_counts_with_items_are_empty_orders(spark, shop):
     with_items = sum(r["order_count"] for r in revenue.yearly_revenue(orders, items).collect())
     empty = sum(r["order_count"] for r in order_plans.empty_valid_order_counts(orders, items).collect())
     assert all_allowed - with_items == empty == 1
+
+
+def test_orders_without_items_from_csv_reads_few_columns(spark, shop):
+    from ledgerline import jobs
+
+    root, _, _, _ = shop
+    got = jobs.orders_without_items_from_csv(spark, f"{root}/orders.csv", f"{root}/order_items.csv")
+    assert_same_rows(got, [(3, "COMPLETE"), (8, "PENDING")])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "order_customer_id" not in plan and "order_item_subtotal" not in plan
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, shop):
+    _, orders, items, _ = shop
+    a, b = f"bucket_orders_{uuid.uuid4().hex[:6]}", f"bucket_items_{uuid.uuid4().hex[:6]}"
+    files.save_as_table(orders, a, bucket_by=(4, ["order_id"]))
+    files.save_as_table(items.withColumnRenamed("order_item_order_id", "order_id"), b, bucket_by=(4, ["order_id"]))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = spark.table(a).join(spark.table(b), "order_id")
+        assert joined.count() == 9
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
