@@ -134,6 +134,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
     labels = both.groupBy(F.col("src").alias("node")).agg(
         F.least(F.col("src"), F.min("dst")).alias("component")
     )
+    held = None
     for round_no in range(1, max_rounds + 1):
         offered = both.join(labels, both["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("component").alias("offer")
@@ -148,6 +149,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
         else:
             updated = updated.persist()
         changed = updated.filter(F.col("component") != F.col("previous")).limit(1).count()
+        if held is not None:
+            held.unpersist()
+        held = updated
         labels = updated.select("node", "component")
         if changed == 0:
             break

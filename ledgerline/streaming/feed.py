@@ -10,14 +10,19 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.plans import feed as plans
-from ledgerline.streaming.common import read_batches, run_to_end, write_batch
+from ledgerline.streaming.common import read_batches, start, write_batch
 
 
 def ingest_order_feed_stream(
-    lines: DataFrame, staging_path: str, quarantine_path: str, checkpoint_path: str
-) -> None:
+    lines: DataFrame,
+    staging_path: str,
+    quarantine_path: str,
+    checkpoint_path: str,
+    every: str | None = None,
+) -> StreamingQuery:
     """Appends valid rows of each landed file to the staging table and its
     invalid lines to the quarantine table."""
 
@@ -33,13 +38,10 @@ def ingest_order_feed_stream(
         finally:
             classified.unpersist()
 
-    query = (
-        lines.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
+    writer = (
+    lines.writeStream.foreachBatch(handle)
     )
-    run_to_end(query)
+    return start(writer, checkpoint_path, every)
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:

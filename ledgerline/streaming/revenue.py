@@ -17,12 +17,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions import year_prefix
 from ledgerline.operators.filters import is_in, not_denied
 from ledgerline.plans.pairs import money, order_weights
 from ledgerline.schemas import ALLOWED_STATUSES, DENIED_STATUSES
-from ledgerline.streaming.common import run_to_end
+from ledgerline.streaming.common import start
 
 
 def yearly_revenue_stream(
@@ -31,7 +32,8 @@ def yearly_revenue_stream(
     result_path: str,
     checkpoint_path: str,
     allow: Sequence[str] = ALLOWED_STATUSES,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery:
     """Distinct orders and item revenue per order year and status of allowed
     orders; the result table holds the current totals after each batch."""
     kept = orders.filter(is_in("order_status", allow)).withColumn("order_yyyy", year_prefix("order_date"))
@@ -62,14 +64,11 @@ def yearly_revenue_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result_path)
 
-    query = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
+    writer = (
+    totals.writeStream.outputMode("complete")
+    .foreachBatch(handle)
     )
-    run_to_end(query)
+    return start(writer, checkpoint_path, every)
 
 
 def top_products_stream(
@@ -80,7 +79,8 @@ def top_products_stream(
     checkpoint_path: str,
     deny: Sequence[str] = DENIED_STATUSES,
     k: int = 10,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery:
     """Running revenue per product in streaming state; after each batch the
     result table is replaced by the current top ``k`` catalogue products."""
     weights = order_weights(orders, not_denied("order_status", deny))
@@ -99,11 +99,8 @@ def top_products_stream(
         )
         top.coalesce(1).write.mode("overwrite").parquet(result_path)
 
-    query = (
-        per_product.writeStream.outputMode("complete")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
+    writer = (
+    per_product.writeStream.outputMode("complete")
+    .foreachBatch(handle)
     )
-    run_to_end(query)
+    return start(writer, checkpoint_path, every)
