@@ -228,6 +228,12 @@ def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def category_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_plans.category_revenue_by_month(
+        *_oi(spark, data_dir), tables.products(spark, data_dir), tables.categories(spark, data_dir)
+    )
+
+
 def revenue_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_plans.revenue_by_department(
         *_oi(spark, data_dir),
@@ -252,6 +258,10 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_plans.customer_cohorts(tables.orders(spark, data_dir))
 
 
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_plans.repeat_purchase_rate(tables.orders(spark, data_dir))
+
+
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_plans.customer_rfm(*_oi(spark, data_dir))
 
@@ -341,6 +351,10 @@ def order_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(quarantine)
 
 
+def order_feed_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_plans.order_feed_quarantine_summary(tables.order_feed_lines(spark, data_dir))
+
+
 def split_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_plans.split_order_lines(tables.order_feed_lines(spark, data_dir))
 

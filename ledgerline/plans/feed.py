@@ -106,6 +106,16 @@ def order_feed_quarantine(lines: DataFrame) -> DataFrame:
     return classified.filter(F.col("kind") == "invalid").select("batch_file", "line_no", "value", "reason")
 
 
+def order_feed_quarantine_summary(lines: DataFrame) -> DataFrame:
+    """Quarantined landed lines counted per batch file and failed rule, to
+    spot a source that sends broken files."""
+    return (
+        order_feed_quarantine(lines)
+        .groupBy("batch_file", "reason")
+        .agg(F.count(F.lit(1)).alias("line_count"))
+    )
+
+
 def split_order_lines(lines: DataFrame) -> DataFrame:
     """Each raw line split at every comma (quotes ignored) and read by
     position: ids only when the piece is exactly an integer, text pieces

@@ -114,3 +114,16 @@ def test_upsert_latest_line_wins_and_is_idempotent(spark, odd):
     ids = valid.select("order_id").distinct()
     replaced = merged.join(ids, "order_id")
     assert replaced.groupBy("order_id").count().filter("count > 1").count() == 0
+
+
+def test_quarantine_summary_counts_per_file(spark, odd):
+    _, bad, _ = brute_force_feed(f"{odd}/order_feed_lines.parquet")
+    per_file: dict = {}
+    for batch_file, _ in bad:
+        per_file[batch_file] = per_file.get(batch_file, 0) + 1
+    summary = jobs.order_feed_quarantine_summary(spark, odd)
+    got: dict = {}
+    for r in summary.collect():
+        got[r["batch_file"]] = got.get(r["batch_file"], 0) + r["line_count"]
+    assert got == per_file
+    assert set(r["reason"] for r in summary.collect()) <= set(feed.QUARANTINE_REASONS)

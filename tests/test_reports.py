@@ -44,6 +44,8 @@ CASES = [
     ("revenue_rollup_year_status", jobs.revenue_rollup_year_status, revenue.REVENUE_ROLLUP_YEAR_STATUS_SQL, False),
     ("revenue_by_category", jobs.revenue_by_category, revenue.REVENUE_BY_CATEGORY_SQL, False),
     ("revenue_by_department", jobs.revenue_by_department, revenue.REVENUE_BY_DEPARTMENT_SQL, False),
+    ("category_revenue_by_month", jobs.category_revenue_by_month, revenue.CATEGORY_REVENUE_BY_MONTH_SQL, False),
+    ("repeat_purchase_rate", jobs.repeat_purchase_rate, customers.REPEAT_PURCHASE_RATE_SQL, False),
     ("customer_revenue", jobs.customer_revenue, customers.CUSTOMER_REVENUE_SQL, False),
     ("top_customers", jobs.top_customers, customers.TOP_CUSTOMERS_SQL, True),
     ("customer_cohorts", jobs.customer_cohorts, customers.CUSTOMER_COHORTS_SQL, False),
