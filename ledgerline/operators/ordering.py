@@ -67,6 +67,10 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
+# Largest group that one task ranks with a plain window sort.
+MAX_GROUP_ROWS = 2_000_000
+
+
 def rank_desc_within_group(
     df: DataFrame,
     group: str,
@@ -74,17 +78,28 @@ def rank_desc_within_group(
     rank_col: str = "rank",
     buckets: int = 64,
     accuracy: int = 10_000,
+    max_group_rows: int = MAX_GROUP_ROWS,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """SQL ``RANK()`` by ``value`` descending (nulls last) within each group,
-    without sorting any group in a single task.
-
-    Each group's values are cut into about ``buckets`` value ranges at
-    approximate quantiles. A row's rank is the number of rows of its group
-    in higher ranges, plus its rank inside its own range; only the range is
-    sorted by one task. The boundaries only balance the work: the ranks
-    are exact whatever they are. A missing group is a group of its own.
+    without sorting any group larger than ``max_group_rows`` in one task.
+
+    The largest group is counted first (or ``largest_group`` is taken as an
+    upper bound for it, saving that pass). When it fits, a plain window ranks
+    each group. Otherwise each group's values are cut into about
+    ``buckets`` value ranges at approximate quantiles, and a row's rank is
+    the number of rows of its group in higher ranges plus its rank inside
+    its own range; only a range is sorted by one task. The boundaries only
+    balance the work: the ranks are exact whatever they are. A missing
+    group is a group of its own.
     """
     v = F.col(value)
+    largest = largest_group
+    if largest is None:
+        largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_group_rows:
+        w = Window.partitionBy(group).orderBy(v.desc_nulls_last())
+        return df.withColumn(rank_col, F.rank().over(w).cast("int"))
     qs = [i / buckets for i in range(1, buckets)]
     bounds = (
         df.filter(v.isNotNull())

@@ -199,7 +199,10 @@ def product_rank_in_category(
     # A category can hold a large share of the catalogue, so ranks are
     # computed over revenue ranges of each category rather than by sorting
     # a whole category in one task.
-    ranked = rank_desc_within_group(known, "category_id", "revenue")
+    # Ranked products are catalogue products, so the largest category of the
+    # catalogue bounds the largest group without recomputing the sales.
+    largest = products.groupBy("product_category_id").count().agg(F.max("count")).first()[0] or 0
+    ranked = rank_desc_within_group(known, "category_id", "revenue", largest_group=largest)
     return ranked.select("product_id", "category_id", "revenue", "rank")
 
 

@@ -78,5 +78,8 @@ def test_rank_within_group_matches_sql_rank(spark):
     expected = df.withColumn(
         "rank", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())).cast("int")
     )
-    got = rank_desc_within_group(df, "g", "v", buckets=16).select("id", "g", "v", "rank")
-    assert_same_rows(got, [tuple(r) for r in expected.collect()])
+    rows = [tuple(r) for r in expected.collect()]
+    got = rank_desc_within_group(df, "g", "v", buckets=16, max_group_rows=100).select("id", "g", "v", "rank")
+    assert_same_rows(got, rows)
+    plain = rank_desc_within_group(df, "g", "v").select("id", "g", "v", "rank")
+    assert_same_rows(plain, rows)
