@@ -127,3 +127,17 @@ def test_quarantine_summary_counts_per_file(spark, odd):
         got[r["batch_file"]] = got.get(r["batch_file"], 0) + r["line_count"]
     assert got == per_file
     assert set(r["reason"] for r in summary.collect()) <= set(feed.QUARANTINE_REASONS)
+
+
+def test_upsert_matches_brute_force(spark, odd):
+    valid, _, _ = brute_force_feed(f"{odd}/order_feed_lines.parquet")
+    latest: dict = {}
+    for batch_file, line_no, order_id, day, customer, status in valid:
+        key = (batch_file, line_no)
+        if order_id not in latest or key > latest[order_id][0]:
+            latest[order_id] = (key, (order_id, f"{day.isoformat()} 00:00:00.0", customer, status))
+    orders = pq.read_table(f"{odd}/shop_orders.parquet").to_pylist()
+    expected = [tuple(r.values()) for r in orders if r["order_id"] not in latest]
+    expected += [row for _, row in latest.values()]
+    got = jobs.upsert_orders_from_feed(spark, odd)
+    assert_same_rows(got, expected)
