@@ -1,9 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 ``hot_keys`` finds the keys that hold at least ``min_share`` of the rows
-from a Bernoulli sample of bounded size of the key column. At most ``1 / min_share``
-keys can pass that bar, so the list is bounded whatever the data size and
-is safe to use as a literal. ``salted_join`` then spreads the fact rows of
+from a Bernoulli sample of bounded size of the key column. At most
+``1 / min_share`` keys can pass that bar, so the list is bounded whatever
+the data size and is safe to use as a literal. ``salted_join`` then spreads the fact rows of
 each hot key over ``salts`` sub-keys with a deterministic hash (a retried
 task reproduces the same split) and replicates only the matching dimension
 rows, so no single task receives a hot key's rows alone. Cold keys join
@@ -12,6 +12,7 @@ exactly as before.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,18 +23,19 @@ from pyspark.sql import functions as F
 SAMPLE_ROWS = 1_000_000
 MIN_SHARE = 0.01
 SALTS = 32
+SALTS_MIN = 8
 
 
-def hot_keys(
+def hot_key_shares(
     df: DataFrame,
     key: str,
     sample_rows: int = SAMPLE_ROWS,
     min_share: float = MIN_SHARE,
     seed: int = 17,
-) -> list:
-    """Values of ``key`` holding at least ``min_share`` of the rows, judged
-    from a Bernoulli sample of about ``sample_rows`` rows (at most
-    ``1 / min_share`` values are returned).
+) -> dict:
+    """Values of ``key`` holding at least ``min_share`` of the rows, with
+    their estimated share, judged from a Bernoulli sample of about
+    ``sample_rows`` rows (at most ``1 / min_share`` values are returned).
 
     The sample size is fixed rather than a fraction of the data, so the
     cost of finding hot keys does not grow with the table: one row count
@@ -41,7 +43,7 @@ def hot_keys(
     """
     total = df.count()
     if total == 0:
-        return []
+        return {}
     fraction = min(1.0, sample_rows / total)
     expected = fraction * total
     sample = df.select(F.col(key).alias("k")).filter(F.col("k").isNotNull()).sample(False, fraction, seed)
@@ -53,7 +55,34 @@ def hot_keys(
         .limit(int(1 / min_share))
         .collect()
     )
-    return [r["k"] for r in top]
+    return {r["k"]: r["count"] / expected for r in top}
+
+
+def hot_keys(
+    df: DataFrame,
+    key: str,
+    sample_rows: int = SAMPLE_ROWS,
+    min_share: float = MIN_SHARE,
+    seed: int = 17,
+) -> list:
+    """The values of ``hot_key_shares``, hottest first."""
+    return list(hot_key_shares(df, key, sample_rows, min_share, seed))
+
+
+def shuffle_partitions(spark) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def share_bar(partitions: int) -> float:
+    """A key is hot when it holds more than two partitions' fair share of
+    the rows (kept between 0.1% and 1%, so at most 1,000 keys qualify)."""
+    return min(MIN_SHARE, max(0.001, 2.0 / partitions))
+
+
+def salts_for(max_share: float, partitions: int) -> int:
+    """Sub-keys for the hottest key so each holds about one partition's
+    fair share (between 8 and 4,096)."""
+    return int(min(4096, max(SALTS_MIN, math.ceil(max_share * partitions))))
 
 
 def salted_join(
@@ -107,7 +136,7 @@ def dimension_join(
     hot_source: DataFrame | None = None,
     hot_column: str | None = None,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    salts: int = SALTS,
+    salts: int | None = None,
 ) -> DataFrame:
     """Joins facts to a dimension, choosing the strategy by the dimension's
     counted size.
@@ -115,10 +144,16 @@ def dimension_join(
     A dimension of at most ``max_broadcast_rows`` rows is broadcast, which
     needs no shuffle of the facts and is immune to hot keys. A larger one
     is joined with a shuffle, salted on the hot keys found in
-    ``hot_source[hot_column]`` (the facts' key column by default).
+    ``hot_source[hot_column]`` (the facts' key column by default). Both the
+    hot-key bar and the number of salts follow the session's shuffle
+    partition count, so a key with a third of the rows is cut into about a
+    third of the partitions.
     """
     if dim.count() <= max_broadcast_rows:
         return facts.join(F.broadcast(dim), facts[fact_key] == dim[dim_key], how)
     source = hot_source if hot_source is not None else facts
-    hot = hot_keys(source, hot_column or fact_key)
-    return salted_join(facts, dim, fact_key, dim_key, how, hot=hot, salts=salts)
+    partitions = shuffle_partitions(facts.sparkSession)
+    shares = hot_key_shares(source, hot_column or fact_key, min_share=share_bar(partitions))
+    if salts is None:
+        salts = salts_for(max(shares.values(), default=0.0), partitions)
+    return salted_join(facts, dim, fact_key, dim_key, how, hot=list(shares), salts=salts)

@@ -83,3 +83,22 @@ def test_rank_within_group_matches_sql_rank(spark):
     assert_same_rows(got, rows)
     plain = rank_desc_within_group(df, "g", "v").select("id", "g", "v", "rank")
     assert_same_rows(plain, rows)
+
+
+def test_salts_and_bar_follow_partition_count():
+    from ledgerline.operators.skew import salts_for, share_bar
+
+    assert share_bar(8) == 0.01
+    assert share_bar(4000) == 0.001
+    assert salts_for(0.33, 4000) == 1320
+    assert salts_for(0.02, 8) == 8
+    assert salts_for(0.9, 100_000) == 4096
+
+
+def test_hot_key_shares_estimate_the_share(spark):
+    from ledgerline.operators.skew import hot_key_shares
+
+    # Made-up facts: key 7 holds a third of the rows.
+    facts = spark.range(0, 30000).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("k"))
+    shares = hot_key_shares(facts, "k", sample_rows=30000)
+    assert list(shares) == [7] and abs(shares[7] - 1 / 3) < 0.02
