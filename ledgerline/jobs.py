@@ -27,11 +27,14 @@ from ledgerline.sources.workspace import fresh_path, unique_name
 TOP_PRODUCTS_SCHEMA = "product_id BIGINT, product_name STRING, revenue DECIMAL(28,2)"
 
 
-def _publish_top_products(spark: SparkSession, result: DataFrame, label: str, schema: str) -> DataFrame:
-    """Writes a ranked top-k result as one headerless CSV file and returns
-    the rows read back, in rank order."""
-    path = fresh_path(spark, label)
-    files.write_csv(result.coalesce(1), path)
+def _publish_top_products(
+    spark: SparkSession, result: DataFrame, label: str, schema: str, path: str | None, mode: str
+) -> DataFrame:
+    """Writes a ranked top-k result as one headerless CSV file (into ``path``,
+    or a fresh shared folder) and returns the rows read back, in rank order.
+    Writing into an existing folder fails unless ``mode='overwrite'``."""
+    path = path or fresh_path(spark, label)
+    files.write_csv(result.coalesce(1), path, mode=mode)
     back = files.read_csv_exact(spark, path, schema)
     return back.orderBy(F.col("revenue").desc_nulls_last(), F.col("product_id").asc())
 
@@ -49,28 +52,33 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_products_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_report(
+    spark: SparkSession, data_dir: str, path: str | None = None, mode: str = "error"
+) -> DataFrame:
+    """The ten best-selling products, written as a headerless CSV folder."""
     result = top_products(spark, data_dir)
-    return _publish_top_products(spark, result, "top_products_report", TOP_PRODUCTS_SCHEMA)
+    return _publish_top_products(spark, result, "top_products_report", TOP_PRODUCTS_SCHEMA, path, mode)
 
 
-def top_products_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_sql(spark: SparkSession, data_dir: str, path: str | None = None, mode: str = "error") -> DataFrame:
+    """The ten best-selling products from one SQL statement with bound
+    parameters, written as a headerless CSV folder."""
     result = product_plans.top_products_sql(
         spark, tables.orders(spark, data_dir), tables.order_items(spark, data_dir), tables.products(spark, data_dir)
     )
-    return _publish_top_products(spark, result, "top_products_sql", TOP_PRODUCTS_SCHEMA)
+    return _publish_top_products(spark, result, "top_products_sql", TOP_PRODUCTS_SCHEMA, path, mode)
 
 
-def top_products_prefiltered(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_prefiltered(
+    spark: SparkSession, data_dir: str, path: str | None = None, mode: str = "error"
+) -> DataFrame:
+    """The ten best-selling products with denied orders filtered before the
+    SQL step (name column ``product_desc``), written as a headerless CSV folder."""
     result = product_plans.top_products_prefiltered(
         spark, tables.orders(spark, data_dir), tables.order_items(spark, data_dir), tables.products(spark, data_dir)
     )
-    return _publish_top_products(
-        spark,
-        result,
-        "top_products_prefiltered",
-        "product_id BIGINT, product_desc STRING, revenue DECIMAL(28,2)",
-    )
+    schema = "product_id BIGINT, product_desc STRING, revenue DECIMAL(28,2)"
+    return _publish_top_products(spark, result, "top_products_prefiltered", schema, path, mode)
 
 
 def top_products_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,3 +40,16 @@ def test_top_products_plan_is_bounded_top_k(spark, sf001):
     plan = jobs.top_products(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_report_folder_fails_twice_unless_overwrite(spark, sf001, scratch):
+    import uuid
+
+    path = f"{scratch}/top-{uuid.uuid4().hex[:8]}"
+    first = [tuple(r) for r in jobs.top_products_report(spark, sf001, path=path).collect()]
+    with pytest.raises(Exception):
+        jobs.top_products_report(spark, sf001, path=path)
+    again = [tuple(r) for r in jobs.top_products_report(spark, sf001, path=path, mode="overwrite").collect()]
+    assert first == again
+    lines = spark.read.text(path).collect()
+    assert len(lines) == 10 and not lines[0][0].startswith("product_id")
