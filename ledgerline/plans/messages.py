@@ -41,9 +41,16 @@ def _text_field(body: Column, field: str) -> Column:
     )
 
 
+# JSON value kinds as Spark's VARIANT type reports them.
+_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+
+# An ISO-8601 time that names its zone: Z or an offset.
+_ZONED_TIME = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+
+
 def _integer_field(body: Column, field: str, digits_text: bool) -> Column:
     kind = _field_type(body, field)
-    value = F.when(kind == "BIGINT", F.try_variant_get(body, f"$.{field}", "bigint"))
+    value = F.when(kind.isin(*_INTEGER_KINDS), F.try_variant_get(body, f"$.{field}", "bigint"))
     if digits_text:
         text = F.try_variant_get(body, f"$.{field}", "string")
         value = value.when((kind == "STRING") & text.rlike("^[0-9]+$"), text.try_cast("bigint"))
@@ -61,12 +68,19 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 PARSED_FIELDS = ("order_id", "order_status", "order_customer_id", "event_time", "channel")
 
 
+def _utc_instant(text: Column) -> Column:
+    """An ISO-8601 time as an instant; a time without a zone is taken as UTC,
+    whatever the session time zone."""
+    zoned = F.when(text.rlike(_ZONED_TIME), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.try_to_timestamp(zoned)
+
+
 def _typed_fields(body: Column) -> list[Column]:
     return [
         _integer_field(body, "order_id", digits_text=True).alias("order_id"),
         _text_field(body, "order_status").alias("order_status"),
         _integer_field(body, "order_customer_id", digits_text=False).alias("order_customer_id"),
-        F.try_to_timestamp(F.try_variant_get(body, "$.event_time", "string")).alias("event_time"),
+        _utc_instant(F.try_variant_get(body, "$.event_time", "string")).alias("event_time"),
         _text_field(body, "channel").alias("channel"),
     ]
 
@@ -209,10 +223,6 @@ def approx_distinct_orders_hourly(parsed: DataFrame, rsd: float = 0.02) -> DataF
     )
 
 
-# JSON value kinds as Spark's VARIANT type reports them.
-_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-
-
 def describe_json_fields(values: DataFrame, column: str = "value") -> DataFrame:
     """Top-level fields of the JSON objects in a text column, with a type.
 
