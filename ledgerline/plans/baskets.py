@@ -125,9 +125,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
     ``dst`` columns: ``node`` and ``component`` (its smallest node id).
 
     Each round gives every node the smallest label among itself and its
-    neighbours (a join and a grouped minimum), until no label changes.
-    Lineage is cut with a reliable checkpoint every few rounds, so a lost
-    executor never replays the whole iteration.
+    neighbours (a join and a grouped minimum), then lets every node take the
+    label of its label (pointer jumping), which shortens long chains
+    geometrically instead of one hop per round. It stops when no label
+    changes. Lineage is cut with a reliable checkpoint every few rounds, so
+    a lost executor never replays the whole iteration.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().persist()
@@ -139,11 +141,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
         offered = both.join(labels, both["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("component").alias("offer")
         )
-        updated = (
+        proposed = (
             labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
             .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"), "component")
             .toDF("node", "component", "previous")
         )
+        parents = proposed.select(F.col("node").alias("_parent"), F.col("component").alias("_grand"))
+        updated = proposed.join(parents, proposed["component"] == parents["_parent"], "left").select(
+            "node", F.least("component", F.coalesce("_grand", "component")).alias("component"), "previous"
+        )
         if round_no % checkpoint_every == 0:
             updated = updated.checkpoint()
         else:

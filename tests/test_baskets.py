@@ -94,3 +94,10 @@ def test_components_on_a_chain(spark):
     edges = spark.createDataFrame([(5, 4), (4, 3), (10, 11)], "src bigint, dst bigint")
     got = baskets.connected_components(edges)
     assert_same_rows(got, [(3, 3), (4, 3), (5, 3), (10, 10), (11, 10)])
+
+
+def test_components_on_a_long_chain_need_few_rounds(spark):
+    # Made-up chain 299-298-...-0: plain label propagation would need 300 rounds.
+    edges = spark.createDataFrame([(i + 1, i) for i in range(299)], "src bigint, dst bigint")
+    got = baskets.connected_components(edges, max_rounds=25)
+    assert_same_rows(got, [(i, 0) for i in range(300)])
