@@ -115,10 +115,10 @@ def test_category_model_learns_planted_words(spark):
     products = spark.createDataFrame(
         rows, "product_id bigint, product_category_id bigint, product_name string, product_description string"
     )
-    text = models.product_text(products).withColumn("label", F.col("product_category_id").cast("double"))
+    text = models.product_text(products)
     model = models.fit_category_model(text.filter(F.col("product_id") % 4 != 0))
-    held = model.transform(text.filter(F.col("product_id") % 4 == 0))
-    accuracy = held.filter(F.col("prediction") == F.col("label")).count() / held.count()
+    held = models.predict_categories(model, text.filter(F.col("product_id") % 4 == 0))
+    accuracy = held.filter(F.col("predicted_category_id") == F.col("product_category_id")).count() / held.count()
     assert accuracy > 0.95
 
 
