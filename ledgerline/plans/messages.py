@@ -272,14 +272,21 @@ def json_valid_order_counts(
     """
     fields = describe_json_fields(messages)
     status = F.when(is_json_object(F.col("value")), F.get_json_object("value", "$.order_status"))
-    records = messages.select(status.alias("order_status"))
-    audit_row = records.agg(
-        F.count(F.lit(1)).alias("rows_before"),
-        F.count_if(F.coalesce(is_in("order_status", allow), F.lit(False))).alias("rows_after"),
-    ).first()
-    result = (
-        records.filter(is_in("order_status", allow)).groupBy("order_status").agg(F.count(F.lit(1)).alias("order_count"))
+    # One scan counts records per status; the audit and the result are both
+    # read from that small table, which is kept for the views.
+    per_status = (
+        messages.select(status.alias("order_status"))
+        .groupBy("order_status")
+        .agg(F.count(F.lit(1)).alias("order_count"))
+        .persist()
     )
+    audit_row = per_status.agg(
+        F.sum("order_count").alias("rows_before"),
+        F.sum(F.when(F.coalesce(is_in("order_status", allow), F.lit(False)), F.col("order_count")).otherwise(0)).alias(
+            "rows_after"
+        ),
+    ).first()
+    result = per_status.filter(is_in("order_status", allow))
     result.createOrReplaceTempView(local_view)
     if replace_global:
         result.createOrReplaceGlobalTempView(global_view)
@@ -287,8 +294,8 @@ def json_valid_order_counts(
         result.createGlobalTempView(global_view)
     audit = {
         "schema": [(r["field_name"], r["data_type"]) for r in fields.collect()],
-        "rows_before": audit_row["rows_before"],
-        "rows_after": audit_row["rows_after"],
+        "rows_before": int(audit_row["rows_before"] or 0),
+        "rows_after": int(audit_row["rows_after"] or 0),
     }
     return result, audit
 

@@ -95,3 +95,14 @@ def test_approx_distinct_orders_hourly_close_to_exact(spark, sf001):
             assert abs(approx[hour] - n) <= 2
         else:
             assert abs(approx[hour] - n) <= 0.15 * n
+
+
+def test_json_audit_counts(spark, duck, odd):
+    from ledgerline.plans import messages as plans
+
+    msgs = spark.read.parquet(f"{odd}/order_messages.parquet")
+    _, audit = plans.json_valid_order_counts(spark, msgs, global_view="auditOnce", local_view="auditLocal")
+    before = duck.rows(odd, "SELECT COUNT(*) FROM order_messages")[0][0]
+    after = sum(r[1] for r in duck.rows(odd, messages.JSON_VALID_ORDER_COUNTS_SQL))
+    assert (audit["rows_before"], audit["rows_after"]) == (before, after)
+    assert [f for f, _ in audit["schema"]] == sorted(f for f, _ in audit["schema"])
