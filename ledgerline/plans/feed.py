@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import INTEGER_TEXT, lenient_long
+from ledgerline.functions.columns import INTEGER_TEXT, is_calendar_date, lenient_long
 from ledgerline.sources.files import records_with_schema
 
 # Splits at commas that are outside double quotes: a comma counts when an
@@ -65,7 +65,7 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
     ).drop("_parts", "_raw1", "_raw2", "_raw3", "_raw4")
 
     f1, f2, f3, f4 = (F.col(f"_f{i}") for i in range(1, 5))
-    date_ok = f2.rlike(DATE_PREFIX) & F.try_to_date(F.substring(f2, 1, 10), "yyyy-MM-dd").isNotNull()
+    date_ok = f2.rlike(DATE_PREFIX) & is_calendar_date(F.substring(f2, 1, 10))
     reason = (
         F.when(F.col("_n") != 4, "field_count")
         .when(~F.coalesce(_is_long(f1), F.lit(False)), "bad_order_id")
