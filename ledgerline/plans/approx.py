@@ -30,6 +30,29 @@ def approx_distinct_customers_by_status(orders: DataFrame, rsd: float = DISTINCT
     )
 
 
+# Register width of the stored HyperLogLog sketches (2^14 registers, about
+# 0.8% standard error; small groups are counted exactly).
+SKETCH_LG_K = 14
+
+
+def daily_customer_sketches(orders: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One mergeable HyperLogLog sketch of customer ids per order status and
+    order day. Stored as a table, a day's new sketches are appended and any
+    range of days is answered by merging sketches, without rescanning the
+    orders."""
+    return orders.filter(F.col("order_customer_id").isNotNull()).groupBy(
+        "order_status", F.substring("order_date", 1, 10).alias("order_day")
+    ).agg(F.hll_sketch_agg("order_customer_id", lg_k).alias("sketch"))
+
+
+def distinct_customers_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct customers per status over all the given days,
+    by merging the daily sketches."""
+    return sketches.groupBy("order_status").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("approx_customers")
+    )
+
+
 def approx_yearly_order_counts(
     orders: DataFrame, allow: Sequence[str] = ALLOWED_STATUSES, rsd: float = DISTINCT_RSD
 ) -> DataFrame:

@@ -110,3 +110,21 @@ def test_preview_reads_few_rows(spark, sf001):
 @pytest.mark.parametrize("n", [0, 5])
 def test_preview_size(spark, sf001, n):
     assert jobs.preview_orders(spark, sf001, n).count() == n
+
+
+def test_daily_sketches_merge_to_distinct_customers(spark, duck, dataset):
+    from ledgerline.plans import approx
+
+    orders = spark.read.parquet(f"{dataset}/shop_orders.parquet")
+    sketches = approx.daily_customer_sketches(orders)
+    merged = {r[0]: r[1] for r in approx.distinct_customers_from_sketches(sketches).collect()}
+    exact = _by_key(
+        duck.rows(
+            dataset,
+            "SELECT order_status, COUNT(DISTINCT order_customer_id) FROM shop_orders "
+            "WHERE order_customer_id IS NOT NULL GROUP BY 1",
+        )
+    )
+    assert set(merged) == {k[0] for k in exact}
+    for (status,), n in exact.items():
+        assert abs(merged[status] - n) <= max(2, 0.04 * n)
