@@ -38,3 +38,21 @@ def test_message_statuses_applied_in_place_and_rerun(spark, odd, scratch):
     expected = [tuple(r) for r in messages.apply_messages_to_orders(orders, latest).collect()]
     assert_same_rows(jobs.apply_status_messages(spark, name, msgs, f"{scratch}/{name}-versions"), expected)
     assert_same_rows(jobs.apply_status_messages(spark, name, msgs, f"{scratch}/{name}-versions"), expected)
+
+
+def test_failed_replacement_leaves_the_table_unchanged(spark, odd, scratch):
+    from pyspark.sql import functions as F
+
+    from ledgerline.sources import catalog
+
+    name = _orders_table(spark, odd, scratch)
+    before = [tuple(r) for r in spark.table(name).collect()]
+    failing = spark.table(name).withColumn(
+        "order_status", F.when(F.col("order_id") > 100, F.raise_error(F.lit("stopped"))).otherwise(F.col("order_status"))
+    )
+    try:
+        catalog.replace_table_contents(spark, name, failing, f"{scratch}/{name}-versions")
+        raise AssertionError("the replacement should have failed")
+    except Exception as err:
+        assert "stopped" in str(err)
+    assert_same_rows(spark.table(name), before)
