@@ -80,9 +80,10 @@ def share_bar(partitions: int) -> float:
 
 
 def salts_for(max_share: float, partitions: int) -> int:
-    """Sub-keys for the hottest key so each holds about one partition's
-    fair share (between 8 and 4,096)."""
-    return int(min(4096, max(SALTS_MIN, math.ceil(max_share * partitions))))
+    """Sub-keys for the hottest key so each holds about half a partition's
+    fair share; the extra split evens out sub-keys that hash to the same
+    partition (between 8 and 4,096)."""
+    return int(min(4096, max(SALTS_MIN, math.ceil(2 * max_share * partitions))))
 
 
 def salted_join(

@@ -90,7 +90,7 @@ def test_salts_and_bar_follow_partition_count():
 
     assert share_bar(8) == 0.01
     assert share_bar(4000) == 0.001
-    assert salts_for(0.33, 4000) == 1320
+    assert salts_for(0.33, 4000) == 2640
     assert salts_for(0.02, 8) == 8
     assert salts_for(0.9, 100_000) == 4096
 
