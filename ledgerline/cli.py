@@ -33,6 +33,7 @@ def _jobs():
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the arguments, runs the job and shows or writes its result."""
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     runnable = _jobs()
     parser = argparse.ArgumentParser(description="Run a ledgerline job over a folder of shop tables.")

@@ -40,6 +40,7 @@ def _publish_top_products(
 
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and lines of every sold product outside denied orders."""
     return product_plans.product_revenue(
         tables.orders(spark, data_dir), tables.order_items(spark, data_dir), tables.products(spark, data_dir)
     )
@@ -82,28 +83,35 @@ def top_products_prefiltered(
 
 
 def top_products_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` catalogue products with most revenue in each order year."""
     return product_plans.top_products_per_year(
         tables.orders(spark, data_dir), tables.order_items(spark, data_dir), tables.products(spark, data_dir)
     )
 
 
 def top_products_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` catalogue products with most units sold outside denied
+    orders; returns (negative quantities) reduce the count."""
     return product_plans.top_products_by_units(
         tables.orders(spark, data_dir), tables.order_items(spark, data_dir), tables.products(spark, data_dir)
     )
 
 
 def product_rank_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sold catalogue product's revenue rank within its category."""
     return product_plans.product_rank_in_category(
         tables.orders(spark, data_dir), tables.order_items(spark, data_dir), tables.products(spark, data_dir)
     )
 
 
 def below_list_price_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, lines sold below list price and the total discount."""
     return product_plans.below_list_price_sales(tables.order_items(spark, data_dir), tables.products(spark, data_dir))
 
 
 def product_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names held by two or more product ids, ignoring case and
+    surrounding white space."""
     return product_plans.product_name_collisions(tables.products(spark, data_dir))
 
 
@@ -115,34 +123,47 @@ def _oi(spark, data_dir):
 
 
 def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows per status, largest first, then by status with null last."""
     return order_plans.order_status_counts(tables.orders(spark, data_dir))
 
 
 def order_status_id_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null order ids per status, largest first (the column is
+    ``count``)."""
     return order_plans.order_status_id_counts(tables.orders(spark, data_dir))
 
 
 def valid_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows per allowed status."""
     return order_plans.valid_order_counts(tables.orders(spark, data_dir))
 
 
 def status_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts before and after the allowed-status filter, in one pass."""
     return order_plans.status_filter_audit(tables.orders(spark, data_dir))
 
 
 def yearly_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct allowed orders per order year and status, with or without
+    items."""
     return order_plans.yearly_order_counts(tables.orders(spark, data_dir))
 
 
 def high_value_items_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and sum of item lines worth at least ``min_subtotal`` in
+    allowed orders, per status, sorted by status."""
     return order_plans.high_value_items_by_status(*_oi(spark, data_dir))
 
 
 def high_value_items_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The high-value report with the order id matched to the item line id
+    instead of the line's order id, kept to reproduce older published
+    figures that were computed that way."""
     return order_plans.high_value_items_as_written(*_oi(spark, data_dir))
 
 
 def orders_without_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows whose order id has no item line; repeated rows repeat."""
     return order_plans.orders_without_items(*_oi(spark, data_dir))
 
 
@@ -157,38 +178,50 @@ def orders_without_items_from_csv(spark: SparkSession, orders_path: str, items_p
 
 
 def empty_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders without items, counted per status (null is a group)."""
     return order_plans.empty_order_counts(*_oi(spark, data_dir))
 
 
 def empty_valid_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allowed orders without items, counted per status."""
     return order_plans.empty_valid_order_counts(*_oi(spark, data_dir))
 
 
 def empty_orders_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty orders found the long way: left join, null-subtotal test, then
+    non-null counts of each column per status."""
     return order_plans.empty_orders_as_written(*_oi(spark, data_dir))
 
 
 def order_revenue(spark: SparkSession, data_dir: str, order_id: int = 2) -> DataFrame:
+    """Total item revenue of one order: always one row, null when the order
+    has no lines or only null subtotals."""
     return order_plans.order_revenue(tables.order_items(spark, data_dir), order_id)
 
 
 def order_item_revenue(spark: SparkSession, data_dir: str, order_id: int = 2) -> DataFrame:
+    """Revenue per item line id of one order; no rows for an unknown order."""
     return order_plans.order_item_revenue(tables.order_items(spark, data_dir), order_id)
 
 
 def order_item_count(spark: SparkSession, data_dir: str, order_id: int = 2) -> DataFrame:
+    """Number of item lines of one order; no row for an unknown order."""
     return order_plans.order_item_count(tables.order_items(spark, data_dir), order_id)
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line count, units and amount of every order id found on item lines."""
     return order_plans.order_totals(tables.order_items(spark, data_dir))
 
 
 def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders have zero, one, two or more item lines."""
     return order_plans.order_size_distribution(*_oi(spark, data_dir))
 
 
 def average_order_value_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with items and their mean amount per status; each distinct
+    (order, status) pair counts once."""
     return order_plans.average_order_value_by_status(*_oi(spark, data_dir))
 
 
@@ -196,6 +229,8 @@ def average_order_value_by_status(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def yearly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders and item revenue per order year and status, for
+    allowed orders that have items."""
     return revenue_plans.yearly_revenue(*_oi(spark, data_dir))
 
 
@@ -215,34 +250,46 @@ def export_yearly_revenue(
 
 
 def monthly_revenue_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders and item revenue per order month and status."""
     return revenue_plans.monthly_revenue_by_status(*_oi(spark, data_dir))
 
 
 def daily_revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue of allowed orders with a running total within each
+    year."""
     return revenue_plans.daily_revenue_running_total(*_oi(spark, data_dir))
 
 
 def status_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders per order year with one column per known status."""
     return revenue_plans.status_year_pivot(tables.orders(spark, data_dir))
 
 
 def revenue_rollup_year_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item revenue by year and status, with yearly subtotals and a grand
+    total."""
     return revenue_plans.revenue_rollup_year_status(*_oi(spark, data_dir))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and distinct orders per product category; lines whose product
+    or category cannot be resolved form one group with null keys."""
     return revenue_plans.revenue_by_category(
         *_oi(spark, data_dir), tables.products(spark, data_dir), tables.categories(spark, data_dir)
     )
 
 
 def category_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and distinct orders per order month and product category,
+    outside denied orders; unresolved categories form a null group."""
     return revenue_plans.category_revenue_by_month(
         *_oi(spark, data_dir), tables.products(spark, data_dir), tables.categories(spark, data_dir)
     )
 
 
 def revenue_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and distinct orders per department, through product and
+    category; anything unresolved forms one group with null keys."""
     return revenue_plans.revenue_by_department(
         *_oi(spark, data_dir),
         tables.products(spark, data_dir),
@@ -255,22 +302,31 @@ def revenue_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and first and last order day per customer, outside
+    denied orders; customers whose orders have no items get 0.00."""
     return customer_plans.customer_revenue(*_oi(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` customers with most item revenue, ties by customer id."""
     return customer_plans.top_customers(*_oi(spark, data_dir))
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers per first-order year (cohort) and order year."""
     return customer_plans.customer_cohorts(tables.orders(spark, data_dir))
 
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort year (year of a customer's first valid order day), the
+    customers, those with two or more distinct orders within ``window_days``
+    of their first order day, and the share of repeaters."""
     return customer_plans.repeat_purchase_rate(tables.orders(spark, data_dir))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency (days since the latest valid order day), frequency (distinct
+    orders) and monetary value (item revenue) per customer, all statuses."""
     return customer_plans.customer_rfm(*_oi(spark, data_dir))
 
 
@@ -278,28 +334,35 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders table without exact repeated rows (nulls equal nulls)."""
     return quality_plans.dedupe_order_rows(tables.orders(spark, data_dir))
 
 
 def orders_with_conflicting_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids whose rows disagree on status; a missing status counts as
+    one more value."""
     return quality_plans.orders_with_conflicting_status(tables.orders(spark, data_dir))
 
 
 def status_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw status spelling with its cleaned form and row count."""
     return quality_plans.status_value_audit(tables.orders(spark, data_dir))
 
 
 def item_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of item lines failing each integrity check, seven rows."""
     return quality_plans.item_integrity_report(
         tables.order_items(spark, data_dir), tables.orders(spark, data_dir), tables.products(spark, data_dir)
     )
 
 
 def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item lines whose order id is missing from the orders table."""
     return quality_plans.orphan_order_items(tables.order_items(spark, data_dir), tables.orders(spark, data_dir))
 
 
 def subtotal_mismatch_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item lines whose subtotal is not quantity times unit price, exactly."""
     return quality_plans.subtotal_mismatch_items(tables.order_items(spark, data_dir))
 
 
@@ -360,14 +423,21 @@ def order_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_feed_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined landed lines counted per batch file and failed rule, to
+    spot a source that sends broken files."""
     return feed_plans.order_feed_quarantine_summary(tables.order_feed_lines(spark, data_dir))
 
 
 def split_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw line split at every comma (quotes ignored) and read by
+    position: ids only when the piece is exactly an integer, text pieces
+    unchanged, missing pieces null."""
     return feed_plans.split_order_lines(tables.order_feed_lines(spark, data_dir))
 
 
 def status_counts_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts raw lines by their fourth comma-separated piece with SQL,
+    after giving the lines an all-string schema built from ``names``."""
     return feed_plans.status_counts_from_lines(spark, tables.order_feed_lines(spark, data_dir))
 
 
@@ -408,10 +478,12 @@ def upsert_orders_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct valid messages with typed fields."""
     return message_plans.parse_order_messages(tables.order_messages(spark, data_dir))
 
 
 def describe_order_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level fields of the JSON objects in a text column, with a type."""
     return message_plans.describe_json_fields(tables.order_messages(spark, data_dir))
 
 
@@ -436,31 +508,44 @@ def json_valid_order_counts(
 
 
 def apply_messages_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current status of each order: the update with the greatest event
+    time, ties by greatest message id, whatever order they arrived in."""
     latest = message_plans.latest_order_status(parsed_messages(spark, data_dir))
     return message_plans.apply_messages_to_orders(tables.orders(spark, data_dir), latest)
 
 
 def latest_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current status of each order: the update with the greatest event
+    time, ties by greatest message id, whatever order they arrived in."""
     return message_plans.latest_order_status(parsed_messages(spark, data_dir))
 
 
 def message_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct messages per cleaned status (null is one group)."""
     return message_plans.status_counts(parsed_messages(spark, data_dir))
 
 
 def hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per cleaned status in each UTC event-time hour, however late
+    they arrived."""
     return message_plans.hourly_status_counts(parsed_messages(spark, data_dir))
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that arrived more than ``late_after_seconds`` after their
+    event time, with the whole-second delay."""
     return message_plans.late_messages(parsed_messages(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an order moves from one status to a different one, over
+    each order's updates in event-time order."""
     return message_plans.status_transitions(parsed_messages(spark, data_dir))
 
 
 def approx_distinct_orders_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct orders with messages per UTC event-time hour
+    (HyperLogLog++ sketches, merged across tasks)."""
     return message_plans.approx_distinct_orders_hourly(parsed_messages(spark, data_dir))
 
 
@@ -473,22 +558,32 @@ def preview_orders(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
 
 
 def approx_distinct_customers_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct non-null customers per order status."""
     return approx_plans.approx_distinct_customers_by_status(tables.orders(spark, data_dir))
 
 
 def approx_yearly_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct allowed orders per order year and status."""
     return approx_plans.approx_yearly_order_counts(tables.orders(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order amount per status,
+    over distinct (order, status) pairs whose order has a non-null amount."""
     return approx_plans.approx_order_value_quantiles(*_oi(spark, data_dir))
 
 
 def approx_top_products_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products on most item lines, from one pass of per-task
+    heavy-hitter summaries; counts are at most N / (capacity + 1) low."""
     return approx_plans.approx_top_products_by_lines(tables.order_items(spark, data_dir))
 
 
 def sampled_revenue_by_status(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Revenue per order status estimated from a Bernoulli sample of item
+    lines (each kept with probability ``fraction``), scaled up by 1 /
+    fraction. Sampling happens before the join, so only the sample is
+    shuffled."""
     return approx_plans.sampled_revenue_by_status(*_oi(spark, data_dir), seed=seed)
 
 
@@ -496,18 +591,26 @@ def sampled_revenue_by_status(spark: SparkSession, data_dir: str, seed: int = 42
 
 
 def product_pairs_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unordered product pairs found together in at least ``min_share`` of
+    baskets (and at least two)."""
     return basket_plans.product_pairs_bought_together(tables.order_items(spark, data_dir))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product sets of any size found together in at least ``min_share`` of
+    baskets (and at least two)."""
     return basket_plans.frequent_product_sets(tables.order_items(spark, data_dir))
 
 
 def product_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules 'orders holding these products also hold that one' over the
+    frequent product sets, with confidence and lift."""
     return basket_plans.product_association_rules(tables.order_items(spark, data_dir))
 
 
 def copurchase_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products linked through frequent co-purchase: each product with at
+    least one frequent pair, its group's smallest product id and size."""
     return basket_plans.copurchase_product_groups(tables.order_items(spark, data_dir))
 
 
@@ -515,20 +618,32 @@ def copurchase_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_order_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's fraud likelihood from a model learned on orders whose
+    status is SUSPECTED_FRAUD."""
     return model_plans.fraud_order_classifier(*_oi(spark, data_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers grouped by k-means on standardised log spend, log order
+    count and recency. Segments are numbered by mean spend, highest first,
+    and named from that order."""
     return model_plans.customer_segments(*_oi(spark, data_dir))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each customer, up to ``k`` products they have not bought, ranked
+    by item-to-item similarity with what they bought."""
     return model_plans.product_recommendations(*_oi(spark, data_dir))
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of total daily revenue for the ``horizon`` days after the
+    last observed day: a linear trend with weekday and month effects, fitted
+    to every past day."""
     return model_plans.daily_revenue_forecast(*_oi(spark, data_dir))
 
 
 def product_category_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted category of every product from its name and description,
+    learned from products whose category is a known category."""
     return model_plans.product_category_from_text(tables.products(spark, data_dir), tables.categories(spark, data_dir))

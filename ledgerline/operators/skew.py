@@ -70,6 +70,7 @@ def hot_keys(
 
 
 def shuffle_partitions(spark) -> int:
+    """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 

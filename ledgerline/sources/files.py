@@ -123,6 +123,8 @@ def read_csv_exact(spark: SparkSession, path: str, schema: StructType, header: b
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "error", partition_by=None) -> str:
+    """Writes a Parquet folder, optionally partitioned; fails if it exists
+    unless ``mode='overwrite'``."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def existing_keys(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:
+    """The key columns of the table at ``path``, or None before it exists."""
     try:
         return spark.read.parquet(path).select(*keys)
     except AnalysisException:

@@ -13,6 +13,7 @@ from ledgerline.schemas import TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table's Parquet files are: ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -27,28 +28,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order header export (``shop_orders``)."""
     return read_table(spark, data_dir, "shop_orders")
 
 
 def order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines export."""
     return read_table(spark, data_dir, "order_items")
 
 
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product catalogue."""
     return read_table(spark, data_dir, "products")
 
 
 def categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category lookup table."""
     return read_table(spark, data_dir, "categories")
 
 
 def departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The department lookup table."""
     return read_table(spark, data_dir, "departments")
 
 
 def order_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw landed CSV order lines."""
     return read_table(spark, data_dir, "order_feed_lines")
 
 
 def order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queued JSON order status messages."""
     return read_table(spark, data_dir, "order_messages")
