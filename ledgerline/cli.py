@@ -1,5 +1,6 @@
 """Run one ledgerline job from the command line, for example:
 
+    spark-submit ledgerline/cli.py --list
     spark-submit ledgerline/cli.py customer_revenue /data/shop --show 20
     spark-submit ledgerline/cli.py top_products_per_year /data/shop --output /data/reports/top_per_year
 
@@ -36,7 +37,17 @@ def main(argv: list[str] | None = None) -> int:
     """Parses the arguments, runs the job and shows or writes its result."""
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     runnable = _jobs()
-    parser = argparse.ArgumentParser(description="Run a ledgerline job over a folder of shop tables.")
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        for name in sorted(runnable):
+            first = (runnable[name].__doc__ or "").strip().split("\n\n")[0]
+            summary = " ".join(line.strip() for line in first.splitlines())
+            print(f"{name:40s} {summary}")
+        return 0
+    parser = argparse.ArgumentParser(
+        description="Run a ledgerline job over a folder of shop tables (--list shows the jobs)."
+    )
     parser.add_argument("job", choices=sorted(runnable))
     parser.add_argument("data_dir", help="folder holding shop_orders.parquet, order_items.parquet, ...")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")

@@ -483,7 +483,8 @@ def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_order_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-level fields of the JSON objects in a text column, with a type."""
+    """Top-level fields of the JSON order messages and their types, as
+    found when reading the bodies without a schema."""
     return message_plans.describe_json_fields(tables.order_messages(spark, data_dir))
 
 
@@ -508,8 +509,8 @@ def json_valid_order_counts(
 
 
 def apply_messages_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current status of each order: the update with the greatest event
-    time, ties by greatest message id, whatever order they arrived in."""
+    """Orders with their status replaced by the latest message status where
+    one exists; rows, repeats and other columns unchanged."""
     latest = message_plans.latest_order_status(parsed_messages(spark, data_dir))
     return message_plans.apply_messages_to_orders(tables.orders(spark, data_dir), latest)
 

@@ -19,3 +19,9 @@ def test_cli_writes_a_result(spark, sf001, scratch):
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf001}/shop_orders.parquet").select(
         "order_status"
     ).distinct().count()
+
+
+def test_cli_lists_jobs(capsys):
+    assert cli.main(["--list"]) == 0
+    out = capsys.readouterr().out
+    assert "customer_revenue" in out and "Orders, revenue" in out
