@@ -125,3 +125,52 @@ def rank_desc_within_group(
     return joined.withColumn(rank_col, (F.col("_higher") + F.col("_inner")).cast("int")).drop(
         "_ogroup", "_obucket", "_higher", "_inner", "_bucket"
     )
+
+
+def previous_within_key(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    prev_col: str = "previous",
+    max_key_rows: int = MAX_GROUP_ROWS,
+    largest_key: int | None = None,
+) -> DataFrame:
+    """Adds ``prev_col``: ``value`` of the previous row of the same ``key``
+    under ``order`` (which must order a key's rows totally), null for a
+    key's first row.
+
+    When the largest key fits ``max_key_rows`` this is a plain window lag.
+    Otherwise rows are range-partitioned on (key, order), so a huge key is
+    cut into consecutive slices over several tasks; the previous row is
+    taken inside each slice, and the first row of a slice is given the
+    last row of the slice before it when both hold the same key. The patch
+    table has one row per partition.
+    """
+    order_cols = [F.col(c) for c in order]
+    largest = largest_key
+    if largest is None:
+        largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_key_rows:
+        w = Window.partitionBy(key).orderBy(*order_cols)
+        return df.withColumn(prev_col, F.lag(value).over(w))
+    spark = df.sparkSession
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = df.repartitionByRange(slices, key, *order).withColumn("_slice", F.spark_partition_id())
+    inside = Window.partitionBy("_slice", key).orderBy(*order_cols)
+    local = ranged.withColumns({prev_col: F.lag(value).over(inside), "_first": F.row_number().over(inside) == 1})
+    tails = ranged.groupBy("_slice").agg(
+        F.max_by(F.struct(F.col(key).alias("k"), F.col(value).alias("v")), F.struct(key, *order)).alias("_tail")
+    )
+    # One row per non-empty slice: the previous slice's last key and value.
+    by_slice = Window.orderBy("_slice")
+    patches = tails.select(
+        F.col("_slice").alias("_pslice"),
+        F.lag("_tail.k").over(by_slice).alias("_pkey"),
+        F.lag("_tail.v").over(by_slice).alias("_pvalue"),
+    )
+    patched = local.join(F.broadcast(patches), local["_slice"] == patches["_pslice"], "left")
+    fix = F.col("_first") & (F.col(key) == F.col("_pkey"))
+    return patched.withColumn(prev_col, F.when(fix, F.col("_pvalue")).otherwise(F.col(prev_col))).drop(
+        "_slice", "_first", "_pslice", "_pkey", "_pvalue"
+    )

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import clean_status, utc_hour
 from ledgerline.operators.filters import is_in
+from ledgerline.operators.ordering import MAX_GROUP_ROWS, previous_within_key
 from ledgerline.schemas import ALLOWED_STATUSES
 
 LATE_AFTER_SECONDS = 3600
@@ -199,14 +200,14 @@ def late_messages(parsed: DataFrame, late_after_seconds: int = LATE_AFTER_SECOND
     )
 
 
-def status_transitions(parsed: DataFrame) -> DataFrame:
+def status_transitions(parsed: DataFrame, max_key_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """How often an order moves from one status to a different one, over
-    each order's updates in event-time order."""
+    each order's updates in event-time order. An order with more than
+    ``max_key_rows`` updates is ordered across several tasks."""
     updates = status_updates(parsed)
-    w = Window.partitionBy("order_id").orderBy("event_time", "message_id")
-    steps = updates.select(
-        F.lag("order_status").over(w).alias("from_status"), F.col("order_status").alias("to_status")
-    )
+    steps = previous_within_key(
+        updates, "order_id", ["event_time", "message_id"], "order_status", "from_status", max_key_rows=max_key_rows
+    ).select("from_status", F.col("order_status").alias("to_status"))
     return (
         steps.filter(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status")))
         .groupBy("from_status", "to_status")

@@ -106,3 +106,24 @@ def test_json_audit_counts(spark, duck, odd):
     after = sum(r[1] for r in duck.rows(odd, messages.JSON_VALID_ORDER_COUNTS_SQL))
     assert (audit["rows_before"], audit["rows_after"]) == (before, after)
     assert [f for f, _ in audit["schema"]] == sorted(f for f, _ in audit["schema"])
+
+
+def test_transitions_over_split_keys_match_sql(spark, duck, odd):
+    from ledgerline.plans import messages as plans
+
+    # A bound of one row per key forces every order through the range-sliced path.
+    parsed = jobs.parsed_messages(spark, odd)
+    assert_same_rows(plans.status_transitions(parsed, max_key_rows=1), duck.rows(odd, messages.STATUS_TRANSITIONS_SQL))
+
+
+def test_previous_within_key_on_one_huge_key(spark):
+    from pyspark.sql import Window
+
+    from ledgerline.operators.ordering import previous_within_key
+
+    # Made-up rows: key 1 holds most rows, so it spans several range slices.
+    rows = [(1 if i % 10 else 2 + i % 7, i, f"s{i % 3}") for i in range(5000)]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, v string")
+    expected = df.withColumn("previous", F.lag("v").over(Window.partitionBy("k").orderBy("t")))
+    got = previous_within_key(df, "k", ["t"], "v", max_key_rows=10)
+    assert_same_rows(got.select("k", "t", "v", "previous"), [tuple(r) for r in expected.collect()])
