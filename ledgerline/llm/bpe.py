@@ -151,7 +151,10 @@ class Codec:
         return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-codec = functools.lru_cache(maxsize=1)(lambda shared: Codec(shared.value))
+@functools.lru_cache(maxsize=1)
+def codec(definition: str) -> Codec:
+    """The worker's codec, which keeps its cache from task to task."""
+    return Codec(definition)
 
 
 def encode(docs: DataFrame, definition: str) -> DataFrame:
@@ -166,7 +169,7 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
 
     def work(rows: pa.RecordBatch) -> pa.RecordBatch:
         texts = [t or "" for t in rows.column("text").to_pylist()]
-        return pa.record_batch([rows.column("doc_id"), pa.array(codec(shared).encode(texts), pa.binary())], ["doc_id", "ids"])
+        return pa.record_batch([rows.column("doc_id"), pa.array(codec(shared.value).encode(texts), pa.binary())], ["doc_id", "ids"])
 
     return map_slices(docs.select("doc_id", "text"), work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
 
@@ -179,7 +182,7 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
     def work(rows: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [codec(shared).decode(ids or b"") for ids in rows.column("ids").to_pylist()]
+        texts = [codec(shared.value).decode(ids or b"") for ids in rows.column("ids").to_pylist()]
         return pa.record_batch([rows.column("doc_id"), rows.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return map_slices(encoded.select("doc_id", "ids"), work, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, ids binary, text string")

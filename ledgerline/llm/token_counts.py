@@ -38,10 +38,10 @@ class LengthTable:
     blank always belongs to the word after it, so each piece between blanks
     has the same tokens wherever it stands, and whole pieces are cached."""
 
-    def __init__(self, definition: str, frequent: dict[str, int]):
+    def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.frequent = frequent
+        self.frequent: dict[str, int] = {}
         self.missed = Memo(lambda piece: len(self.tokenizer.model.tokenize(piece)), CACHE_ENTRIES)
         self.after_blank = Memo(self._after_blank, CACHE_ENTRIES)
 
@@ -66,7 +66,10 @@ class LengthTable:
         return int(total) + (self._pre_tokens(first) if first else 0)
 
 
-length_table = functools.lru_cache(maxsize=1)(lambda shared: LengthTable(*shared.value))
+@functools.lru_cache(maxsize=1)
+def length_table(definition: str) -> LengthTable:
+    """The worker's table, which keeps its cache from task to task."""
+    return LengthTable(definition)
 
 
 def token_counts(docs: DataFrame, definition: str, limit: int = 512) -> DataFrame:
@@ -84,7 +87,10 @@ def token_counts(docs: DataFrame, definition: str, limit: int = 512) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast((definition, frequent_lengths(definition)))
 
     def work(rows: pa.RecordBatch) -> pa.RecordBatch:
-        count = length_table(shared).count
+        definition, frequent = shared.value
+        table = length_table(definition)
+        table.frequent = frequent
+        count = table.count
         counts = pa.array([count(t.as_py()) for t in rows.column("text")], pa.int64())
         return pa.record_batch([rows.column("doc_id"), rows.column("n_bytes"), counts], ["doc_id", "n_bytes", "n_tokens"])
 
