@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 5) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so that
+    later plans start from it and a lost executor costs no recomputation."""
+    held = df.persist()
+    out = held.checkpoint()
+    held.unpersist()
+    return out
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node of an undirected graph given as ``src``,
     ``dst`` columns: ``node`` and ``component`` (its smallest node id).
 
@@ -14,36 +23,22 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 5) -> DataFra
     neighbours (a join and a grouped minimum), then lets every node take the
     label of its label (pointer jumping), which shortens long chains
     geometrically instead of one hop per round. It runs until no label
-    changes; labels only ever fall, so it ends. Lineage is cut with a
-    reliable checkpoint every few rounds, so a lost executor never replays
-    the whole iteration.
+    changes; labels only ever fall, so it ends. Each round starts from the
+    last one's checkpoint, so plans stay small however many rounds it takes.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().persist()
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.col("src"), F.min("dst")).alias("component"))
-    held, changed, rounds = None, 1, 0
+    turned = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    both = checkpointed(edges.select("src", "dst").unionByName(turned).distinct())
+    labels = checkpointed(both.groupBy(F.col("src").alias("node")).agg(F.least("src", F.min("dst")).alias("component")))
+    changed = True
     while changed:
-        rounds += 1
-        offered = both.join(labels, both["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("component").alias("offer")
-        )
-        proposed = (
-            labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"), "component")
-            .toDF("node", "component", "previous")
+        offers = both.join(labels, both["dst"] == labels["node"]).groupBy("src").agg(F.min("component").alias("offer"))
+        lower = labels.join(offers, labels["node"] == offers["src"]).select(
+            "node", F.col("component").alias("previous"), F.least("component", "offer").alias("component")
         )
-        parents = proposed.select(F.col("node").alias("_parent"), F.col("component").alias("_grand"))
-        updated = (
-            proposed.join(parents, proposed["component"] == parents["_parent"], "left")
-            .select("node", F.least("component", F.coalesce("_grand", "component")).alias("component"), "previous")
-            .persist()
+        grand = labels.select(F.col("node").alias("_parent"), F.col("component").alias("_grand"))
+        updated = checkpointed(
+            lower.join(grand, lower["component"] == grand["_parent"]).select("node", "previous", F.least("component", "_grand").alias("component"))
         )
-        if rounds % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = updated.filter(F.col("component") != F.col("previous")).count()
-        if held is not None:
-            held.unpersist()
-        held = updated
+        changed = not updated.filter("component != previous").isEmpty()
         labels = updated.select("node", "component")
-    both.unpersist()
     return labels
