@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.graph import checkpointed
+
 BLOCK_BYTES = 16384
 #: The most frequent values that are broadcast; any other value then holds less than this fraction of the rows.
 FREQUENT_VALUES = 1000
@@ -59,10 +61,8 @@ def text_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         .select("doc_id", F.unhex(F.sha2("_text", 256)).alias("digest"), F.posexplode(F.transform(starts, lambda at: F.substring("_text", at + 1, F.lit(block_bytes)))).alias("pos", "block"))
     )
     level = 0
-    left = (
-        named(blocks, F.col("block")).groupBy(*ROW, "pos")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min("name").alias("name"))
-        .checkpoint()
+    left = checkpointed(
+        named(blocks, F.col("block")).groupBy(*ROW, "pos").agg(F.count(F.lit(1)).alias("copies"), F.min("name").alias("name"))
     )
     most = left.agg(F.max("pos")).first()[0] or 0
     multi = left.filter("pos > 0").select(*ROW).distinct()
@@ -75,7 +75,7 @@ def text_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         pairs = left.groupBy(*ROW, F.floor(F.col("pos") / 2).cast("int").alias("pos")).agg(
             F.max("copies").alias("copies"), F.struct(F.max(at[0]).alias("left"), F.max(at[1]).alias("right")).alias("pair")
         )
-        left = named(pairs, F.col("pair")).drop("pair").checkpoint()
+        left = checkpointed(named(pairs, F.col("pair")).drop("pair"))
     return done.unionByName(left.select(*ROW, "copies", F.lit(level).alias("level"), "name"))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import map_slices, words_of
-from ledgerline.llm.near_copies import stored
+from ledgerline.operators.graph import checkpointed
 
 #: Stands for the end of a document among words, and for the end of a word among pieces. Words hold no white space.
 END = b"\n"
@@ -140,7 +140,7 @@ def lattice_scores(docs: DataFrame, vocabulary: dict[str, float], held_out: Colu
     Other columns are ignored.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), F.col("text").cast("binary").alias("text"))
-    words = stored(corpus_words(rows))
+    words = checkpointed(corpus_words(rows))
     known = F.col("times") > 0
     total, distinct, ends = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_if(known), F.coalesce(F.sum(F.when(F.col("word") == F.lit(END), F.col("times"))), F.lit(0))).first()
     short = words.filter(known & (F.octet_length("word") <= FREQUENT_BYTES))

@@ -1,10 +1,11 @@
 """Near-duplicate documents by an inverted join over MinHash coordinates.
 
-A document's set holds its distinct word shingles. Each of ``COORDINATES``
-hash functions gives the set's smallest hash, and two sets agree in each
-coordinate with a chance equal to their Jaccard similarity, so similar
-documents agree in at least ``least_matches`` of them. Documents are posted
-under coordinate-value pairs:
+A document's set holds its distinct word shingles. Under a random hash
+function, two sets have the same smallest hash with a chance equal to their
+Jaccard similarity. Each of ``COORDINATES`` coordinates joins the smallest
+hashes of ``JOINED`` functions, so that documents with a few common phrases
+hardly ever agree in one, while similar documents agree in at least
+``least_matches`` of them. Documents are posted under coordinate-value pairs:
 
 - Prefix: a pair of documents with enough agreements still has one among any
   ``COORDINATES - least_matches + 1`` coordinates, so each document is posted
@@ -31,17 +32,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import Memo, map_slices, words_of
-from ledgerline.operators.graph import connected_components
+from ledgerline.operators.graph import checkpointed, connected_components
 
-COORDINATES = 32
+COORDINATES, JOINED = 24, 3
 #: Chance that a pair of documents at the threshold itself is not compared.
 MISS = 2e-5
 STAR_ROUNDS = 2
 
 _random = np.random.default_rng(5)
-XOR = _random.integers(0, 2**64, (COORDINATES, 1), np.uint64)
-ODD = _random.integers(0, 2**64, (COORDINATES, 1), np.uint64) | np.uint64(1)
-PLACES = np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)
+XOR = _random.integers(0, 2**64, (COORDINATES * JOINED, 1), np.uint64)
+ODD = _random.integers(0, 2**64, (COORDINATES * JOINED, 1), np.uint64) | np.uint64(1)
+PLACES = np.arange(1, COORDINATES + 1, dtype=np.uint64)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 word_hash = Memo(xxhash.xxh3_64_intdigest, 500_000)
@@ -49,9 +50,9 @@ word_hash = Memo(xxhash.xxh3_64_intdigest, 500_000)
 
 def least_matches(similarity: float, coordinates: int = COORDINATES, miss: float = MISS) -> int:
     """Agreements that a pair of this similarity has, but for ``miss``."""
-    below = 0.0
+    below, agree = 0.0, similarity**JOINED
     for n in range(coordinates + 1):
-        below += math.comb(coordinates, n) * similarity**n * (1 - similarity) ** (coordinates - n)
+        below += math.comb(coordinates, n) * agree**n * (1 - agree) ** (coordinates - n)
         if below > miss:
             return max(1, n)
     return coordinates
@@ -72,13 +73,17 @@ def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
 
 
 def coordinates_of(hashes: np.ndarray) -> np.ndarray:
-    """The smallest value under each hash function, with the function's
-    number in the upper half of each integer."""
-    least = np.full(COORDINATES, 2**32 - 1, np.uint64)
+    """A 64-bit hash for each coordinate: its number and the smallest values
+    under its hash functions."""
+    least = np.full(COORDINATES * JOINED, 2**32 - 1, np.uint64)
     for at in range(0, len(hashes), 16384):
         values = ((hashes[at : at + 16384] ^ XOR) * ODD) >> np.uint64(32)
         least = np.minimum(least, values.min(axis=1))
-    return (least | PLACES).astype(np.int64)
+    mixed = PLACES
+    for column in least.reshape(COORDINATES, JOINED).T:
+        mixed = (mixed ^ column) * STEP
+        mixed ^= mixed >> np.uint64(31)
+    return mixed.astype(np.int64)
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
@@ -133,14 +138,6 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     return map_slices(joined, similar, f"a {kind}, b {kind}")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df``, computed once and kept in the shared checkpoint folder."""
-    held = df.persist()
-    out = held.checkpoint()
-    held.unpersist()
-    return out
-
-
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest ``doc_id`` that can be reached over links,
@@ -154,14 +151,14 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
     matches = least_matches(percent / 100)
-    every = stored(signatures(docs, width))
+    every = checkpointed(signatures(docs, width))
     known = every.filter("n_shingles > 0 and doc_id is not null")
     sets = known.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"))
-    posted = stored(postings(sets, matches))
+    posted = checkpointed(postings(sets, matches))
     lists = posted.groupBy("key").count().filter("count > 1")
     posted = posted.join(lists.select("key"), "key", "left_semi")
     ids = posted.select(F.col("id").alias("doc_id")).distinct()
-    texts = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(ids, "doc_id", "left_semi"))
+    texts = checkpointed(docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(ids, "doc_id", "left_semi"))
     keys = sets.select("id", "keys")
 
     def apart(labels: DataFrame | None) -> DataFrame:
@@ -175,7 +172,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
             pairs.distinct().join(keys.toDF("a", "_a"), "a").join(keys.toDF("b", "_b"), "b")
             .filter(F.size(F.array_intersect("_a", "_b")) >= matches).select("a", "b")
         )
-        return stored(confirmed(agree, texts, width, percent))
+        return checkpointed(confirmed(agree, texts, width, percent))
 
     links, labels = None, None
     for turn in range(STAR_ROUNDS + 1):
@@ -189,8 +186,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
             other = members.toDF("key", "_id", "_label")
             pairs = members.join(other, "key").filter("id < _id and label != _label").select(F.col("id").alias("a"), F.col("_id").alias("b"))
         new = linked(pairs)
-        links = new if links is None else links.unionByName(new)
-        labels = stored(connected_components(links.toDF("src", "dst")))
+        if links is None or not new.isEmpty():
+            links = new if links is None else links.unionByName(new)
+            labels = connected_components(links.toDF("src", "dst"))
 
     own = known.groupBy("set_id").agg(F.min("doc_id").alias("_id"))
     groups = own.join(labels, own["_id"] == labels["node"], "left").select("set_id", F.coalesce("component", "_id").alias("component"))

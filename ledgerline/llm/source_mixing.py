@@ -20,7 +20,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.near_copies import stored
+from ledgerline.operators.graph import checkpointed
 
 BLOCKS = 1024
 #: The exponent is narrowed down by this factor in each of so many passes over the table of sources.
@@ -74,10 +74,10 @@ def mixed(docs: DataFrame, budget_share: float = 1.0, most_repeats: float = 2.0,
     Repeated rows are drawn together. Other columns are ignored.
     """
     rows = sized(docs, seed)
-    blocks = stored(rows.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")))
+    blocks = checkpointed(rows.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")))
     totals = blocks.groupBy("source").agg(F.sum("tokens").alias("total")).filter("total > 0")
     every = totals.agg(F.sum("total")).first()[0] or 0
-    sources = stored(totals.withColumn("share", F.col("total") / F.lit(float(every or 1))))
+    sources = checkpointed(totals.withColumn("share", F.col("total") / F.lit(float(every or 1))))
     a = exponent(sources, budget_share, most_repeats, entropy)
     scale = sources.agg(F.sum(F.pow("share", F.lit(a)))).first()[0] or 1.0
     budget = F.pow("share", F.lit(a)) / scale * (budget_share * every)
