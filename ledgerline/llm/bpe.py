@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import functools
 import json
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,7 @@ class WordTrie:
     marks tokens that close a word."""
 
     def __init__(self, vocab: dict[str, int], merges: list, ending: str = ""):
-        self.vocab, self.ending = vocab, ending
+        self.vocab, self.ending = {token: i.to_bytes(4, "little") for token, i in vocab.items()}, ending
         self.rank = {tuple(m.split(" ") if isinstance(m, str) else m): i for i, m in enumerate(merges)}
         self.longest = max((len(t.removesuffix(ending)) for t in vocab), default=0)
         self.fits = Memo(lambda pair: self.merge([*self.symbols(pair[0]), *self.symbols(pair[1])]) == [t for t in pair if t], 1_000_000)
@@ -74,7 +73,11 @@ class WordTrie:
         path, states = "", [""]
         for word in sorted(words):
             stem = word[:-1]
-            keep = len(commonprefix((path, stem)))
+            keep = 0
+            for old, new in zip(path, stem):
+                if old != new:
+                    break
+                keep += 1
             del states[keep + 1 :]
             for n in range(keep + 1, len(stem) + 1):
                 states.append(self.last_token(stem[:n], states, ""))
@@ -83,13 +86,14 @@ class WordTrie:
             at, ids = len(word) + len(self.ending), [self.vocab[token]]
             while token := states[at := at - len(token)]:
                 ids.append(self.vocab[token])
-            found[word] = np.array(ids[::-1], "<u4").tobytes()
+            found[word] = b"".join(ids[::-1])
         return found
 
 
 class Codec:
-    """Encodes and decodes whole texts. Texts are cut at blanks, which no
-    token crosses, and each distinct piece is encoded once per worker."""
+    """Encodes and decodes whole texts. Texts are cut at blanks and line
+    breaks, which no token crosses, and each distinct piece is encoded once
+    per worker."""
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
@@ -100,22 +104,25 @@ class Codec:
         self.strings = {i: t for t, i in (model["vocab"] | self.special).items()}
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
-        self.whole_letters = False
-        self.whole_letters = self.split("aBcDe") == ["abcde"]
+        self.plain = False
+        self.plain = self.split("aBcDe,.") == ["abcde", ",."]
 
     def split(self, piece: str) -> list[str]:
         """The words of a piece, as the tokenizer's own rules cut them."""
-        if self.whole_letters and piece.isascii() and piece.isalpha():
-            return [piece.lower()]
+        if self.plain and piece.isascii():
+            letters = piece.rstrip(",.")
+            if letters.isalpha():
+                return [w for w in (letters.lower(), piece[len(letters):]) if w]
         normal = self.tokenizer.normalizer
         return [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal.normalize_str(piece) if normal else piece)]
 
-    def learn(self, texts: list[str]) -> None:
-        """Encodes every piece of the texts that is not known yet."""
+    def learn(self, pieces: list[list[str]]) -> None:
+        """Encodes every piece that is not known yet."""
         if len(self.pieces) > CACHE_ENTRIES:
             self.pieces.clear()
             self.words.clear()
-        new = set().union(*(text.split(" ") for text in texts)) - self.pieces.keys()
+        self.pieces |= {token: i.to_bytes(4, "little") for token, i in self.special.items()}
+        new = set().union(*pieces) - self.pieces.keys()
         found = {piece: self.split(piece) for piece in new}
         self.words |= self.trie.encode({w for words in found.values() for w in words} - self.words.keys())
         for piece, words in found.items():
@@ -123,16 +130,9 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids as little-endian 32-bit integers, one string of bytes a text."""
-        spans = [self._spans(text) for text in texts]
-        self.learn([part for parts in spans for part in parts if part not in self.special])
-        of = self.pieces
-        return [
-            b"".join(
-                self.special[part].to_bytes(4, "little") if part in self.special else b"".join(map(of.__getitem__, part.split(" ")))
-                for part in parts
-            )
-            for parts in spans
-        ]
+        parts = [[[p] if p in self.special else p.split(" ") for p in self._spans(t.replace("\n", " "))] for t in texts]
+        self.learn([pieces for text in parts for pieces in text])
+        return [b"".join([b"".join(map(self.pieces.__getitem__, pieces)) for pieces in text]) for text in parts]
 
     def _spans(self, text: str) -> list[str]:
         """The text, cut around special strings, which are single tokens."""

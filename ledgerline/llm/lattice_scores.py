@@ -30,10 +30,10 @@ from ledgerline.operators.graph import checkpointed
 END = b"\n"
 FIT_ROUNDS = 2
 #: Words seen less often in training do not move the pieces' scores; they are scored like all others.
-FIT_TIMES = 2
+FIT_TIMES = 3
 #: Taken off each training word's count, for words never seen.
 DISCOUNT = 0.6
-LONGEST_PIECE = 12
+LONGEST_PIECE = 8
 #: The most frequent words, which are broadcast, and the most bytes that one of them may have.
 FREQUENT_WORDS, FREQUENT_BYTES = 100_000, 40
 
@@ -61,10 +61,10 @@ def normalised(weights: dict[bytes, float]) -> dict[bytes, float]:
 def forward(word: bytes, scores: dict[bytes, float]) -> list[float]:
     """Log-probability of each prefix of ``word``, summed over all its
     segmentations."""
-    alpha = [0.0]
+    alpha, score_of = [0.0], scores.get
     for end in range(1, len(word) + 1):
-        ways = [alpha[at] + scores[word[at:end]] for at in range(max(0, end - LONGEST_PIECE), end) if word[at:end] in scores]
-        alpha.append(log_sum(ways))
+        ways = [alpha[at] + score for at in range(max(0, end - LONGEST_PIECE), end) if (score := score_of(word[at:end])) is not None]
+        alpha.append(ways[0] if len(ways) == 1 else log_sum(ways))
     return alpha
 
 
@@ -82,8 +82,8 @@ def add_uses(word: bytes, scores: dict[bytes, float], into: dict[bytes, float])
         if share[end] > 1e-6:
             for at in range(max(0, end - LONGEST_PIECE), end):
                 piece = word[at:end]
-                if piece in scores:
-                    part = share[end] * exp(alpha[at] + scores[piece] - alpha[end])
+                if (score := scores.get(piece)) is not None:
+                    part = share[end] * exp(alpha[at] + score - alpha[end])
                     share[at] += part
                     into[piece] += part
 
