@@ -12,12 +12,19 @@ discounted share of all words; what the discounts leave goes to the smaller
 pieces. A word's lattice does not depend on its neighbours, so fitting and
 scoring work on the table of distinct words, not on running text. Frequent
 words reach the documents by broadcast, all others by a join.
+
+Words repeat within a document more often than their overall share explains.
+So each word is drawn from its lattice probability ``p`` mixed with the words
+before it: after ``i`` words, of which it was ``k``, its chance is
+``(a * p + k) / (a + i)``. The product over a document does not depend on the
+order of its words. ``a`` says how little documents repeat themselves; the
+mean is taken over a few values of it.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from math import exp, log, log10
+from math import exp, lgamma, log, log10
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,6 +41,10 @@ FIT_TIMES = 3
 #: Taken off each training word's count, for words never seen.
 DISCOUNT = 0.6
 LONGEST_PIECE = 8
+#: Weights of the lattice, in words, against the words a document has used.
+LATTICE_WEIGHTS = (300.0, 2_000.0, 50_000.0)
+AGAIN = [f"again_{n}" for n in range(len(LATTICE_WEIGHTS))]
+SUMS = ["n_tokens", "n_known", "base_score", "score", *AGAIN]
 #: The most frequent words, which are broadcast, and the most bytes that one of them may have.
 FREQUENT_WORDS, FREQUENT_BYTES = 100_000, 40
 
@@ -154,10 +165,12 @@ def lattice_scores(docs: DataFrame, vocabulary: dict[str, float], held_out: Colu
     for_pieces = DISCOUNT * max(distinct - 1, 1) / in_all if total > ends else 1.0
 
     def of_word(word: bytes, times: int, scores: dict[bytes, float]) -> tuple[int, float, float]:
+        """Whether it is known, its smoothed count in log10, and its natural
+        log-probability among words."""
         if word == END:
-            return int(times > 0), log10(times + 0.1) - below, ending
+            return int(times > 0), log10(times + 0.1) - below, 0.0
         pieces = log(for_pieces) + forward(word, scores)[-1] + scores[END]
-        score = going_on + (log_sum([pieces, log((times - DISCOUNT) / in_all)]) if times else pieces) / log(10)
+        score = log_sum([pieces, log((times - DISCOUNT) / in_all)]) if times else pieces
         return int(times > 0), log10(times + 0.1) - below, score
 
     table = context.broadcast({w: of_word(w, n, scores) for w, n in frequent.items()})
@@ -171,35 +184,53 @@ def lattice_scores(docs: DataFrame, vocabulary: dict[str, float], held_out: Colu
         )
 
     def look_up(part: pa.RecordBatch) -> pa.RecordBatch:
-        """Per document the sums over frequent words, and the other words."""
+        """Per document the sums over frequent words, and the other words.
+        ``again`` holds what repeats add, for each lattice weight."""
         sums, others = [], []
         for text in part.column("text").to_pylist():
             words = Counter(words_of(text))
+            length = words.total()
+            again = [len(words) * log(a) + lgamma(a) - lgamma(a + length) for a in LATTICE_WEIGHTS]
             words[END] = 1
-            tokens, seen, base, score, rest = 0, 0, 0.0, 0.0, []
+            seen, base, score, rest = 0, 0.0, 0.0, []
             for word, n in words.items():
-                tokens += n
                 if found := table.value.get(word):
-                    seen, base, score = seen + n * found[0], base + n * found[1], score + n * found[2]
+                    seen, base, score = seen + n * found[0], base + n * found[1], score + found[2]
+                    if n > 1:
+                        share = exp(found[2])
+                        again = [x + lgamma(a * share + n) - lgamma(a * share + 1) for x, a in zip(again, LATTICE_WEIGHTS)]
                 else:
                     rest.append({"word": word, "n": n})
-            sums.append((tokens, seen, base, score))
+            sums.append((length + 1, seen, base, score, *again))
             others.append(rest)
-        kinds = pa.int64(), pa.int64(), pa.float64(), pa.float64()
+        kinds = [pa.int64(), pa.int64(), *[pa.float64()] * (2 + len(AGAIN))]
         return pa.record_batch(
             [*(part.column(c) for c in ("row", "doc_id", "held_out")), *(pa.array(c, k) for c, k in zip(zip(*sums), kinds)), pa.array(others, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))],
-            ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "others"],
+            ["row", "doc_id", "held_out", *SUMS, "others"],
         )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    looked_up = map_slices(rows, look_up, f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double, others array<struct<word:binary,n:long>>")
+    fields = ", ".join(f"{c} double" for c in SUMS[2:])
+    looked_up = map_slices(rows, look_up, f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, {fields}, others array<struct<word:binary,n:long>>")
     every = map_slices(words.select("times", "word"), score_words, "word binary, known int, base double, score double")
     n = F.col("o.n")
+
+    def repeats(a: float) -> Column:
+        more = F.aggregate(F.sequence(F.lit(1).cast("long"), n - 1), F.lit(0.0), lambda total, k: total + F.log(a * F.exp("score") + k))
+        return F.when(n > 1, more).otherwise(0.0)
+
     rest = (
         looked_up.select("row", "doc_id", F.explode("others").alias("o")).join(every, F.col("o.word") == F.col("word"))
-        .select("row", "doc_id", F.lit(None).cast("boolean").alias("held_out"), F.lit(0).cast("long").alias("n_tokens"), (n * F.col("known")).alias("n_known"), (n * F.col("base")).alias("base_score"), (n * F.col("score")).alias("score"))
+        .select(
+            "row", "doc_id", F.lit(None).cast("boolean").alias("held_out"), F.lit(0).cast("long").alias("n_tokens"), (n * F.col("known")).alias("n_known"),
+            (n * F.col("base")).alias("base_score"), "score", *(repeats(a).alias(c) for c, a in zip(AGAIN, LATTICE_WEIGHTS)),
+        )
     )
-    sums = looked_up.drop("others").unionByName(rest).groupBy("row", "doc_id").agg(
-        F.max("held_out").alias("held_out"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))
+    sums = looked_up.drop("others").unionByName(rest).groupBy("row", "doc_id").agg(F.max("held_out").alias("held_out"), *(F.sum(c).alias(c) for c in SUMS))
+    most = F.greatest(*AGAIN)
+    mean = most + F.log(sum(F.exp(F.col(c) - most) for c in AGAIN) / len(AGAIN))
+    length = (F.col("n_tokens") - 1) * going_on + ending
+    return sums.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score",
+        (length + (F.col("score") + mean) / log(10)).alias("score"),
     )
-    return sums.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
