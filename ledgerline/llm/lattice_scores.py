@@ -185,14 +185,15 @@ def lattice_scores(docs: DataFrame, vocabulary: dict[str, float], held_out: Colu
 
     def look_up(part: pa.RecordBatch) -> pa.RecordBatch:
         """Per document the sums over frequent words, and the other words.
-        ``again`` holds what repeats add, for each lattice weight."""
+        ``again`` holds what repeats add, for each lattice weight. The first
+        of the other words matches none and carries the sums."""
         sums, others = [], []
-        for text in part.column("text").to_pylist():
+        for row, text in zip(part.column("row").to_pylist(), part.column("text").to_pylist()):
             words = Counter(words_of(text))
             length = words.total()
             again = [len(words) * log(a) + lgamma(a) - lgamma(a + length) for a in LATTICE_WEIGHTS]
             words[END] = 1
-            seen, base, score, rest = 0, 0.0, 0.0, []
+            seen, base, score, rest = 0, 0.0, 0.0, [{"word": b"\n%d" % row, "n": 0}]
             for word, n in words.items():
                 if found := table.value.get(word):
                     seen, base, score = seen + n * found[0], base + n * found[1], score + found[2]
@@ -219,14 +220,12 @@ def lattice_scores(docs: DataFrame, vocabulary: dict[str, float], held_out: Colu
         more = F.aggregate(F.sequence(F.lit(1).cast("long"), n - 1), F.lit(0.0), lambda total, k: total + F.log(a * F.exp("score") + k))
         return F.when(n > 1, more).otherwise(0.0)
 
-    rest = (
-        looked_up.select("row", "doc_id", F.explode("others").alias("o")).join(every, F.col("o.word") == F.col("word"))
-        .select(
-            "row", "doc_id", F.lit(None).cast("boolean").alias("held_out"), F.lit(0).cast("long").alias("n_tokens"), (n * F.col("known")).alias("n_known"),
-            (n * F.col("base")).alias("base_score"), "score", *(repeats(a).alias(c) for c, a in zip(AGAIN, LATTICE_WEIGHTS)),
-        )
+    found = [F.lit(0), n * F.col("known"), n * F.col("base"), F.col("score"), *(repeats(a) for a in LATTICE_WEIGHTS)]
+    spread = looked_up.select("row", "doc_id", "held_out", F.posexplode("others").alias("at", "o"), *(F.col(c).alias(f"_{c}") for c in SUMS))
+    parts = spread.join(every, F.col("o.word") == F.col("word"), "left").select(
+        "row", "doc_id", "held_out", *(F.when(F.col("at") == 0, F.col(f"_{c}")).otherwise(f).alias(c) for c, f in zip(SUMS, found))
     )
-    sums = looked_up.drop("others").unionByName(rest).groupBy("row", "doc_id").agg(F.max("held_out").alias("held_out"), *(F.sum(c).alias(c) for c in SUMS))
+    sums = parts.groupBy("row", "doc_id", "held_out").agg(*(F.sum(c).alias(c) for c in SUMS))
     most = F.greatest(*AGAIN)
     mean = most + F.log(sum(F.exp(F.col(c) - most) for c in AGAIN) / len(AGAIN))
     length = (F.col("n_tokens") - 1) * going_on + ending
