@@ -11,8 +11,9 @@ hardly ever agree in one, while similar documents agree in at least
   ``COORDINATES - least_matches + 1`` coordinates, so each document is posted
   only under that many, its rarest. Values that many documents hold by
   chance are left out that way.
-- Skip: inside a posting list, documents are compared with one centre, and
-  groups found so far are merged and skipped. Only documents that are still
+- Skip: each posting list has one centre, and a document is first compared
+  with the centre it meets most often. Groups found so far are merged and
+  skipped, and what is left is compared with all its centres. Only documents that are still
   apart are compared with each other, so a list of thousands of copies costs
   one comparison each, not one for every pair.
 
@@ -181,7 +182,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
             order = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
             centres = members.groupBy("key").agg(F.min_by(F.struct("id", "label"), order).alias("centre"), F.min("label").alias("low"), F.max("label").alias("high"))
             met = members.join(centres.filter("low < high"), "key").filter("label != centre.label")
-            pairs = met.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
+            met = met.groupBy("id", F.col("centre.id").alias("other")).count()
+            if turn == 0:  # one comparison settles most documents of a group
+                met = met.groupBy("id").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
+            pairs = met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
         else:
             other = members.toDF("key", "_id", "_label")
             pairs = members.join(other, "key").filter("id < _id and label != _label").select(F.col("id").alias("a"), F.col("_id").alias("b"))
