@@ -20,12 +20,13 @@ from ledgerline.functions.columns import INTEGER_TEXT, is_calendar_date, lenient
 from ledgerline.sources.files import records_with_schema
 
 # Splits at commas that are outside double quotes: a comma counts when an
-# even number of quote characters follows it on the line.
-CSV_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# even number of quote characters follows it on the line. The possessive
+# repeats keep Java from recursing once for every quoted piece.
+CSV_FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 # A real date ``YYYY-MM-DD`` at the start, alone or followed by a blank or
 # ``T`` and more text.
-DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$"
+DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].+)?\z"
 
 FEED_FIELDS = ("order_id", "order_date", "order_customer_id", "order_status")
 
@@ -58,10 +59,10 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
     filter on ``kind`` from being pushed below it and re-evaluated.
     """
     staged = lines.withColumn("_line", clean_line(F.col("value")))
-    staged = staged.withColumn("_parts", F.split(F.col("_line"), CSV_FIELD_SEPARATOR))
+    staged = staged.withColumn("_parts", F.split(F.col("_line"), CSV_FIELD_SEPARATOR, 5))
     staged = staged.withColumns({f"_raw{i + 1}": F.trim(F.get(F.col("_parts"), i)) for i in range(4)})
     staged = staged.withColumns(
-        {"_n": F.size("_parts"), **{f"_f{i}": _unquote(F.col(f"_raw{i}")) for i in range(1, 5)}}
+        {"_n": F.size("_parts"), **{f"_f{i}": F.trim(_unquote(F.col(f"_raw{i}"))) for i in range(1, 5)}}
     ).drop("_parts", "_raw1", "_raw2", "_raw3", "_raw4")
 
     f1, f2, f3, f4 = (F.col(f"_f{i}") for i in range(1, 5))

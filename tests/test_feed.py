@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerline import jobs
+from ledgerline.functions.columns import lenient_long
 from ledgerline.plans import feed
 from tests.helpers import assert_same_rows
 
@@ -25,7 +26,7 @@ def _long(text):
 
 
 def _date(text):
-    m = re.fullmatch(r"([0-9]{4}-[0-9]{2}-[0-9]{2})([ T].*)?", text, flags=re.S)
+    m = re.fullmatch(r"([0-9]{4}-[0-9]{2}-[0-9]{2})([ T].+)?", text, flags=re.S)
     if not m:
         return None
     try:
@@ -141,3 +142,22 @@ def test_upsert_matches_brute_force(spark, odd):
     expected += [row for _, row in latest.values()]
     got = jobs.upsert_orders_from_feed(spark, odd)
     assert_same_rows(got, expected)
+
+
+def test_quotes_blanks_and_bare_times(spark):
+    """Lines made up for the test: very many quotes, blanks inside quotes and
+    a date with a ``T`` but no time."""
+    values = [
+        '1,2022-01-01,2,' + '"a"' * 100_000, '" 1",2022-01-01,2,"COMPLETE "', '1,2022-01-01,2," "',
+        "1,2022-01-01T,2,CLOSED", "1,2022-01-01T05:00,2,CLOSED", "1,2022-01-01,2,CLOSED,5,6,7",
+    ]
+    lines = spark.createDataFrame([("f", n, v) for n, v in enumerate(values)], "batch_file string, line_no long, value string")
+    found = {r["line_no"]: r["reason"] for r in feed.order_feed_quarantine(lines).collect()}
+    assert found == {2: "empty_status", 3: "bad_order_date", 5: "field_count"}
+    rows = {r["line_no"]: r for r in feed.ingest_order_feed(lines).collect()}
+    assert rows[1]["order_id"] == 1 and rows[1]["order_status"] == "COMPLETE" and set(rows) == {0, 1, 4}
+
+
+def test_integers_end_where_the_text_ends(spark):
+    table = spark.createDataFrame([("12",), ("12\r",), ("12\n",)], "t string")
+    assert [r[0] for r in table.select(lenient_long("t")).collect()] == [12, None, None]
