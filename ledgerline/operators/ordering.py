@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.graph import checkpointed
+
 
 def sort_desc(df: DataFrame, c: str) -> DataFrame:
     """Largest first; missing values last."""
@@ -101,7 +103,8 @@ def rank_desc_within_group(
         w = Window.partitionBy(group).orderBy(v.desc_nulls_last())
         return df.withColumn(rank_col, F.rank().over(w).cast("int"))
     qs = [i / buckets for i in range(1, buckets)]
-    bounds = (
+    # stored, as approximate quantiles may differ if they are computed again
+    bounds = checkpointed(
         df.filter(v.isNotNull())
         .groupBy(group)
         .agg(F.array_sort(F.array_distinct(F.percentile_approx(v, qs, accuracy))).alias("_bounds"))
@@ -156,7 +159,8 @@ def previous_within_key(
         return df.withColumn(prev_col, F.lag(value).over(w))
     spark = df.sparkSession
     slices = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(slices, key, *order).withColumn("_slice", F.spark_partition_id())
+    # stored, as slices would fall elsewhere if they were computed again
+    ranged = checkpointed(df.repartitionByRange(slices, key, *order).withColumn("_slice", F.spark_partition_id()))
     inside = Window.partitionBy("_slice", key).orderBy(*order_cols)
     local = ranged.withColumns({prev_col: F.lag(value).over(inside), "_first": F.row_number().over(inside) == 1})
     tails = ranged.groupBy("_slice").agg(
