@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, so that
     later plans start from it and a lost executor costs no recomputation."""
-    held = df.persist()
-    out = held.checkpoint()
-    held.unpersist()
-    return out
+    return df.checkpoint()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
