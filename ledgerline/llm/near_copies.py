@@ -15,7 +15,8 @@ hardly ever agree in one, while similar documents agree in at least
   with the centre it meets most often. Groups found so far are merged and
   skipped, and what is left is compared with all its centres. Only documents that are still
   apart are compared with each other, so a list of thousands of copies costs
-  one comparison each, not one for every pair.
+  one comparison each, not one for every pair. Shingles that no other of them
+  holds bound what two can share, which rules out most pairs beforehand.
 
 Pairs with enough agreements are confirmed on the full shingle sets, and
 confirmed links are followed to connected groups. Documents with equal sets
@@ -117,6 +118,21 @@ def postings(sets: DataFrame, matches: int) -> DataFrame:
     return held.select("id", F.explode(prefix).alias("held")).select("held.key", "id")
 
 
+def shareable(texts: DataFrame, sizes: DataFrame, width: int) -> DataFrame:
+    """``id``, ``size`` (of its shingle set) and ``common``: how many of its
+    shingles another of these texts holds too, the most that two can share."""
+
+    def work(rows: pa.RecordBatch) -> pa.RecordBatch:
+        sets = [shingle_hashes(words_of(t), width).astype(np.int64) for t in rows.column("text").to_pylist()]
+        return pa.record_batch([rows.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    each = map_slices(texts, work, f"doc_id {kind}, shingles array<long>").select("doc_id", F.explode("shingles").alias("shingle"))
+    single = each.groupBy("shingle").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("times")).filter("times = 1")
+    own = single.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+    return sizes.join(own, "id", "left").select("id", "size", (F.col("total") - F.coalesce("own", F.lit(0))).alias("common"))
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full shingle sets overlap by ``percent``."""
 
@@ -187,8 +203,15 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
                 met = met.groupBy("id").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
             pairs = met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
         else:
-            other = members.toDF("key", "_id", "_label")
-            pairs = members.join(other, "key").filter("id < _id and label != _label").select(F.col("id").alias("a"), F.col("_id").alias("b"))
+            mixed = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
+            members = members.join(mixed.select("key"), "key", "left_semi")
+            rest = members.select(F.col("id").alias("doc_id")).distinct()
+            sizes = known.join(rest, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("id")).agg(F.min("n_shingles").alias("size"), F.sum("n_shingles").alias("total"))
+            bounds = shareable(texts.join(rest, "doc_id", "left_semi"), sizes, width).filter(F.col("common") * 100 >= F.col("size") * percent)
+            members = checkpointed(members.join(bounds, "id").select("key", "id", "label", "size", "common"))
+            other = members.select("key", *(F.col(c).alias(f"_{c}") for c in members.columns[1:]))
+            enough = F.least("common", "_common") * (100 + percent) >= (F.col("size") + F.col("_size")) * percent
+            pairs = members.join(other, "key").filter("id < _id and label != _label").filter(enough).select(F.col("id").alias("a"), F.col("_id").alias("b"))
         new = linked(pairs)
         if links is None or not new.isEmpty():
             links = new if links is None else links.unionByName(new)
