@@ -11,12 +11,14 @@ hardly ever agree in one, while similar documents agree in at least
   ``COORDINATES - least_matches + 1`` coordinates, so each document is posted
   only under that many, its rarest. Values that many documents hold by
   chance are left out that way.
-- Skip: each posting list has one centre, and a document is first compared
-  with the centre it meets most often. Groups found so far are merged and
+- Skip: each posting list has one centre, the document that agrees with most
+  others and so has most in common with its group, and a document is first
+  compared with the centre it meets most often. Groups found so far are merged and
   skipped, and what is left is compared with all its centres. Only documents that are still
   apart are compared with each other, so a list of thousands of copies costs
-  one comparison each, not one for every pair. Shingles that no other of them
-  holds bound what two can share, which rules out most pairs beforehand.
+  one comparison each, not one for every pair. A parity sketch, one bit for
+  each of ``CLASSES`` classes of shingles, gives the least number of shingles
+  in which two sets differ, which rules out most pairs beforehand.
 
 Pairs with enough agreements are confirmed on the full shingle sets, and
 confirmed links are followed to connected groups. Documents with equal sets
@@ -30,7 +32,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import Memo, map_slices, words_of
@@ -40,6 +42,7 @@ COORDINATES, JOINED = 24, 3
 #: Chance that a pair of documents at the threshold itself is not compared.
 MISS = 2e-5
 STAR_ROUNDS = 2
+CLASSES = 1024
 
 _random = np.random.default_rng(5)
 XOR = _random.integers(0, 2**64, (COORDINATES * JOINED, 1), np.uint64)
@@ -88,9 +91,15 @@ def coordinates_of(hashes: np.ndarray) -> np.ndarray:
     return mixed.astype(np.int64)
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """Whether each class has an odd number of the shingles, as packed bits."""
+    odd = np.bincount((hashes >> np.uint64(20)).astype(np.int64) % CLASSES, minlength=CLASSES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets) and
-    ``keys`` (the MinHash coordinates) of every row."""
+    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets), ``keys``
+    (the MinHash coordinates) and ``parity`` (of the classes) of every row."""
 
     def work(rows: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_hashes(words_of(t), width) for t in rows.column("text").to_pylist()]
@@ -100,37 +109,32 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()),
                 pa.array([coordinates_of(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                pa.array([parities(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
             ],
-            ["doc_id", "n_shingles", "set_id", "keys"],
+            ["doc_id", "n_shingles", "set_id", "keys", "parity"],
         )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_slices(docs.select("doc_id", F.col("text").cast("binary").alias("text")), work, f"doc_id {kind}, n_shingles long, set_id binary, keys array<long>")
+    return map_slices(docs.select("doc_id", F.col("text").cast("binary").alias("text")), work, f"doc_id {kind}, n_shingles long, set_id binary, keys array<long>, parity array<long>")
 
 
 def postings(sets: DataFrame, matches: int) -> DataFrame:
     """``key``, ``id``: each set under its rarest coordinates, as many as a
-    similar set cannot all miss. Values that no other set has are dropped."""
-    every = sets.select("id", F.explode("keys").alias("key"))
+    similar set cannot all miss. Values that no other set has are dropped.
+    ``met`` counts the agreements of the set with others in all coordinates."""
+    every = sets.select("id", F.explode("sketch.keys").alias("key"))
     shared = every.groupBy("key").count().filter("count > 1")
     held = every.join(shared, "key").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("count", "key"))).alias("held"))
     prefix = F.slice("held", F.lit(1), F.greatest(F.size("held") - matches + 1, F.lit(0)))
-    return held.select("id", F.explode(prefix).alias("held")).select("held.key", "id")
-
+    met = F.aggregate("held", F.lit(0).cast("long"), lambda total, one: total + one["count"])
+    return held.select("id", met.alias("met"), F.explode(prefix).alias("held")).select("held.key", "id", "met")
 
-def shareable(texts: DataFrame, sizes: DataFrame, width: int) -> DataFrame:
-    """``id``, ``size`` (of its shingle set) and ``common``: how many of its
-    shingles another of these texts holds too, the most that two can share."""
-
-    def work(rows: pa.RecordBatch) -> pa.RecordBatch:
-        sets = [shingle_hashes(words_of(t), width).astype(np.int64) for t in rows.column("text").to_pylist()]
-        return pa.record_batch([rows.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    each = map_slices(texts, work, f"doc_id {kind}, shingles array<long>").select("doc_id", F.explode("shingles").alias("shingle"))
-    single = each.groupBy("shingle").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("times")).filter("times = 1")
-    own = single.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
-    return sizes.join(own, "id", "left").select("id", "size", (F.col("total") - F.coalesce("own", F.lit(0))).alias("common"))
+def may_be_similar(left: str, right: str, percent: int) -> Column:
+    """False only for sets that differ in too many shingles: each class with
+    an odd number of shingles in just one of the two holds a difference."""
+    apart = sum(F.bit_count(F.col(f"{left}.parity")[i].bitwiseXOR(F.col(f"{right}.parity")[i])) for i in range(CLASSES // 64))
+    return apart * (100 + percent) <= (F.col(f"{left}.size") + F.col(f"{right}.size")) * (100 - percent)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -170,24 +174,24 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     matches = least_matches(percent / 100)
     every = checkpointed(signatures(docs, width))
     known = every.filter("n_shingles > 0 and doc_id is not null")
-    sets = known.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"))
+    sets = known.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first(F.struct("keys", "parity", F.col("n_shingles").alias("size"))).alias("sketch"))
     posted = checkpointed(postings(sets, matches))
     lists = posted.groupBy("key").count().filter("count > 1")
     posted = posted.join(lists.select("key"), "key", "left_semi")
     ids = posted.select(F.col("id").alias("doc_id")).distinct()
     texts = checkpointed(docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(ids, "doc_id", "left_semi"))
-    keys = sets.select("id", "keys")
+    sketches = sets.select("id", "sketch")
 
     def apart(labels: DataFrame | None) -> DataFrame:
         if labels is None:
             return posted.withColumn("label", F.col("id"))
         found = posted.join(labels, posted["id"] == labels["node"], "left")
-        return found.select("key", "id", F.coalesce("component", "id").alias("label"))
+        return found.select("key", "id", "met", F.coalesce("component", "id").alias("label"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         agree = (
-            pairs.distinct().join(keys.toDF("a", "_a"), "a").join(keys.toDF("b", "_b"), "b")
-            .filter(F.size(F.array_intersect("_a", "_b")) >= matches).select("a", "b")
+            pairs.distinct().join(sketches.toDF("a", "_a"), "a").join(sketches.toDF("b", "_b"), "b")
+            .filter(may_be_similar("_a", "_b", percent) & (F.size(F.array_intersect("_a.keys", "_b.keys")) >= matches)).select("a", "b")
         )
         return checkpointed(confirmed(agree, texts, width, percent))
 
@@ -195,7 +199,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     for turn in range(STAR_ROUNDS + 1):
         members = apart(labels)
         if turn < STAR_ROUNDS:
-            order = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
+            order = F.struct(-F.col("met"), "id") if turn == 0 else F.xxhash64("id", F.lit(turn))
             centres = members.groupBy("key").agg(F.min_by(F.struct("id", "label"), order).alias("centre"), F.min("label").alias("low"), F.max("label").alias("high"))
             met = members.join(centres.filter("low < high"), "key").filter("label != centre.label")
             met = met.groupBy("id", F.col("centre.id").alias("other")).count()
@@ -205,13 +209,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         else:
             mixed = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
             members = members.join(mixed.select("key"), "key", "left_semi")
-            rest = members.select(F.col("id").alias("doc_id")).distinct()
-            sizes = known.join(rest, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("id")).agg(F.min("n_shingles").alias("size"), F.sum("n_shingles").alias("total"))
-            bounds = shareable(texts.join(rest, "doc_id", "left_semi"), sizes, width).filter(F.col("common") * 100 >= F.col("size") * percent)
-            members = checkpointed(members.join(bounds, "id").select("key", "id", "label", "size", "common"))
-            other = members.select("key", *(F.col(c).alias(f"_{c}") for c in members.columns[1:]))
-            enough = F.least("common", "_common") * (100 + percent) >= (F.col("size") + F.col("_size")) * percent
-            pairs = members.join(other, "key").filter("id < _id and label != _label").filter(enough).select(F.col("id").alias("a"), F.col("_id").alias("b"))
+            members = checkpointed(members.join(sketches, "id").select("key", "id", "label", F.struct("sketch.parity", "sketch.size").alias("one")))
+            other = members.toDF("key", "_id", "_label", "other")
+            near = members.join(other, "key").filter("id < _id and label != _label").filter(may_be_similar("one", "other", percent))
+            pairs = near.select(F.col("id").alias("a"), F.col("_id").alias("b"))
         new = linked(pairs)
         if links is None or not new.isEmpty():
             links = new if links is None else links.unionByName(new)
