@@ -177,9 +177,10 @@ def orders_without_items_from_csv(spark: SparkSession, orders_path: str, items_p
     return order_plans.orders_without_items(orders, items)
 
 
-def empty_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders without items, counted per status (null is a group)."""
-    return order_plans.empty_order_counts(*_oi(spark, data_dir))
+def empty_order_counts(spark: SparkSession, data_dir: str, items_dir: str | None = None) -> DataFrame:
+    """Orders without items, counted per status (null is a group). The item
+    lines may lie in another folder than the orders."""
+    return order_plans.empty_order_counts(tables.orders(spark, data_dir), tables.order_items(spark, items_dir or data_dir))
 
 
 def empty_valid_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:

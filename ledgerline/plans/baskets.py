@@ -15,7 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.graph import connected_components
+from ledgerline.operators.graph import checkpointed, connected_components
 
 PAIR_MIN_SHARE = 0.0002
 SET_MIN_SHARE = 0.001
@@ -41,12 +41,13 @@ def min_basket_count(basket_count: int, min_share: float, floor: int = MIN_BASKE
 
 def frequent_sets(basket_df: DataFrame, min_count: int, basket_count: int) -> DataFrame:
     """All product sets contained in at least ``min_count`` baskets:
-    ``items`` ascending and ``support`` in baskets."""
+    ``items`` ascending and ``support`` in baskets. They are mined once and
+    stored, as reports read them several times."""
     # FP-growth keeps sets with support >= ceil(minSupport * baskets); half a
     # basket below the target keeps that ceiling exact under rounding.
     share = (min_count - 0.5) / basket_count
     model = FPGrowth(itemsCol="items", minSupport=share, minConfidence=1.0).fit(basket_df)
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("support"))
+    return checkpointed(model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("support")))
 
 
 def _counted_baskets(items: DataFrame) -> tuple[DataFrame, int]:

@@ -24,9 +24,14 @@ LATE_AFTER_SECONDS = 3600
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the text is one JSON object (a truncated body, an array or
-    a bare value is not)."""
-    return F.json_object_keys(value).isNotNull() & F.rtrim(value).endswith("}")
+    """True when the text is one JSON object, with nothing but white space
+    around it (a truncated body, an array or a bare value is not).
+
+    Spark's JSON functions ignore what follows the first value. So the text is
+    read as a field of a larger object, whose next field is only found when
+    the text ends where its value does."""
+    fields = F.json_object_keys(F.concat(F.lit('{"body":'), value, F.lit(',"end of body":0}')))
+    return value.rlike(r"^[ \t\r\n]*\{") & F.coalesce(fields == F.array(F.lit("body"), F.lit("end of body")), F.lit(False))
 
 
 def _field_type(body: Column, field: str) -> Column:

@@ -69,32 +69,41 @@ def top_products(
     )
 
 
-# The top-products question as one SQL statement over three views. The deny
+# The top-products question as one SQL statement over three views. Repeated
+# order rows become one row with a count, so no line is paired twice. The deny
 # list and k are bound parameters, never pasted into the text.
 TOP_PRODUCTS_STATEMENT = """
-SELECT p.product_id, p.product_name, CAST(r.revenue AS DECIMAL(28,2)) AS revenue
-FROM products p
-JOIN (SELECT oi.order_item_product_id, SUM(oi.order_item_subtotal) AS revenue
-      FROM order_items oi
-      JOIN orders o ON oi.order_item_order_id = o.order_id
-      WHERE o.order_status IS NULL OR NOT array_contains(:deny, o.order_status)
-      GROUP BY oi.order_item_product_id) r
-  ON p.product_id = r.order_item_product_id
-ORDER BY r.revenue DESC NULLS LAST, p.product_id
+WITH kept AS (
+  SELECT order_id, COUNT(*) AS order_rows
+  FROM orders
+  WHERE COALESCE(NOT array_contains(:deny, order_status), TRUE)
+  GROUP BY order_id
+), sales AS (
+  SELECT order_item_product_id AS product_id,
+         CAST(SUM(order_item_subtotal * order_rows) AS DECIMAL(28,2)) AS revenue
+  FROM order_items
+  INNER JOIN kept ON order_id = order_item_order_id
+  GROUP BY order_item_product_id
+)
+SELECT product_id, product_name, revenue
+FROM sales INNER JOIN products USING (product_id)
+ORDER BY revenue DESC NULLS LAST, product_id
 LIMIT :k
 """
 
-# The same statement once denied orders are already filtered out; the name
-# column is called product_desc.
+# For an ``orders`` view without denied orders; the name column is called
+# product_desc.
 TOP_PRODUCTS_PREFILTERED_STATEMENT = """
-SELECT p.product_id, p.product_name AS product_desc, CAST(r.revenue AS DECIMAL(28,2)) AS revenue
-FROM products p
-JOIN (SELECT oi.order_item_product_id, SUM(oi.order_item_subtotal) AS revenue
-      FROM order_items oi
-      JOIN orders o ON oi.order_item_order_id = o.order_id
-      GROUP BY oi.order_item_product_id) r
-  ON p.product_id = r.order_item_product_id
-ORDER BY r.revenue DESC NULLS LAST, p.product_id
+WITH sales AS (
+  SELECT order_item_product_id AS product_id,
+         CAST(SUM(order_item_subtotal * order_rows) AS DECIMAL(28,2)) AS revenue
+  FROM (SELECT order_id AS order_item_order_id, COUNT(*) AS order_rows FROM orders GROUP BY order_id)
+  INNER JOIN order_items USING (order_item_order_id)
+  GROUP BY order_item_product_id
+)
+SELECT product_id, product_name AS product_desc, revenue
+FROM sales INNER JOIN products USING (product_id)
+ORDER BY revenue DESC NULLS LAST, product_id
 LIMIT :k
 """
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
+
 from ledgerline import cli
 
 
@@ -21,6 +23,17 @@ def test_cli_writes_a_result(spark, sf001, scratch):
     ).distinct().count()
 
 
+def test_cli_passes_job_parameters(spark, sf001, scratch):
+    out = f"{scratch}/cli-{uuid.uuid4().hex[:8]}"
+    items = spark.read.parquet(f"{sf001}/order_items.parquet").filter("order_item_subtotal is not null")
+    one = items.agg({"order_item_order_id": "max"}).first()[0]
+    assert cli.main(["order_revenue", sf001, "--set", f"order_id={one}", "--output", out]) == 0
+    total = items.filter(items["order_item_order_id"] == one).agg({"order_item_subtotal": "sum"}).first()[0]
+    assert spark.read.parquet(out).first()[-1] == total
+    with pytest.raises(SystemExit, match="order_id"):
+        cli.main(["order_revenue", sf001, "--set", "order=1"])
+
+
 def test_cli_lists_jobs(capsys):
     assert cli.main(["--list"]) == 0
     out = capsys.readouterr().out

@@ -127,3 +127,12 @@ def test_previous_within_key_on_one_huge_key(spark):
     expected = df.withColumn("previous", F.lag("v").over(Window.partitionBy("k").orderBy("t")))
     got = previous_within_key(df, "k", ["t"], "v", max_key_rows=10)
     assert_same_rows(got.select("k", "t", "v", "previous"), [tuple(r) for r in expected.collect()])
+
+
+def test_a_body_is_one_json_object_and_nothing_else(spark):
+    # Made-up bodies: whole objects, then cut, doubled and trailing text.
+    good = ['{"order_id": 1}', ' {"a": {"b": [1, "}"]}}\r\n', "{}", '{"a": 1, "a": 2}']
+    bad = ['{"order_id": 1} x}', '{"a": 1} {"a": 2}', '{"a": 1},"b": {}', '{"a": 1}}', '{"a": 1', "[{}]", "3", '"{}"', "", " ", '{"a": 1}]']
+    df = spark.createDataFrame([(b,) for b in [*good, *bad]], "value string")
+    found = {r["value"] for r in df.filter(messages.is_json_object(F.col("value"))).collect()}
+    assert found == set(good)
