@@ -36,11 +36,10 @@ from ledgerline.operators.graph import checkpointed
 #: Stands for the end of a document among words, and for the end of a word among pieces. Words hold no white space.
 END = b"\n"
 FIT_ROUNDS = 2
-#: Words seen less often in training do not move the pieces' scores; they are scored like all others.
-FIT_TIMES = 3
+#: Among steps, stands for what only begins a piece. Scores are logarithms, so never above 0.
+NO_PIECE = 1.0
 #: Taken off each training word's count, for words never seen.
 DISCOUNT = 0.6
-LONGEST_PIECE = 8
 #: Weights of the lattice, in words, against the words a document has used.
 LATTICE_WEIGHTS = (300.0, 2_000.0, 50_000.0)
 AGAIN = [f"again_{n}" for n in range(len(LATTICE_WEIGHTS))]
@@ -49,13 +48,22 @@ SUMS = ["n_tokens", "n_known", "base_score", "score", *AGAIN]
 FREQUENT_WORDS, FREQUENT_BYTES = 100_000, 40
 
 
-def start_scores(vocabulary: dict[str, float]) -> dict[bytes, float]:
+class Pieces(dict):
+    """Log-probabilities of pieces, of any length. ``steps`` also holds what
+    pieces begin with, so a search along a word ends where no piece goes on."""
+
+    def __init__(self, scores: dict[bytes, float]):
+        super().__init__(scores)
+        self.steps = {piece[:n]: NO_PIECE for piece in scores for n in range(1, len(piece))} | scores
+
+
+def start_scores(vocabulary: dict[str, float]) -> Pieces:
     """Log-probabilities of lower-case pieces without white space, of all
     single bytes and of the end of a word, from the vocabulary's scores."""
     found: dict[bytes, float] = defaultdict(float)
     for piece, score in vocabulary.items():
         piece = piece.encode().lower()
-        if piece and piece.split() == [piece] and len(piece) <= LONGEST_PIECE:
+        if piece and piece.split() == [piece]:
             found[piece] += exp(score)
     least = min(found.values(), default=1.0)
     for byte in range(256):
@@ -64,19 +72,36 @@ def start_scores(vocabulary: dict[str, float]) -> dict[bytes, float]:
     return normalised(found)
 
 
-def normalised(weights: dict[bytes, float]) -> dict[bytes, float]:
+def normalised(weights: dict[bytes, float]) -> Pieces:
     total = sum(weights.values())
-    return {piece: log(weight / total) for piece, weight in weights.items() if weight > 0}
+    return Pieces({piece: log(weight / total) for piece, weight in weights.items() if weight > 0})
+
+
+def lattice(word: bytes, scores: Pieces) -> list[list[tuple[int, float]]]:
+    """For each end in ``word``, where the pieces that end there start, and
+    their scores."""
+    ways, step = [[] for _ in range(len(word) + 1)], scores.steps.get
+    for at in range(len(word)):
+        for end in range(at + 1, len(word) + 1):
+            if (score := step(word[at:end])) is None:
+                break
+            if score != NO_PIECE:
+                ways[end].append((at, score))
+    return ways
+
+
+def prefix_scores(ways: list[list[tuple[int, float]]]) -> list[float]:
+    alpha = [0.0]
+    for pieces in ways[1:]:
+        sums = [alpha[at] + score for at, score in pieces]
+        alpha.append(sums[0] if len(sums) == 1 else log_sum(sums))
+    return alpha
 
 
-def forward(word: bytes, scores: dict[bytes, float]) -> list[float]:
+def forward(word: bytes, scores: Pieces) -> list[float]:
     """Log-probability of each prefix of ``word``, summed over all its
     segmentations."""
-    alpha, score_of = [0.0], scores.get
-    for end in range(1, len(word) + 1):
-        ways = [alpha[at] + score for at in range(max(0, end - LONGEST_PIECE), end) if (score := score_of(word[at:end])) is not None]
-        alpha.append(ways[0] if len(ways) == 1 else log_sum(ways))
-    return alpha
+    return prefix_scores(lattice(word, scores))
 
 
 def log_sum(ways: list[float]) -> float:
@@ -84,19 +109,18 @@ def log_sum(ways: list[float]) -> float:
     return most + log(sum([exp(w - most) for w in ways])) if len(ways) > 1 else most
 
 
-def add_uses(word: bytes, scores: dict[bytes, float], into: dict[bytes, float]) -> None:
+def add_uses(word: bytes, scores: Pieces, into: dict[bytes, float]) -> None:
     """Adds how often each piece is expected in ``word``: walking back from
     the end, each prefix's share is dealt out over the pieces that end it."""
-    alpha, share = forward(word, scores), [0.0] * len(word) + [1.0]
+    ways = lattice(word, scores)
+    alpha, share = prefix_scores(ways), [0.0] * len(word) + [1.0]
     into[END] += 1
     for end in range(len(word), 0, -1):
         if share[end] > 1e-6:
-            for at in range(max(0, end - LONGEST_PIECE), end):
-                piece = word[at:end]
-                if (score := scores.get(piece)) is not None:
-                    part = share[end] * exp(alpha[at] + score - alpha[end])
-                    share[at] += part
-                    into[piece] += part
+            for at, score in ways[end]:
+                part = share[end] * exp(alpha[at] + score - alpha[end])
+                share[at] += part
+                into[word[at:end]] += part
 
 
 def corpus_words(docs: DataFrame) -> DataFrame:
@@ -117,10 +141,11 @@ def corpus_words(docs: DataFrame) -> DataFrame:
     return map_slices(docs.select("held_out", "text"), work, "word binary, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def fitted(words: DataFrame, scores: dict[bytes, float]) -> dict[bytes, float]:
-    """The scores after ``FIT_ROUNDS`` of expectation-maximisation."""
+def fitted(words: DataFrame, scores: Pieces) -> Pieces:
+    """The scores after ``FIT_ROUNDS`` of expectation-maximisation over every
+    training word."""
     context = words.sparkSession.sparkContext
-    often = words.filter((F.col("times") >= FIT_TIMES) & (F.col("word") != F.lit(END))).select("word")
+    learned = words.filter((F.col("times") > 0) & (F.col("word") != F.lit(END))).select("word")
     for _ in range(FIT_ROUNDS):
         shared = context.broadcast(scores)
 
@@ -130,7 +155,7 @@ def fitted(words: DataFrame, scores: dict[bytes, float]) -> dict[bytes, float]:
                 add_uses(word, shared.value, uses)
             return pa.record_batch([pa.array(uses.keys(), pa.binary()), pa.array(uses.values(), pa.float64())], ["piece", "uses"])
 
-        uses = map_slices(often, work, "piece binary, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).collect()
+        uses = map_slices(learned, work, "piece binary, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).collect()
         # every byte stays possible, so every word has a probability
         found = {bytes([b]): 0.1 for b in range(256)} | {END: 0.1}
         for row in uses:
@@ -164,7 +189,7 @@ def lattice_scores(docs: DataFrame, vocabulary: dict[str, float], held_out: Colu
     in_all = max(total - ends, 1)
     for_pieces = DISCOUNT * max(distinct - 1, 1) / in_all if total > ends else 1.0
 
-    def of_word(word: bytes, times: int, scores: dict[bytes, float]) -> tuple[int, float, float]:
+    def of_word(word: bytes, times: int, scores: Pieces) -> tuple[int, float, float]:
         """Whether it is known, its smoothed count in log10, and its natural
         log-probability among words."""
         if word == END:

@@ -93,6 +93,21 @@ def test_a_word_is_the_sum_of_its_segmentations():
     assert math.isclose(sum(map(math.exp, scores.values())), 1.0) and END in scores
 
 
+def test_long_pieces_are_part_of_the_lattice():
+    long = ["straightforward", "здравствуйте", "ありがとう"]
+    scores = start_scores(dict.fromkeys(long, -1.0))
+    for word in map(str.encode, long):
+        letters = sum(scores[bytes([b])] for b in word)
+        assert forward(word, scores)[-1] >= scores[word] > letters
+
+
+def test_words_seen_once_shape_the_pieces(spark):
+    rows = [(n, f"{a}ren{b}") for n, (a, b) in enumerate((a, b) for a in "bcdfg" for b in "klmpt")]
+    docs = spark.createDataFrame([*rows, (100, "zrenz"), (101, "zlomz")], "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in lattice_scores(docs, {"ren": -1.0, "lom": -1.0}, F.col("doc_id") >= 100).collect()}
+    assert found[100] > found[101] + 1
+
+
 def test_lattice_scores_beat_smoothed_counts_of_known_words(docs):
     held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
     found = lattice_scores(docs, piece_scores(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")), held).collect()
