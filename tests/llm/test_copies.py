@@ -113,6 +113,23 @@ def test_repeated_passages_are_found_and_removed_once(spark):
         assert r["text"] == rest + texts[r["doc_id"]][at:]
 
 
+def test_later_lines_are_removed_at_any_length(spark):
+    short, long = "All prices include tax", running_text(400, 40)
+    texts = {i: "\n".join([running_text(200 + i, 30), short, running_text(300 + i, 30), long, f"{running_text(500 + i, 12)} {short} {running_text(600 + i, 12)}", "Ende ä", f"No {i}"]) for i in range(6)}
+    texts[6] = f"{short}\n{running_text(700, 20)}\n{short}"
+    seen, expected = set(), set()
+    for i, text in texts.items():
+        at = 0
+        for line in text.split("\n"):
+            if line in seen:
+                expected.add((i, at, at + len(line), len(line.split()), 0))
+            seen.add(line)
+            at += len(line) + 1
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = [(r["doc_id"], r["start"], r["end"], r["words"], r["kept_id"]) for r in repeated_passages(docs).collect()]
+    assert sorted(found) == sorted(expected) and len(expected) == 17
+
+
 def test_repeated_passages_of_odd_rows(odd_docs, odd_rows):
     kept = without_passages(odd_docs)
     assert kept.count() == len(odd_rows)
