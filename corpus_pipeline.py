@@ -26,8 +26,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text; of wholly repeated ids, one row."""
-    return only(docs, exact_copies.exact_copies(docs).filter("kept")).dropDuplicates(["doc_id"])
+    """One document of each text. Different texts all stay, also without an
+    id or under the same one."""
+    kept = exact_copies.exact_copies(docs).filter("kept").select(F.col("doc_id").alias("_kept"), F.col("text_sha256").alias("_kept_text"))
+    rows = docs.withColumn("_text", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    same = F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("_text") == F.col("_kept_text"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

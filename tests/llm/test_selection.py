@@ -81,6 +81,22 @@ def test_pipeline_keeps_one_good_document_of_each_text(spark, dataset):
     assert docs.groupBy("text").count().filter("count > 1").count() == 0
 
 
+def test_exact_copies_leave_different_texts_of_one_id(spark, odd_docs, odd_rows):
+    left = corpus_pipeline.without_exact_copies(spark, odd_docs, "")
+    keeper = {}
+    for doc_id, text in odd_rows:
+        ids = keeper.setdefault(text or "", set())
+        ids.add(-1 if doc_id is None else doc_id)
+    assert left.columns == odd_docs.columns
+    found = [(-1 if r["doc_id"] is None else r["doc_id"], r["text"] or "") for r in left.collect()]
+    assert sorted(found) == sorted((max(ids), text) for text, ids in keeper.items())
+
+
+def test_documents_without_ids_all_stay(spark):
+    docs = spark.createDataFrame([(None, running_text(n % 20, 30)) for n in range(40)], "doc_id long, text string")
+    assert corpus_pipeline.without_exact_copies(spark, docs, "").count() == 20
+
+
 def test_pipeline_runs_to_token_ids(spark, dataset):
     found = corpus_pipeline.run(spark, dataset)
     assert found.columns == ["doc_id", "ids"] and found.filter("length(ids) > 0").count() > 0
