@@ -633,9 +633,9 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each customer, up to ``k`` products they have not bought, ranked
-    by item-to-item similarity with what they bought."""
-    return model_plans.product_recommendations(*_oi(spark, data_dir))
+    """For each customer, products they have not bought: those most similar
+    to what they bought, then popular ones."""
+    return model_plans.product_recommendations(*_oi(spark, data_dir), tables.products(spark, data_dir))
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

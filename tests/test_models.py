@@ -73,6 +73,51 @@ def test_recommendations_are_new_products(spark, sf001):
     assert recs.count() > 0
 
 
+def test_every_customer_gets_all_recommendations(spark, sf001):
+    recs = jobs.product_recommendations(spark, sf001).groupBy("customer_id").count()
+    orders = spark.read.parquet(f"{sf001}/shop_orders.parquet").filter("order_customer_id is not null")
+    items = spark.read.parquet(f"{sf001}/order_items.parquet")
+    products = spark.read.parquet(f"{sf001}/products.parquet")
+    bought = (
+        orders.join(items, orders.order_id == items.order_item_order_id)
+        .join(products, items.order_item_product_id == products.product_id)
+        .groupBy("order_customer_id").agg(F.count_distinct("product_id").alias("n"))
+    )
+    have = {r[0]: r[1] for r in bought.collect()}
+    size = products.count()
+    customers = {r[0] for r in orders.select("order_customer_id").distinct().collect()}
+    wanted = {c: min(10, size - have.get(c, 0)) for c in customers}
+    assert {r[0]: r[1] for r in recs.collect()} == {c: n for c, n in wanted.items() if n}
+
+
+def test_recommendations_match_scores_of_all_products(spark):
+    # Made-up purchases; one customer buys most of the catalogue.
+    rng = random.Random(8)
+    category = {p: p % 4 if p % 9 else None for p in range(90)}
+    buyer, baskets = {}, {}
+    for order in range(700):
+        buyer[order] = 0 if order % 4 == 0 else rng.randrange(1, 60)
+        baskets[order] = {int(89 * rng.random() ** 2) for _ in range(rng.randint(1, 5))}
+    buyer[700] = 99
+    orders = spark.createDataFrame([(o, c) for o, c in buyer.items()], "order_id bigint, order_customer_id bigint")
+    items = spark.createDataFrame([(o, p) for o, b in baskets.items() for p in b], "order_item_order_id bigint, order_item_product_id bigint")
+    products = spark.createDataFrame(list(category.items()), "product_id bigint, product_category_id bigint")
+    holding = {p: {o for o, b in baskets.items() if p in b} for p in category}
+    expected = set()
+    for c in set(buyer.values()):
+        own = set().union(*(b for o, b in baskets.items() if buyer[o] == c))
+        liked = {category[p] for p in own} - {None}
+        ranked = []
+        for p in set(category) - own:
+            both = [(len(holding[p] & holding[q]), q) for q in own]
+            score = max((n / (len(holding[p]) * len(holding[q])) ** 0.5 for n, q in both if n >= 2), default=0)
+            tier = 0 if score else 1 if category[p] in liked else 2
+            ranked.append((tier, -score or -len(holding[p]), p, round(score, 9)))
+        expected |= {(c, p, score, rank) for rank, (_, _, p, score) in enumerate(sorted(ranked)[:10], 1)}
+    found = models.product_recommendations(orders, items, products).collect()
+    assert {(r.customer_id, r.product_id, round(r.score, 9), r["rank"]) for r in found} == expected
+
+
 def test_forecast_follows_a_planted_weekly_pattern(spark):
     # Made-up daily revenue: trend plus a weekend bump.
     start = datetime.date(2022, 1, 1)
