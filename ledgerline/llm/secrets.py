@@ -6,7 +6,8 @@ characters is a candidate: a window slides over it, and the Shannon entropy
 of the window's characters is kept up to date from the counts of the one
 character that leaves and the one that enters. A candidate is reported when
 a window passes the threshold of its character class (hexadecimal digits or
-mixed letters and digits), unless it matches the allow-list.
+mixed letters and digits). Windows that overlap a harmless part, such as a date
+in a path, are skipped; what stands before and after it is judged by itself.
 
 All of it is built from column functions, so no text leaves the JVM.
 """
@@ -29,11 +30,14 @@ CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Least bits a character in some window. Twenty random characters have about 3.2 as hexadecimal digits and 4.0 as letters and digits; words run together stay below.
 HEX_BITS, MIXED_BITS = 3.0, 3.7
-#: Candidates without both a letter and a digit, UUIDs, dates in names and paths, and runs that count up or repeat.
+#: Candidates, or what harmless parts leave of them, without both a letter and a digit, and UUIDs.
 ALLOWED = (
     r"^[^0-9]*$",
     r"^[^A-Za-z]*$",
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
+    r"^[/_=-]*[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}[/_=-]*$",
+)
+#: Dates in names and paths, and runs that count up or repeat.
+HARMLESS = (
     r"(19|20)[0-9]{2}[-_/][0-9]{2}[-_/][0-9]{2}",
     r"(?i)0123456789|abcdefghij|example|placeholder|x{6}",
 )
@@ -92,13 +96,20 @@ def most_bits(candidate: Column, window: int = WINDOW) -> Column:
     return F.log2(F.lit(float(window))) - least / window
 
 
-def looks_random(candidate: Column, allowed: Sequence[str] = ALLOWED) -> Column:
-    """Whether some window of the candidate passes its class's threshold."""
-    known = F.lit(False)
-    for pattern in allowed:
-        known = known | candidate.rlike(pattern)
-    bits = F.when(candidate.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(MIXED_BITS)
-    return F.when(known, False).otherwise(most_bits(candidate) >= bits)
+def looks_random(candidate: Column, allowed: Sequence[str] = ALLOWED, harmless: Sequence[str] = HARMLESS) -> Column:
+    """Whether some window of the candidate that overlaps no ``harmless``
+    part passes its class's threshold. Pieces between such parts that match
+    ``allowed`` do not count."""
+
+    def random(piece: Column) -> Column:
+        known = F.length(piece) < WINDOW
+        for pattern in allowed:
+            known = known | piece.rlike(pattern)
+        bits = F.when(piece.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(MIXED_BITS)
+        return F.when(known, False).otherwise(most_bits(piece) >= bits)
+
+    pieces = F.split(candidate, "|".join(f"(?:{pattern})" for pattern in harmless), -1) if harmless else F.array(candidate)
+    return F.exists(pieces, random)
 
 
 def at_least(found: Column, least: int) -> Column:
@@ -117,7 +128,7 @@ def of_kind(secrets: Column, kind: str) -> Column:
     return F.filter(secrets, lambda s: s["kind"] == kind)
 
 
-def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
+def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED, harmless: Sequence[str] = HARMLESS) -> DataFrame:
     """``doc_id`` and ``secrets`` for every row of ``docs``: array of
     (``start``, ``order``, ``end``, ``kind``), sorted, offsets in code points
     with an exclusive end.
@@ -129,7 +140,7 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     for kind, pattern, group, least in SHAPES:
         rows = rows.withColumn(kind, at_least(spans(F.col("text"), pattern, group), least))
-    candidates = F.filter(spans(F.col("text"), CANDIDATE), lambda s: looks_random(s["found"], allowed))
+    candidates = F.filter(spans(F.col("text"), CANDIDATE), lambda s: looks_random(s["found"], allowed, harmless))
     rows = rows.withColumn(RANDOM, candidates).drop("text")
     shaped = F.concat(*(F.col(kind) for kind, *_ in SHAPES))
     rows = rows.withColumn(
