@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, exact_copies, lattice_scores, near_copies, one_bit_search, ordinal_quality, repeated_passages, secrets, source_mixing, token_counts
+from ledgerline.llm import balanced_shards, bpe, conversation_repair, exact_copies, lattice_scores, near_copies, one_bit_search, ordinal_quality, repeated_passages, secrets, source_divergence, source_mixing, token_counts
 from ledgerline.sources.tables import read_table
 
 
@@ -85,3 +85,30 @@ def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token ids and decoded text, as hashes."""
     return bpe.round_trip(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json").read_text())
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard and place in it: sixteen shards of equally many
+    documents, equal texts together as far as they fit."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+    )
+    placed = balanced_shards.balanced_shards(rows, "digest", shards=16)
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far sources of one language differ in their words, and by which."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The cheapest repair of every conversation, its text as a hash."""
+    found = conversation_repair.repaired_conversations(turns, conversations)
+    lines = F.transform("repaired", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
+    return found.withColumn("repaired", F.sha2(F.concat_ws("\n", lines), 256)).withColumnRenamed("repaired", "repaired_sha256")
