@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import approx as approx_plans
 from ledgerline.plans import baskets as basket_plans
+from ledgerline.plans import customer_value
 from ledgerline.plans import customers as customer_plans
+from ledgerline.plans import documents as document_plans
 from ledgerline.plans import feed as feed_plans
 from ledgerline.plans import messages as message_plans
 from ledgerline.plans import models as model_plans
@@ -21,6 +23,7 @@ from ledgerline.plans import orders as order_plans
 from ledgerline.plans import products as product_plans
 from ledgerline.plans import quality as quality_plans
 from ledgerline.plans import revenue as revenue_plans
+from ledgerline.schemas import ORDER_ITEMS, ORDERS, PRODUCTS
 from ledgerline.sources import catalog, files, jdbc, landing, tables
 from ledgerline.sources.workspace import fresh_path, unique_name
 
@@ -115,6 +118,11 @@ def product_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_plans.product_name_collisions(tables.products(spark, data_dir))
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold products in classes A, B and C by their share of revenue."""
+    return product_plans.product_abc_classes(*_oi(spark, data_dir))
+
+
 def _oi(spark, data_dir):
     return tables.orders(spark, data_dir), tables.order_items(spark, data_dir)
 
@@ -170,8 +178,6 @@ def orders_without_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_without_items_from_csv(spark: SparkSession, orders_path: str, items_path: str) -> DataFrame:
     """Orders without items from headerless CSV exports; only the order id
     and status of orders and the order id of items are parsed."""
-    from ledgerline.schemas import ORDER_ITEMS, ORDERS
-
     orders = files.read_csv_typed(spark, orders_path, ORDERS).select("order_id", "order_status")
     items = files.read_csv_typed(spark, items_path, ORDER_ITEMS).select("order_item_order_id")
     return order_plans.orders_without_items(orders, items)
@@ -391,6 +397,43 @@ def orders_table_by_year(
     return spark.table(name).select(*rows.columns)
 
 
+def order_documents(spark: SparkSession, data_dir: str, path: str | None = None, mode: str = "error") -> DataFrame:
+    """Every order as one JSON document with its item lines and product names,
+    written one per line; returns the documents read back."""
+    path = path or fresh_path(spark, "order_documents")
+    documents = document_plans.order_documents(*_oi(spark, data_dir), tables.products(spark, data_dir))
+    documents.write.mode(mode).json(path)
+    return files.read_json(spark, path, document_plans.ORDER_DOCUMENT)
+
+
+def load_csv_exports(
+    spark: SparkSession,
+    orders_path: str,
+    items_path: str,
+    products_path: str,
+    database: str,
+    folder: str,
+    overwrite: bool = False,
+) -> str:
+    """Loads headerless CSV exports of orders, order items and products into
+    typed tables of ``database``, with files under ``folder``, and returns what
+    to pass to any job as its ``data_dir`` to run over them.
+
+    Values are taken exactly (see ``files.read_csv_exact``); one that does not
+    fit its column stops the load. If one of the tables exists, nothing is
+    loaded unless ``overwrite`` is set. Then each table keeps its old rows until
+    its new ones are written.
+    """
+    exports = {"shop_orders": (orders_path, ORDERS), "order_items": (items_path, ORDER_ITEMS), "products": (products_path, PRODUCTS)}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    present = [name for name in exports if spark.catalog.tableExists(f"{database}.{name}")]
+    if present and not overwrite:
+        raise FileExistsError(f"{database} already has {', '.join(present)}; ask for overwrite to replace them")
+    for name, (path, schema) in exports.items():
+        catalog.publish(spark, f"{database}.{name}", files.read_csv_exact(spark, path, schema, strict=True), folder)
+    return f"{tables.CATALOG}{database}"
+
+
 # Landed order feed
 
 
@@ -469,6 +512,35 @@ def apply_status_messages(spark: SparkSession, table: str, messages: DataFrame,
     return spark.table(table)
 
 
+def refresh_orders_and_revenue(
+    spark: SparkSession,
+    orders_table: str,
+    revenue_table: str,
+    lines: DataFrame,
+    messages: DataFrame,
+    items: DataFrame,
+    folder: str,
+) -> DataFrame:
+    """Brings the catalog table of orders up to date from landed lines and then
+    from status messages, whose status wins, and replaces the yearly revenue
+    table by one over the updated orders. Returns the revenue table.
+
+    Invalid lines and message bodies go to ``quarantine/lines`` and
+    ``quarantine/messages`` under ``folder``, each once. The orders switch to
+    their new version in one step, the revenue after them; both follow from the
+    inputs alone. So after a stop anywhere, running the job again ends with the
+    same tables, and so does running it twice.
+    """
+    quarantine = f"{folder.rstrip('/')}/quarantine"
+    landing.append_new_rows(spark, feed_plans.order_feed_quarantine(lines), f"{quarantine}/lines", FEED_KEYS)
+    landing.append_new_rows(spark, message_plans.message_quarantine(messages), f"{quarantine}/messages", ["message_id"])
+    merged = feed_plans.upsert_orders(spark.table(orders_table), feed_plans.ingest_order_feed(lines))
+    latest = message_plans.latest_order_status(message_plans.parse_order_messages(messages))
+    catalog.replace_table_contents(spark, orders_table, message_plans.apply_messages_to_orders(merged, latest), folder)
+    catalog.publish(spark, revenue_table, revenue_plans.yearly_revenue(spark.table(orders_table), items), folder)
+    return spark.table(revenue_table)
+
+
 def upsert_orders_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table after merging the valid feed lines."""
     valid = feed_plans.ingest_order_feed(tables.order_feed_lines(spark, data_dir))
@@ -545,6 +617,15 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_plans.status_transitions(parsed_messages(spark, data_dir))
 
 
+def order_status_history(spark: SparkSession, data_dir: str, table: str | None = None, mode: str = "error") -> DataFrame:
+    """When each order entered and left each status, published as a catalog
+    table. Without a name, a fresh one is made for this run."""
+    name = table or unique_name("order_status_history")
+    history = message_plans.order_status_history(parsed_messages(spark, data_dir))
+    files.save_as_table(history, name, mode=mode, path=fresh_path(spark, name))
+    return spark.table(name)
+
+
 def approx_distinct_orders_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct orders with messages per UTC event-time hour
     (HyperLogLog++ sketches, merged across tasks)."""
@@ -632,6 +713,15 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_plans.customer_segments(*_oi(spark, data_dir))
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str, cutoff: str = customer_value.CUTOFF, end: str = customer_value.END) -> DataFrame:
+    """What each customer will spend from ``cutoff`` to ``end``, learned from
+    earlier orders. Prints the error, where that period is already known."""
+    forecast = customer_value.customer_value_forecast(*_oi(spark, data_dir), cutoff, end)
+    error = customer_value.forecast_error(forecast, *_oi(spark, data_dir), cutoff, end).first()
+    print(f"mean absolute error: {error['mean_absolute_error']}, of the best single amount: {error['single_amount_error']}")
+    return forecast
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer, products they have not bought: those most similar
     to what they bought, then popular ones."""

@@ -130,6 +130,24 @@ def rank_desc_within_group(
     )
 
 
+def running_total(df: DataFrame, order: Sequence[Column], value: str, total_col: str = "running_total") -> DataFrame:
+    """Adds the sum of ``value`` over all rows up to and including each one,
+    under ``order`` (which must order the rows totally).
+
+    Rows are dealt to tasks by consecutive ranges. Each task sums its own
+    range, and one row per range carries the sum of those before it.
+    """
+    # stored, as ranges would fall elsewhere if they were computed again
+    ranged = checkpointed(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.sum(value).alias("_sum")).select(
+        F.col("_range").alias("_of"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start")
+    )
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumn(total_col, F.sum(value).over(inside)).join(F.broadcast(starts), F.col("_range") == F.col("_of"))
+    return summed.withColumn(total_col, F.col(total_col) + F.col("_start")).drop("_range", "_of", "_start")
+
+
 def previous_within_key(
     df: DataFrame,
     key: str,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import clean_status, utc_hour
 from ledgerline.operators.filters import is_in
+from ledgerline.operators.graph import checkpointed
 from ledgerline.operators.ordering import MAX_GROUP_ROWS, previous_within_key
 from ledgerline.schemas import ALLOWED_STATUSES
 
@@ -205,6 +206,45 @@ def late_messages(parsed: DataFrame, late_after_seconds: int = LATE_AFTER_SECOND
     )
 
 
+def order_status_history(parsed: DataFrame, max_key_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """When each order entered and left each status: one row per run of equal
+    statuses, from ``valid_from`` to the start of the next run (null while it
+    lasts), with the ``message_id`` that began it.
+
+    Updates are taken by event time, then message id, whatever order they
+    arrived in, so an order's periods neither overlap nor leave gaps. An order
+    with more than ``max_key_rows`` updates is ordered across several tasks.
+    """
+    # parsed once for the size of the largest order and for the periods
+    updates = checkpointed(status_updates(parsed).select("order_id", "order_status", "event_time", "message_id"))
+    largest = updates.groupBy("order_id").count().agg(F.max("count")).first()[0] or 0
+    sizes = {"max_key_rows": max_key_rows, "largest_key": largest}
+    steps = previous_within_key(updates, "order_id", ["event_time", "message_id"], "order_status", "_before", **sizes)
+    starts = steps.filter(F.col("_before").isNull() | (F.col("_before") != F.col("order_status"))).withColumns(
+        {"_back": F.bitwise_not(F.unix_micros("event_time")), "_back_id": F.bitwise_not("message_id")}
+    )
+    periods = previous_within_key(starts, "order_id", ["_back", "_back_id"], "event_time", "valid_to", **sizes)
+    return periods.select("order_id", "order_status", F.col("event_time").alias("valid_from"), "valid_to", "message_id")
+
+
+UNPAID = "PENDING_PAYMENT"
+UNPAID_HOURS = 24
+
+
+def payment_waits(history: DataFrame) -> DataFrame:
+    """The periods in which orders waited for payment."""
+    return history.filter(F.col("order_status") == UNPAID).select("order_id", "valid_from", "valid_to", "message_id")
+
+
+def long_waits(waits: DataFrame, until: Column, hours: int = UNPAID_HOURS) -> DataFrame:
+    """Waits of more than ``hours``; one that has not ended lasts ``until``
+    the latest event known."""
+    lasted = F.unix_micros(F.coalesce("valid_to", until)) - F.unix_micros("valid_from")
+    return waits.filter(lasted > hours * 3_600_000_000).select(
+        "order_id", F.col("valid_from").alias("waiting_since"), "message_id", F.col("valid_to").alias("ended_at")
+    )
+
+
 def status_transitions(parsed: DataFrame, max_key_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """How often an order moves from one status to a different one, over
     each order's updates in event-time order. An order with more than
@@ -380,3 +420,17 @@ WHERE json_valid(value) AND json_type(value) = 'OBJECT'
   AND json_extract_string(value, '$.order_status') IN ('CLOSED', 'COMPLETE')
 GROUP BY 1
 """
+
+ORDER_STATUS_HISTORY_SQL = (
+    "SELECT order_id, order_status, event_time AS valid_from, "
+    "LEAD(event_time) OVER (PARTITION BY order_id ORDER BY event_time, message_id) AS valid_to, message_id FROM ("
+    "SELECT *, LAG(order_status) OVER (PARTITION BY order_id ORDER BY event_time, message_id) AS before FROM ("
+    + _UPDATES_SQL
+    + ") u) s WHERE before IS NULL OR before <> order_status"
+)
+
+UNPAID_ORDER_ALERTS_SQL = (
+    "SELECT order_id, valid_from AS waiting_since, message_id, valid_to AS ended_at FROM (" + ORDER_STATUS_HISTORY_SQL + ") h "
+    "WHERE order_status = 'PENDING_PAYMENT' AND "
+    "COALESCE(valid_to, (SELECT MAX(event_time) FROM (" + _UPDATES_SQL + ") m)) - valid_from > INTERVAL 24 HOUR"
+)

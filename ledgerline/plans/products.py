@@ -8,13 +8,14 @@ reduced to a per-order weight first.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import year_prefix
 from ledgerline.operators.filters import not_denied
-from ledgerline.operators.ordering import rank_desc_within_group, top_k_per_group
+from ledgerline.operators.ordering import rank_desc_within_group, running_total, top_k_per_group
 from ledgerline.plans.pairs import money, order_weights, weighted_item_lines
 from ledgerline.schemas import DENIED_STATUSES
 
@@ -108,6 +109,31 @@ LIMIT :k
 """
 
 
+def product_abc_classes(
+    orders: DataFrame,
+    items: DataFrame,
+    deny: Sequence[str] = DENIED_STATUSES,
+    a_below: str = "0.80",
+    b_below: str = "0.95",
+) -> DataFrame:
+    """Sold products by their share of revenue: class A makes up the first
+    ``a_below`` of it, B what follows up to ``b_below``, C the rest.
+
+    A product's class follows from the share of the products ranked before it,
+    compared as exact decimals. Products without positive revenue are left out.
+    """
+    sales = product_sales(orders, items, deny).select("product_id", "revenue").filter("product_id is not null and revenue > 0")
+    ranked = running_total(sales, [F.desc("revenue"), F.asc("product_id")], "revenue", "_so_far")
+    total = ranked.agg(F.max("_so_far")).first()[0] or Decimal(0)
+    before = F.col("_so_far") - F.col("revenue")
+    return ranked.select(
+        "product_id",
+        "revenue",
+        (F.col("_so_far").cast("double") / F.lit(float(total))).alias("cumulative_share"),
+        F.when(before < F.lit(total * Decimal(a_below)), "A").when(before < F.lit(total * Decimal(b_below)), "B").otherwise("C").alias("abc_class"),
+    )
+
+
 def register_views(orders: DataFrame, items: DataFrame, products: DataFrame) -> None:
     """Names the three tables ``orders``, ``order_items`` and ``products``
     for SQL in this session."""
@@ -340,3 +366,17 @@ FROM (SELECT LOWER(REGEXP_REPLACE(product_name, '^\\s+|\\s+$', '', 'g')) AS name
 GROUP BY name_key
 HAVING COUNT(DISTINCT product_id) >= 2
 """
+
+PRODUCT_ABC_CLASSES_SQL = """
+WITH kept AS (SELECT order_id FROM shop_orders
+              WHERE order_status IS NULL OR order_status NOT IN ('CANCELED', 'SUSPECTED_FRAUD')),
+     sales AS (SELECT order_item_product_id AS product_id, SUM(order_item_subtotal) AS revenue
+               FROM kept JOIN order_items ON order_item_order_id = order_id
+               WHERE order_item_product_id IS NOT NULL GROUP BY 1 HAVING SUM(order_item_subtotal) > 0),
+     ranked AS (SELECT product_id, revenue, SUM(revenue) OVER (ORDER BY revenue DESC, product_id) AS so_far,
+                       SUM(revenue) OVER () AS total FROM sales)
+SELECT product_id, CAST(revenue AS DECIMAL(28,2)) AS revenue, CAST(so_far AS DOUBLE) / CAST(total AS DOUBLE) AS cumulative_share,
+       CASE WHEN 100 * (so_far - revenue) < 80 * total THEN 'A'
+            WHEN 100 * (so_far - revenue) < 95 * total THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked
+"""

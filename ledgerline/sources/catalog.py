@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,21 @@ def describe_schema(df: DataFrame) -> DataFrame:
     )
 
 
+def version_path(table: str, folder: str) -> str:
+    """A new folder under ``folder`` for one version of a table's files."""
+    return f"{folder.rstrip('/')}/{table.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
+
+
+def publish(spark: SparkSession, table: str, df: DataFrame, folder: str) -> str:
+    """Makes ``df`` the contents of ``table``, creating the table if needed.
+    Readers see the old rows until all new ones are written."""
+    if spark.catalog.tableExists(table):
+        replace_table_contents(spark, table, df, folder)
+    else:
+        df.write.option("path", version_path(table, folder)).saveAsTable(table)
+    return table
+
+
 def replace_table_contents(spark: SparkSession, table: str, df: DataFrame, folder: str) -> str:
     """Makes ``df`` the contents of the unpartitioned external table
     ``table``, in place.
@@ -58,9 +74,7 @@ def replace_table_contents(spark: SparkSession, table: str, df: DataFrame, folde
     rerun starts from the same table; ``df`` may be computed from the table
     itself. Earlier folders are left for the caller's retention policy.
     """
-    import uuid
-
-    target = f"{folder.rstrip('/')}/{table.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
+    target = version_path(table, folder)
     df.write.mode("error").parquet(target)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
     spark.catalog.refreshTable(table)

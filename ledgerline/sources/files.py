@@ -93,7 +93,7 @@ def _literal_pattern(sep: str) -> str:
 
 
 # Options that make text values survive a CSV round trip unchanged:
-# surrounding blanks are kept, and a quoted field may span lines.
+# surrounding blanks are kept, and quotes are doubled inside quotes.
 EXACT_TEXT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -111,12 +111,26 @@ def write_csv(df: DataFrame, path: str, mode: str = "error", header: bool = Fals
     return path
 
 
-def read_csv_exact(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
-    """Reads back a folder written by ``write_csv`` with the same values."""
+# An empty field without quotes is read as this and then as null, so that ""
+# stays an empty text. No text can hold it by accident.
+MISSING = "\x00missing\x00"
+
+
+def read_csv_exact(
+    spark: SparkSession, path: str, schema: StructType | str, header: bool = False, strict: bool = False
+) -> DataFrame:
+    """Reads a CSV folder with every value as it was written: an empty field is
+    null, ``""`` is empty text, and quoted fields may hold commas, doubled
+    quotes and line breaks.
+
+    A value that does not fit its column becomes null, or stops the job when
+    ``strict``. A file is read by one task, as line breaks inside quotes do not
+    show where it can be split; large exports should come as many files.
+    """
     return (
         spark.read.schema(schema)
-        .options(**EXACT_TEXT_OPTIONS)
-        .option("multiLine", "true")
+        .options(**EXACT_TEXT_OPTIONS, multiLine=True, lineSep="\n", nullValue=MISSING, emptyValue="")
+        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .option("header", header)
         .csv(path)
     )

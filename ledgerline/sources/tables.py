@@ -17,9 +17,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# In place of a folder, this and a database name read the tables of that database.
+CATALOG = "catalog:"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the shop as a DataFrame, read with its declared schema
-    (no schema discovery over file footers on the driver)."""
+    (no schema discovery over file footers on the driver). ``data_dir`` is a
+    folder, or ``catalog:`` and the name of a database that holds the tables."""
+    if data_dir.startswith(CATALOG):
+        return spark.table(f"{data_dir.removeprefix(CATALOG)}.{name}")
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:

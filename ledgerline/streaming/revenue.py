@@ -23,7 +23,7 @@ from ledgerline.functions import year_prefix
 from ledgerline.operators.filters import is_in, not_denied
 from ledgerline.plans.pairs import money, order_weights
 from ledgerline.schemas import ALLOWED_STATUSES, DENIED_STATUSES
-from ledgerline.streaming.common import start
+from ledgerline.streaming.common import start, write_version
 
 
 def yearly_revenue_stream(
@@ -62,7 +62,7 @@ def yearly_revenue_stream(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        write_version(batch, result_path, batch_id)
 
     writer = (
     totals.writeStream.outputMode("complete")
@@ -97,7 +97,7 @@ def top_products_stream(
             .limit(k)
             .select("product_id", "product_name", "revenue")
         )
-        top.coalesce(1).write.mode("overwrite").parquet(result_path)
+        write_version(top, result_path, batch_id)
 
     writer = (
     per_product.writeStream.outputMode("complete")
