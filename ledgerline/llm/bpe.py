@@ -157,28 +157,40 @@ def codec(definition: str) -> Codec:
     return Codec(definition)
 
 
-def encode(docs: DataFrame, definition: str) -> DataFrame:
+def joins_with_blanks(definition: str) -> None:
+    if json.loads(definition)["decoder"]:
+        raise ValueError("decoding joins tokens with blanks; this file names another decoder")
+
+
+def encode(docs: DataFrame, definition: str, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (binary: little-endian unsigned 32-bit token
-    ids) for every row. Null and empty texts have no ids.
+    ids) for every row; when ``decoded``, also the ``text`` that the ids give.
+    Null and empty texts have no ids.
 
     ``definition`` is the text of a BPE ``tokenizer.json`` whose
     pre-tokenizer drops white space. Repeated rows each get a row; other
     columns are ignored.
     """
+    if decoded:
+        joins_with_blanks(definition)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def work(rows: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [t or "" for t in rows.column("text").to_pylist()]
-        return pa.record_batch([rows.column("doc_id"), pa.array(codec(shared.value).encode(texts), pa.binary())], ["doc_id", "ids"])
+        own = codec(shared.value)
+        found = own.encode([t or "" for t in rows.column("text").to_pylist()])
+        columns = {"doc_id": rows.column("doc_id"), "ids": pa.array(found, pa.binary())}
+        if decoded:
+            columns["text"] = pa.array(map(own.decode, found), pa.string())
+        return pa.record_batch(columns)
 
-    return map_slices(docs.select("doc_id", "text"), work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary"
+    return map_slices(docs.select("doc_id", "text"), work, schema + ", text string" * decoded)
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
     """``encoded`` with the decoded ``text`` beside its ``ids``; null ids
     give an empty text."""
-    if json.loads(definition)["decoder"]:
-        raise ValueError("decode joins tokens with blanks; this file names another decoder")
+    joins_with_blanks(definition)
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
     def work(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -191,7 +203,7 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
 def round_trip(docs: DataFrame, definition: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of
     every document: encoded, then decoded again from its ids."""
-    return decode(encode(docs, definition), definition).select(
+    return encode(docs, definition, decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

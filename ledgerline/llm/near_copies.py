@@ -50,7 +50,7 @@ ODD = _random.integers(0, 2**64, (COORDINATES * JOINED, 1), np.uint64) | np.uint
 PLACES = np.arange(1, COORDINATES + 1, dtype=np.uint64)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
-word_hash = Memo(xxhash.xxh3_64_intdigest, 500_000)
+word_hash = Memo(xxhash.xxh3_64_intdigest, 200_000)
 
 
 def least_matches(similarity: float, coordinates: int = COORDINATES, miss: float = MISS) -> int:

@@ -12,8 +12,10 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from ledgerline.llm.batches import Memo, map_slices, words_of
 
@@ -25,7 +27,7 @@ LEAST_DOCUMENTS, LEAST_EFFECT = 5, 5.0
 PASSES, PENALTY, RATE = 300, 1e-3, 0.05
 AGAIN = zlib.crc32(b"\0again") % BUCKETS
 
-bucket = Memo(lambda word: zlib.crc32(word.strip(b".,")) % BUCKETS, 500_000)
+bucket = Memo(lambda word: zlib.crc32(word.strip(b".,")) % BUCKETS, 200_000)
 
 
 def features(text: bytes | None) -> list[int]:
@@ -42,35 +44,36 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit(found: list[np.ndarray], grades: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+def fit(every: np.ndarray, sizes: np.ndarray, grades: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
     """Weights by bucket and the ``top`` ordered thresholds, by gradient
-    steps with momentum on the mean log-likelihood."""
-    every = np.concatenate([*found, np.empty(0, np.int64)]).astype(np.int64)
+    steps with momentum on the mean log-likelihood. ``every`` holds the
+    features of one document after another, ``sizes`` how many each has."""
+    documents = len(sizes)
     seen = np.bincount(every, minlength=BUCKETS)
-    offset = np.bincount(every, np.repeat(grades - grades.mean(), [len(f) for f in found]), BUCKETS)
+    offset = np.bincount(every, np.repeat(grades - grades.mean(), sizes), BUCKETS)
     used = np.flatnonzero((seen >= LEAST_DOCUMENTS) & (np.abs(offset) >= LEAST_EFFECT * grades.std() * np.sqrt(seen)))
     place = np.full(BUCKETS, -1)
     place[used] = np.arange(len(used))
-    columns = [place[f][place[f] >= 0] for f in found]
-    rows = np.repeat(np.arange(len(found)), [len(c) for c in columns])
-    columns = np.concatenate([*columns, np.empty(0, np.int64)]).astype(np.int64)
+    columns = place[every]
+    rows = np.repeat(np.arange(documents), sizes)[columns >= 0]
+    columns = columns[columns >= 0]
     # thresholds are the first one and positive steps, so they stay ordered
     state = np.zeros(len(used) + top)
     mean, square = np.zeros_like(state), np.zeros_like(state)
     for step in range(1, PASSES + 1):
         weights, cuts = state[: len(used)], thresholds(state[len(used) :])
-        score = np.bincount(rows, weights[columns], len(found))
-        above = np.column_stack([np.ones(len(found)), logistic(score[:, None] - cuts), np.zeros(len(found))])
+        score = np.bincount(rows, weights[columns], documents)
+        above = np.column_stack([np.ones(documents), logistic(score[:, None] - cuts), np.zeros(documents)])
         slope = above * (1 - above)
-        at = np.arange(len(found)), grades
+        at = np.arange(documents), grades
         chance = np.maximum(above[at] - above[grades_next(at)], 1e-9)
         by_score = (slope[at] - slope[grades_next(at)]) / chance
-        by_cut = np.zeros((len(found), top + 2))
+        by_cut = np.zeros((documents, top + 2))
         by_cut[at] -= slope[at] / chance
         by_cut[grades_next(at)] += slope[grades_next(at)] / chance
         cut_slope = by_cut[:, 1:-1].mean(axis=0)
         gradient = np.concatenate([
-            np.bincount(columns, by_score[rows], len(used)) / len(found) - PENALTY * weights,
+            np.bincount(columns, by_score[rows], len(used)) / documents - PENALTY * weights,
             np.cumsum(cut_slope[::-1])[::-1] * np.append(1.0, np.exp(state[len(used) + 1 :])),
         ])
         mean = 0.9 * mean + 0.1 * gradient
@@ -102,9 +105,10 @@ def rated_sample(docs: DataFrame, ratings: DataFrame, most: int = MOST_RATED) ->
     return map_slices(texts, work, "grade int, features array<int>")
 
 
-def graded(docs: DataFrame, ratings: DataFrame, most: int = MOST_RATED) -> DataFrame:
+def graded(docs: DataFrame, ratings: DataFrame, most: int = MOST_RATED, whole: bool = False) -> DataFrame:
     """``doc_id``, ``expected_grade`` and ``chances`` (of reaching grade 1,
-    2, ... up to the highest rated) for every row of ``docs``.
+    2, ... up to the highest rated) for every row of ``docs``; when ``whole``,
+    the row itself as the struct ``row`` in place of ``doc_id``.
 
     ``ratings`` has ``doc_id`` and ``grade``, whole numbers from 0; a
     document rated twice has its higher grade. The model is fitted on at most
@@ -117,7 +121,7 @@ def graded(docs: DataFrame, ratings: DataFrame, most: int = MOST_RATED) -> DataF
     grades = sample["grade"].to_numpy()
     top = int(grades.max(initial=0))
     if len(set(grades.tolist())) > 1:
-        model = fit([np.array(f, np.int64) for f in sample["features"].to_pylist()], grades, top)
+        model = fit(pc.list_flatten(sample["features"]).to_numpy(), pc.list_value_length(sample["features"]).to_numpy(), grades, top)
     else:
         model = np.zeros(BUCKETS, np.float32), np.full(max(top, 1), -np.inf)
     used = np.flatnonzero(model[0])
@@ -127,17 +131,27 @@ def graded(docs: DataFrame, ratings: DataFrame, most: int = MOST_RATED) -> DataF
         weights, cuts = shared.value
         scores = np.array([sum(weights.get(f, 0.0) for f in features(t)) for t in rows.column("text").to_pylist()])
         chances = np.where(np.isinf(cuts), 1.0, logistic(scores[:, None] - np.maximum(cuts, -1e9)))
-        return pa.record_batch(
-            [rows.column("doc_id"), pa.array(chances.sum(axis=1)), pa.array(list(chances), pa.list_(pa.float64()))],
-            ["doc_id", "expected_grade", "chances"],
+        kept = rows if whole else rows.select(["carried"])
+        return pa.RecordBatch.from_arrays(
+            [*kept.columns, pa.array(chances.sum(axis=1)), pa.array(list(chances), pa.list_(pa.float64()))],
+            [*kept.schema.names, "expected_grade", "chances"],
         )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_slices(docs.select("doc_id", F.col("text").cast("binary").alias("text")), work, f"doc_id {kind}, expected_grade double, chances array<double>")
+    text = F.col("text").cast("binary").alias("text")
+    if not whole:
+        rows = docs.select(F.col("doc_id").alias("carried"), text)
+        return map_slices(rows, work, result_schema(rows.select("carried"))).withColumnRenamed("carried", "doc_id")
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("carried"), text)
+    restored = [F.col("text").cast("string").alias(c) if c == "text" else F.col(f"carried.`{c}`") for c in docs.columns]
+    return map_slices(rows, work, result_schema(rows)).select(F.struct(*restored).alias("row"), "expected_grade", "chances")
 
 
-def selected(docs: DataFrame, ratings: DataFrame, grade: int, least_chance: float = 0.5) -> DataFrame:
+def result_schema(rows: DataFrame) -> StructType:
+    return StructType([*rows.schema.fields, StructField("expected_grade", DoubleType()), StructField("chances", ArrayType(DoubleType()))])
+
+
+def selected(docs: DataFrame, ratings: DataFrame, grade: int, least_chance: float = 0.5, whole: bool = False) -> DataFrame:
     """``graded`` with ``kept``: the chance of reaching ``grade`` is at least
     ``least_chance``."""
-    scores = graded(docs, ratings)
+    scores = graded(docs, ratings, whole=whole)
     return scores.withColumn("kept", F.coalesce(F.try_element_at("chances", F.lit(grade)), F.lit(1.0)) >= least_chance)

@@ -28,6 +28,9 @@ SHAPES = (
 RANDOM = "random"
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+#: Long candidates are searched in stretches, so that each step of the window costs the same. They overlap, so every window lies whole in one of them.
+STRETCH = 128
+STRETCHES = f"(?=(.{{1,{STRETCH + WINDOW - 1}}})).{{1,{STRETCH}}}"
 #: Least bits a character in some window. Twenty random characters have about 3.2 as hexadecimal digits and 4.0 as letters and digits; words run together stay below.
 HEX_BITS, MIXED_BITS = 3.0, 3.7
 #: Candidates, or what harmless parts leave of them, without both a letter and a digit, and UUIDs.
@@ -106,7 +109,8 @@ def looks_random(candidate: Column, allowed: Sequence[str] = ALLOWED, harmless:
         for pattern in allowed:
             known = known | piece.rlike(pattern)
         bits = F.when(piece.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(MIXED_BITS)
-        return F.when(known, False).otherwise(most_bits(piece) >= bits)
+        stretches = F.regexp_extract_all(piece, F.lit(STRETCHES), F.lit(1))
+        return F.when(known, False).otherwise(F.exists(stretches, lambda s: F.when(F.length(s) < WINDOW, False).otherwise(most_bits(s) >= bits)))
 
     pieces = F.split(candidate, "|".join(f"(?:{pattern})" for pattern in harmless), -1) if harmless else F.array(candidate)
     return F.exists(pieces, random)

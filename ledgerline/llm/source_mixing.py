@@ -31,7 +31,7 @@ def sized(docs: DataFrame, seed: int) -> DataFrame:
     """``doc_id``, ``source`` (wrapped, so that a missing one is a source
     too), ``tokens`` (words), ``place`` (a random number) and ``block``."""
     words = F.array_size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), ""))
-    place = F.xxhash64(F.lit(seed), "doc_id")
+    place = F.xxhash64(F.lit(seed), "doc_id", "text")
     return docs.select("doc_id", F.struct("source").alias("source"), words.cast("long").alias("tokens"), place.alias("place")).withColumn(
         "block", F.pmod("place", F.lit(BLOCKS)).cast("int")
     )
@@ -71,7 +71,8 @@ def mixed(docs: DataFrame, budget_share: float = 1.0, most_repeats: float = 2.0,
     The budget is ``budget_share`` of all tokens. A source is cut off at the
     document that reaches its budget. A null ``source`` is a source of its
     own; documents without words cost nothing and go with their block.
-    Repeated rows are drawn together. Other columns are ignored.
+    Rows that repeat id and text are drawn one by one, and other columns are
+    ignored.
     """
     rows = sized(docs, seed)
     blocks = checkpointed(rows.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")))
@@ -90,7 +91,7 @@ def mixed(docs: DataFrame, budget_share: float = 1.0, most_repeats: float = 2.0,
         .select(F.col("source").alias("_source"), F.col("block").alias("_block"), "turn", "whole", (F.col("budget") - F.col("whole") * F.col("total") - F.col("before")).alias("left"), F.col("tokens").alias("held"))
     )
     placed = rows.join(blocks, (F.col("source") == F.col("_source")) & (F.col("block") == F.col("_block")))
-    earlier = Window.partitionBy("source", "block").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("source", "block").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     upto = F.sum("tokens").over(earlier) - F.col("tokens")
     rounds = F.col("whole") + F.when(upto < F.col("left") - 0.5, 1).otherwise(0)
     return (

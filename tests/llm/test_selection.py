@@ -92,6 +92,36 @@ def test_exact_copies_leave_different_texts_of_one_id(spark, odd_docs, odd_rows)
     assert sorted(found) == sorted((max(ids), text) for text, ids in keeper.items())
 
 
+def test_a_source_without_ids_gets_its_budget(spark):
+    rows = [(None, running_text(n, 20), "none") for n in range(3000)] + [(None, "the same words", "none")] * 500 + [(n, running_text(n, 20), "some") for n in range(1000)]
+    drawn = mixed(spark.createDataFrame(rows, "doc_id long, text string, source string"), most_repeats=1.0)
+    tokens = dict(drawn.groupBy("source").agg(F.sum("tokens")).collect())
+    assert 0.99 < tokens["none"] / (3000 * 20 + 500 * 3) < 1.01 and 0.99 < tokens["some"] / (1000 * 20) < 1.01
+
+
+def test_poor_documents_go_whatever_their_ids(spark, rated, monkeypatch):
+    """Good and poor texts without an id, and under the same one."""
+    labels = rated.select("doc_id", F.lit(0).alias("toxic"), F.col("grade").alias("quality")).filter("quality != 1").withColumn("quality", F.col("quality") / 2)
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: labels)
+    docs = rated.drop("grade").join(labels.select("doc_id", "quality"), "doc_id").filter("doc_id > 1200")
+    for ids in (F.lit(None).cast("long"), F.lit(7).cast("long")):
+        shared = docs.withColumn("doc_id", ids).union(rated.drop("grade").withColumn("quality", F.lit(9)).filter("doc_id <= 1200"))
+        left = corpus_pipeline.good_quality(spark, shared, "").filter("quality != 9").groupBy("quality").count()
+        kept = dict(left.collect())
+        whole = dict(docs.groupBy("quality").count().collect())
+        assert kept.get(0.0, 0) < 0.1 * whole[0.0] and kept[1.0] > 0.9 * whole[1.0]
+
+
+def test_near_copies_go_whatever_their_ids(spark):
+    texts = [running_text(n, 60) for n in range(30)]
+    rows = [(None if n % 2 else 5, text + end, "x") for n, text in enumerate(texts) for end in ("", " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component string")
+    left = [r["text"] for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()]
+    assert sorted(t.removesuffix(" end") for t in left) == sorted(texts)
+    used = corpus_pipeline.mixed_sources(spark, docs.withColumn("source", F.lit("s")), "").groupBy("doc_id", "text").count()
+    assert used.count() == len(rows) and used.filter("count > 1").isEmpty()
+
+
 def test_documents_without_ids_all_stay(spark):
     docs = spark.createDataFrame([(None, running_text(n % 20, 30)) for n in range(40)], "doc_id long, text string")
     assert corpus_pipeline.without_exact_copies(spark, docs, "").count() == 20
