@@ -4,7 +4,7 @@ encoded. Each stage reads what the one before it has written."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import bpe, exact_copies, near_copies, ordinal_quality, source_mixing
@@ -13,16 +13,17 @@ from ledgerline.sources.tables import read_table
 from ledgerline.sources.workspace import fresh_path
 
 
-def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is among those ``kept``."""
-    ids = kept.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+def key() -> Column:
+    """A digest of id and text, which tells apart different texts without an
+    id or under the same one."""
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("doc_id", "text")]
+    return F.unhex(F.md5(F.concat_ws(":", *parts)))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that reach the top grade with a chance of a half or more."""
     ratings = document_ratings(read_table(spark, folder, "labels"))
-    return only(docs, ordinal_quality.selected(docs, ratings, grade=2).filter("kept"))
+    return ordinal_quality.selected(docs, ratings, grade=2, whole=True).filter("kept").select("row.*")
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,13 +37,15 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares most of its five-word runs."""
-    return only(docs, near_copies.near_copies(docs).filter("kept"))
+    kept = near_copies.near_copies(docs.withColumn("doc_id", key())).filter("kept").select(F.col("doc_id").alias("_kept"))
+    rows = docs.withColumn("_key", key())
+    return rows.join(kept, F.col("_key") == F.col("_kept"), "left_semi").drop("_key")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources uses them."""
-    drawn = source_mixing.mixed(docs).groupBy(F.col("doc_id").alias("_drawn")).agg(F.max("round").alias("_rounds"))
-    joined = docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("_drawn")))
+    drawn = source_mixing.mixed(docs.withColumn("doc_id", key())).groupBy(F.col("doc_id").alias("_drawn")).agg(F.max("round").alias("_rounds"))
+    joined = docs.withColumn("_key", key()).join(drawn, F.col("_key") == F.col("_drawn"))
     return joined.withColumn("_round", F.explode(F.sequence(F.lit(1), "_rounds"))).select(docs.columns)
 
 
