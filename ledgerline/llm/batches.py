@@ -1,4 +1,4 @@
-"""Runs a Python function over documents inside Spark tasks, a few megabytes
+"""Runs a Python function over documents inside Spark tasks, about a megabyte
 of text at a time, so that long documents never pile up in a worker."""
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str) -> DataFrame:

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm.batches import Memo, map_slices
 
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 150_000
 
 
 class WordTrie:
@@ -34,7 +34,7 @@ class WordTrie:
         self.vocab, self.ending = {token: i.to_bytes(4, "little") for token, i in vocab.items()}, ending
         self.rank = {tuple(m.split(" ") if isinstance(m, str) else m): i for i, m in enumerate(merges)}
         self.longest = max((len(t.removesuffix(ending)) for t in vocab), default=0)
-        self.fits = Memo(lambda pair: self.merge([*self.symbols(pair[0]), *self.symbols(pair[1])]) == [t for t in pair if t], 1_000_000)
+        self.fits = Memo(lambda pair: self.merge([*self.symbols(pair[0]), *self.symbols(pair[1])]) == [t for t in pair if t], 150_000)
 
     def symbols(self, token: str) -> list[str]:
         letters = token.removesuffix(self.ending) if self.ending else token
