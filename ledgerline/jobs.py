@@ -667,7 +667,10 @@ def sampled_revenue_by_status(spark: SparkSession, data_dir: str, seed: int = 42
     lines (each kept with probability ``fraction``), scaled up by 1 /
     fraction. Sampling happens before the join, so only the sample is
     shuffled."""
-    return approx_plans.sampled_revenue_by_status(*_oi(spark, data_dir), seed=seed)
+    orders, items = _oi(spark, data_dir)
+    # repeated lines are drawn one by one, by their place in the table's files
+    placed = items.withColumn("place", F.struct("_metadata.file_name", "_metadata.row_index"))
+    return approx_plans.sampled_revenue_by_status(orders, placed, seed=seed, row="place")
 
 
 # Basket analysis

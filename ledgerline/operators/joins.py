@@ -10,6 +10,8 @@ for fixed-size lookup tables only and broadcasts them unconditionally.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,11 +60,18 @@ def join_aggregate(
 
 
 def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """Joins two summaries on every column name they share."""
+    """Joins two summaries on every column name they share, each of which
+    appears once. Missing values match each other, so the group of rows without
+    a key meets its counterpart."""
     shared = [c for c in left.columns if c in right.columns]
     if not shared:
         raise ValueError("natural_join needs at least one shared column")
-    return left.join(right, shared, how)
+    other = right.withColumnsRenamed({c: f"_right_{c}" for c in shared})
+    same = reduce(and_, (left[c].eqNullSafe(other[f"_right_{c}"]) for c in shared))
+    joined = left.join(other, same, how)
+    # in an outer join a key may come from either side
+    keys = [F.coalesce(c, f"_right_{c}").alias(c) if f"_right_{c}" in joined.columns else F.col(c) for c in shared]
+    return joined.select(*keys, *[c for c in joined.columns if c not in shared and c.removeprefix("_right_") not in shared])
 
 
 def attach_lookup(

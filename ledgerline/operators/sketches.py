@@ -34,10 +34,10 @@ def heavy_hitters(df: DataFrame, column: str, capacity: int = 2000) -> DataFrame
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         for batch in batches:
-            seen = batch[column].dropna().astype("int64").value_counts()
+            seen = batch[column].astype("int64").value_counts()
             counts = shrink(counts.add(seen, fill_value=0).astype("int64"))
         yield pd.DataFrame({"value": counts.index.astype("int64"), "count": counts.values.astype("int64")})
 
     schema = StructType([StructField("value", LongType()), StructField("count", LongType())])
-    summaries = df.select(column).mapInPandas(summarize, schema)
+    summaries = df.select(column).filter(F.col(column).isNotNull()).mapInPandas(summarize, schema)
     return summaries.groupBy("value").agg(F.sum("count").alias("count"))

@@ -109,10 +109,9 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     hot = list(hot) if hot is not None else hot_keys(facts, fact_key)
-    if not hot:
-        return facts.join(dim, facts[fact_key] == dim[dim_key], how)
     spread_cols: list[Column] = [F.col(c) for c in (spread or facts.columns)]
-    is_hot = F.coalesce(F.col(fact_key).isin(hot), F.lit(False))
+    # rows without a key match nothing, but a left join still deals them out
+    is_hot = F.col(fact_key).isNull() | F.col(fact_key).isin(hot)
     salted_facts = facts.withColumn(
         "_salt", F.when(is_hot, F.pmod(F.xxhash64(*spread_cols), F.lit(salts))).otherwise(F.lit(0)).cast("int")
     )
@@ -125,8 +124,17 @@ def salted_join(
     return salted_facts.join(salted_dim, cond, how).drop("_salt", "_dim_salt")
 
 
-# Largest dimension, in rows, that is broadcast to every task.
+# Largest dimension that is broadcast to every task.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a table has at most ``max_rows`` rows and ``max_bytes`` bytes:
+    its texts, and 16 bytes for any other value."""
+    size = sum((F.coalesce(F.octet_length(f.name), F.lit(0)) if f.dataType.typeName() in ("string", "binary") else F.lit(0)) + 16 for f in dim.schema)
+    found = dim.agg(F.count(F.lit(1)).alias("n"), F.sum(size.cast("long")).alias("bytes")).first()
+    return found["n"] <= max_rows and (found["bytes"] or 0) <= max_bytes
 
 
 def dimension_join(
@@ -143,15 +151,15 @@ def dimension_join(
     """Joins facts to a dimension, choosing the strategy by the dimension's
     counted size.
 
-    A dimension of at most ``max_broadcast_rows`` rows is broadcast, which
-    needs no shuffle of the facts and is immune to hot keys. A larger one
+    A dimension of at most ``max_broadcast_rows`` rows and
+    ``MAX_BROADCAST_BYTES`` is broadcast, which needs no shuffle of the facts and is immune to hot keys. A larger one
     is joined with a shuffle, salted on the hot keys found in
     ``hot_source[hot_column]`` (the facts' key column by default). Both the
     hot-key bar and the number of salts follow the session's shuffle
     partition count, so a key with a third of the rows is cut into about a
     third of the partitions.
     """
-    if dim.count() <= max_broadcast_rows:
+    if fits_broadcast(dim, max_broadcast_rows):
         return facts.join(F.broadcast(dim), facts[fact_key] == dim[dim_key], how)
     source = hot_source if hot_source is not None else facts
     partitions = shuffle_partitions(facts.sparkSession)

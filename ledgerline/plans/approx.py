@@ -93,13 +93,18 @@ def approx_top_products_by_lines(items: DataFrame, k: int = 10, capacity: int =
 
 
 def sampled_revenue_by_status(
-    orders: DataFrame, items: DataFrame, fraction: float = 0.01, seed: int = 42
+    orders: DataFrame, items: DataFrame, fraction: float = 0.01, seed: int = 42, row: str = "order_item_id"
 ) -> DataFrame:
     """Revenue per order status estimated from a Bernoulli sample of item
     lines (each kept with probability ``fraction``), scaled up by
     1 / fraction. Sampling happens before the join, so only the sample is
-    shuffled."""
-    sample = items.sample(withReplacement=False, fraction=fraction, seed=seed).select(
+    shuffled.
+
+    A hash of the seed and of column ``row`` picks the lines, so a seed gives
+    the same sample however the table is split between tasks. Lines that share
+    a value of ``row`` are kept or left out together."""
+    drawn = F.pmod(F.xxhash64(F.lit(seed), row), F.lit(1 << 53)) < int(fraction * (1 << 53))
+    sample = items.filter(drawn).select(
         "order_item_order_id", "order_item_subtotal"
     )
     weights = orders.groupBy("order_id", "order_status").agg(F.count(F.lit(1)).alias("order_rows"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.projections import project, rename_columns
 from ledgerline.operators.skew import dimension_join
 
 ORDER_DOCUMENT = """order_id BIGINT, order_date STRING, order_customer_id BIGINT, order_status STRING,
@@ -19,7 +20,7 @@ def order_documents(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     first and are gathered by order inside each task, so only the lists of
     lines are shuffled.
     """
-    names = products.select(F.col("product_id").alias("_named"), "product_name")
+    names = rename_columns(project(products, "product_id", "product_name"), {"product_id": "_named"})
     named = dimension_join(items, names, "order_item_product_id", "_named")
     line = F.struct(
         "order_item_id",

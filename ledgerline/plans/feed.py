@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import INTEGER_TEXT, is_calendar_date, lenient_long
 from ledgerline.sources.files import records_with_schema
 
-# Splits at commas that are outside double quotes: a comma counts when an
-# even number of quote characters follows it on the line. The possessive
-# repeats keep Java from recursing once for every quoted piece.
-CSV_FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A comma and the field after it, read from left to right. A field that opens
+# with a double quote holds everything up to the closing one, doubled quotes
+# included, or up to the end of the line. The possessive repeats keep Java from
+# trying again what it has read.
+CSV_FIELD = r',(\x20*+"[^"]*+(?:""[^"]*+)*+(?:"[^,]*+)?+|[^,]*+)'
 
 # A real date ``YYYY-MM-DD`` at the start, alone or followed by a blank or
 # ``T`` and more text.
@@ -59,7 +60,7 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
     filter on ``kind`` from being pushed below it and re-evaluated.
     """
     staged = lines.withColumn("_line", clean_line(F.col("value")))
-    staged = staged.withColumn("_parts", F.split(F.col("_line"), CSV_FIELD_SEPARATOR, 5))
+    staged = staged.withColumn("_parts", F.regexp_extract_all(F.concat(F.lit(","), "_line"), F.lit(CSV_FIELD), F.lit(1)))
     staged = staged.withColumns({f"_raw{i + 1}": F.trim(F.get(F.col("_parts"), i)) for i in range(4)})
     staged = staged.withColumns(
         {"_n": F.size("_parts"), **{f"_f{i}": F.trim(_unquote(F.col(f"_raw{i}"))) for i in range(1, 5)}}

@@ -10,6 +10,7 @@ logic incrementally.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,9 @@ from ledgerline.schemas import ALLOWED_STATUSES
 
 LATE_AFTER_SECONDS = 3600
 
+# Names a field that no message can hold, as it is drawn anew for every run.
+AFTER_BODY = uuid.uuid4().hex
+
 
 def is_json_object(value: Column) -> Column:
     """True when the text is one JSON object, with nothing but white space
@@ -31,8 +35,8 @@ def is_json_object(value: Column) -> Column:
     Spark's JSON functions ignore what follows the first value. So the text is
     read as a field of a larger object, whose next field is only found when
     the text ends where its value does."""
-    fields = F.json_object_keys(F.concat(F.lit('{"body":'), value, F.lit(',"end of body":0}')))
-    return value.rlike(r"^[ \t\r\n]*\{") & F.coalesce(fields == F.array(F.lit("body"), F.lit("end of body")), F.lit(False))
+    fields = F.json_object_keys(F.concat(F.lit('{"body":'), value, F.lit(f',"{AFTER_BODY}":0}}')))
+    return value.rlike(r"^[ \t\r\n]*\{") & F.coalesce(fields == F.array(F.lit("body"), F.lit(AFTER_BODY)), F.lit(False))
 
 
 def _field_type(body: Column, field: str) -> Column:

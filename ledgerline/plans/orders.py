@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import year_prefix
+from ledgerline.operators.aggregates import group_count_column
 from ledgerline.operators.filters import is_in
 from ledgerline.operators.joins import anti_join
 from ledgerline.plans.pairs import money, order_amounts
@@ -26,7 +27,7 @@ def order_status_counts(orders: DataFrame) -> DataFrame:
 
 def order_status_id_counts(orders: DataFrame) -> DataFrame:
     """Non-null order ids per status, largest first (the column is ``count``)."""
-    counts = orders.groupBy("order_status").agg(F.count("order_id").alias("count"))
+    counts = group_count_column(orders, "order_status", "order_id", "count")
     return counts.orderBy(F.col("count").desc(), F.col("order_status").asc_nulls_last())
 
 

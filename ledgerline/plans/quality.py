@@ -57,10 +57,8 @@ def item_integrity_report(items: DataFrame, orders: DataFrame, products: DataFra
     """
     order_ids = orders.select(F.col("order_id").alias("_known_order")).distinct()
     product_ids = products.select(F.col("product_id").alias("_known_product")).distinct()
-    flagged = (
-        items.join(order_ids, items["order_item_order_id"] == order_ids["_known_order"], "left")
-        .join(product_ids, items["order_item_product_id"] == product_ids["_known_product"], "left")
-    )
+    by_order = items.join(order_ids, items["order_item_order_id"] == order_ids["_known_order"], "left")
+    flagged = dimension_join(by_order, product_ids, "order_item_product_id", "_known_product", hot_source=items)
     groups = flagged.groupBy(*items.columns, "_known_order", "_known_product").agg(
         F.count(F.lit(1)).alias("n")
     )

@@ -92,12 +92,13 @@ def test_sampled_revenue_is_repeatable_and_close(spark, sf001):
         r[0]: (r[1], float(r[2] or 0))
         for r in pairs.groupBy("order_status").agg(F.count(F.lit(1)), F.sum("order_item_subtotal")).collect()
     }
-    est = dict(a)
-    # Statuses with plenty of pairs are estimated within a loose bound at
-    # this small scale (the stated 10% bound holds from 20,000 pairs up).
+    samples = [dict(a), *(dict(jobs.sampled_revenue_by_status(spark, sf001, seed=seed).collect()) for seed in range(100, 111))]
+    # One sample holds some fifty lines of a status here, so a single estimate
+    # is often a fifth off; the mean of twelve shows that they are not biased.
+    est = {status: sum(sample.get(status, 0) for sample in samples) / len(samples) for status in exact}
     for status, (n, revenue) in exact.items():
         if n >= 5000:
-            assert abs(est[status] - revenue) <= 0.35 * revenue
+            assert abs(est[status] - revenue) <= 0.2 * revenue
 
 
 def test_preview_reads_few_rows(spark, sf001):
