@@ -13,9 +13,12 @@ from ledgerline.sources.tables import read_table
 from ledgerline.sources.workspace import fresh_path
 
 
-def key() -> Column:
-    """A digest of id and text, which tells apart different texts without an
-    id or under the same one."""
+def key(docs: DataFrame) -> Column:
+    """What tells the documents apart: their id, or a longer digest of id and
+    text if some have no id or share one."""
+    ids = docs.groupBy("doc_id").count()
+    if ids.filter("doc_id is null or count > 1").isEmpty():
+        return F.col("doc_id")
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("doc_id", "text")]
     return F.unhex(F.md5(F.concat_ws(":", *parts)))
 
@@ -37,15 +40,17 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares most of its five-word runs."""
-    kept = near_copies.near_copies(docs.withColumn("doc_id", key())).filter("kept").select(F.col("doc_id").alias("_kept"))
-    rows = docs.withColumn("_key", key())
+    own = key(docs)
+    kept = near_copies.near_copies(docs.withColumn("doc_id", own)).filter("kept").select(F.col("doc_id").alias("_kept"))
+    rows = docs.withColumn("_key", own)
     return rows.join(kept, F.col("_key") == F.col("_kept"), "left_semi").drop("_key")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources uses them."""
-    drawn = source_mixing.mixed(docs.withColumn("doc_id", key())).groupBy(F.col("doc_id").alias("_drawn")).agg(F.max("round").alias("_rounds"))
-    joined = docs.withColumn("_key", key()).join(drawn, F.col("_key") == F.col("_drawn"))
+    own = key(docs)
+    drawn = source_mixing.mixed(docs.withColumn("doc_id", own)).groupBy(F.col("doc_id").alias("_drawn")).agg(F.max("round").alias("_rounds"))
+    joined = docs.withColumn("_key", own).join(drawn, F.col("_key") == F.col("_drawn"))
     return joined.withColumn("_round", F.explode(F.sequence(F.lit(1), "_rounds"))).select(docs.columns)
 
 
