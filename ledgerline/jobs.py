@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.graph import checkpointed
 from ledgerline.plans import approx as approx_plans
 from ledgerline.plans import baskets as basket_plans
 from ledgerline.plans import customer_value
 from ledgerline.plans import customers as customer_plans
 from ledgerline.plans import documents as document_plans
+from ledgerline.plans import erasure
 from ledgerline.plans import feed as feed_plans
 from ledgerline.plans import messages as message_plans
 from ledgerline.plans import models as model_plans
@@ -23,6 +25,7 @@ from ledgerline.plans import orders as order_plans
 from ledgerline.plans import products as product_plans
 from ledgerline.plans import quality as quality_plans
 from ledgerline.plans import revenue as revenue_plans
+from ledgerline.plans import sales as sales_plans
 from ledgerline.schemas import ORDER_ITEMS, ORDERS, PRODUCTS
 from ledgerline.sources import catalog, files, jdbc, landing, tables
 from ledgerline.sources.workspace import fresh_path, unique_name
@@ -397,6 +400,42 @@ def orders_table_by_year(
     return spark.table(name).select(*rows.columns)
 
 
+def publish_clean_sales(
+    spark: SparkSession, data_dir: str, table: str | None = None, quarantine: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Publishes the item lines that can be trusted as a catalog table, and all
+    others with a reason as ``quarantine``; returns the clean table. Existing
+    tables keep their old rows until the new ones are written, so a stopped run
+    is repaired by running it again. Without names, fresh ones are made."""
+    table = table or unique_name("clean_sales")
+    folder = folder or fresh_path(spark, table)
+    judged = checkpointed(sales_plans.judged_lines(*_oi(spark, data_dir)))
+    catalog.publish(spark, quarantine or f"{table}_quarantine", sales_plans.untrusted_lines(judged), folder)
+    catalog.publish(spark, table, sales_plans.clean_lines(judged), folder)
+    return spark.table(table)
+
+
+def erase_inactive_customers(
+    spark: SparkSession, orders_table: str, lines_table: str, messages_table: str, folder: str, cutoff: str = erasure.CUTOFF
+) -> DataFrame:
+    """Removes the numbers of customers without an order since ``cutoff`` from
+    the catalog tables of orders, landed lines and messages, in place, and
+    returns the orders table. New files go under ``folder``; the tables' earlier
+    files still hold the numbers and are the caller's to delete.
+
+    Orders and lines tell who is erased. So messages change first and orders
+    last: after a stop anywhere, a rerun still finds everyone whose number is
+    left somewhere, and ends with the same tables.
+    """
+    orders, lines, messages = (spark.table(name) for name in (orders_table, lines_table, messages_table))
+    # kept, as the tables it comes from change below
+    erased = checkpointed(erasure.inactive_customers(orders, lines, cutoff))
+    catalog.replace_table_contents(spark, messages_table, erasure.erase_in_messages(messages, erased), folder)
+    catalog.replace_table_contents(spark, lines_table, erasure.erase_in_lines(lines, erased), folder)
+    catalog.replace_table_contents(spark, orders_table, erasure.erase_in_orders(orders, erased), folder)
+    return spark.table(orders_table)
+
+
 def order_documents(spark: SparkSession, data_dir: str, path: str | None = None, mode: str = "error") -> DataFrame:
     """Every order as one JSON document with its item lines and product names,
     written one per line; returns the documents read back."""
@@ -611,6 +650,19 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_plans.late_messages(parsed_messages(spark, data_dir))
 
 
+def late_message_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of messages that arrive more than an hour late, per UTC hour of
+    arrival, to see when a queue falls behind."""
+    return message_plans.late_message_share_by_hour(parsed_messages(spark, data_dir))
+
+
+def daily_status_backlog(
+    spark: SparkSession, data_dir: str, first: str = "2021-01-01", last: str = "2023-12-31"
+) -> DataFrame:
+    """Orders in each status at the end of every day, to see where they pile up."""
+    return message_plans.daily_status_backlog(parsed_messages(spark, data_dir), first, last)
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often an order moves from one status to a different one, over
     each order's updates in event-time order."""
@@ -725,6 +777,18 @@ def customer_value_forecast(spark: SparkSession, data_dir: str, cutoff: str = cu
     return forecast
 
 
+def product_demand_forecast(spark: SparkSession, data_dir: str, cutoff: str = sales_plans.CUTOFF, end: str = sales_plans.END) -> DataFrame:
+    """Units that each product will sell from ``cutoff`` to ``end``, to plan
+    restocking. Prints the error, where that period is already known."""
+    forecast = sales_plans.product_demand_forecast(*_oi(spark, data_dir), tables.products(spark, data_dir), cutoff, end)
+    error = sales_plans.demand_error(forecast, *_oi(spark, data_dir), cutoff, end).first()
+    print(
+        f"mean absolute error: {error['mean_absolute_error']}, of the best single number: {error['single_number_error']}, "
+        f"of the last three months repeated: {error['repeated_error']}"
+    )
+    return forecast
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer, products they have not bought: those most similar
     to what they bought, then popular ones."""

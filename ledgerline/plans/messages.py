@@ -10,10 +10,11 @@ logic incrementally.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import clean_status, utc_hour
@@ -122,6 +123,14 @@ def classify_bodies(messages: DataFrame) -> DataFrame:
     )
 
 
+def with_customer(messages: DataFrame, name: str) -> DataFrame:
+    """Every message with the customer number that a valid body holds, sent as
+    a JSON integer or as a text of digits."""
+    body = F.when(is_json_object(F.col("value")), F.try_parse_json("value"))
+    found = messages.withColumn("_body", body)
+    return found.withColumn(name, _integer_field(F.col("_body"), "order_customer_id", digits_text=True)).drop("_body")
+
+
 def dedupe_parsed(parsed: DataFrame) -> DataFrame:
     """One row per message id of parsed copies: the earliest arrival, and
     the fields (every copy carries the same body)."""
@@ -195,10 +204,14 @@ def hourly_status_counts(parsed: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("message_count"))
 
 
+def _delay_micros() -> Column:
+    return F.unix_micros("received_at") - F.unix_micros("event_time")
+
+
 def late_messages(parsed: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Messages that arrived more than ``late_after_seconds`` after their
     event time, with the whole-second delay."""
-    delay_micros = F.unix_micros("received_at") - F.unix_micros("event_time")
+    delay_micros = _delay_micros()
     return parsed.filter(
         F.col("event_time").isNotNull() & (delay_micros > F.lit(late_after_seconds * 1_000_000))
     ).select(
@@ -210,6 +223,46 @@ def late_messages(parsed: DataFrame, late_after_seconds: int = LATE_AFTER_SECOND
     )
 
 
+def late_message_share_by_hour(parsed: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Messages with an event time per UTC hour of arrival, those of them that
+    were late by more than ``late_after_seconds``, and their share."""
+    late = _delay_micros() > late_after_seconds * 1_000_000
+    counts = parsed.filter("event_time is not null").groupBy(utc_hour("received_at").alias("arrival_hour")).agg(
+        F.count(F.lit(1)).alias("message_count"), F.count_if(late).alias("late_count")
+    )
+    return counts.withColumn("late_share", F.col("late_count") / F.col("message_count"))
+
+
+def daily_status_backlog(parsed: DataFrame, first: str = "2021-01-01", last: str = "2023-12-31") -> DataFrame:
+    """How many orders stood in each status at the end of every UTC day from
+    ``first`` to ``last``, whatever order the messages arrived in.
+
+    An order is reduced to its last status of each day, so it has no more rows
+    than the period has days. Days on which it changes add one to its new status
+    and take one from the old; running totals of these changes fill the days in
+    between.
+    """
+    start, stop = datetime.date.fromisoformat(first), datetime.date.fromisoformat(last)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86_400).cast("int"))
+    updates = status_updates(parsed).withColumn("status_day", F.greatest(day, F.lit(start))).filter(F.col("status_day") <= F.lit(stop))
+    ends = updates.groupBy("order_id", "status_day").agg(F.max_by("order_status", F.struct("event_time", "message_id")).alias("order_status"))
+    before = F.lag("order_status").over(Window.partitionBy("order_id").orderBy("status_day"))
+    moves = ends.withColumn("_before", before).filter(~F.col("_before").eqNullSafe(F.col("order_status")))
+    came = F.struct("order_status", F.lit(1).alias("change"))
+    went = F.struct(F.col("_before").alias("order_status"), F.lit(-1).alias("change"))
+    changes = moves.select("status_day", F.inline(F.array(came, went))).filter("order_status is not null")
+    by_day = Window.partitionBy("order_status").orderBy("status_day")
+    levels = changes.groupBy("order_status", "status_day").agg(F.sum("change").alias("change")).select(
+        "order_status",
+        "status_day",
+        F.sum("change").over(by_day).alias("order_count"),
+        F.coalesce(F.date_sub(F.lead("status_day").over(by_day), 1), F.lit(stop)).alias("_until"),
+    )
+    return levels.filter("order_count > 0").select(
+        F.explode(F.sequence("status_day", "_until")).alias("status_day"), "order_status", "order_count"
+    )
+
+
 def order_status_history(parsed: DataFrame, max_key_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """When each order entered and left each status: one row per run of equal
     statuses, from ``valid_from`` to the start of the next run (null while it
@@ -438,3 +491,18 @@ UNPAID_ORDER_ALERTS_SQL = (
     "WHERE order_status = 'PENDING_PAYMENT' AND "
     "COALESCE(valid_to, (SELECT MAX(event_time) FROM (" + _UPDATES_SQL + ") m)) - valid_from > INTERVAL 24 HOUR"
 )
+
+LATE_MESSAGE_SHARE_SQL = (
+    "SELECT CAST(date_trunc('hour', received_at) AS TIMESTAMPTZ) AS arrival_hour, COUNT(*) AS message_count, "
+    "COUNT(*) FILTER (late) AS late_count, COUNT(*) FILTER (late) / COUNT(*) AS late_share FROM ("
+    "SELECT *, epoch_us(received_at) - epoch_us(event_time) > 3600000000 AS late FROM ("
+    + PARSED_MESSAGES_SQL
+    + ") p WHERE event_time IS NOT NULL) m GROUP BY 1"
+)
+
+DAILY_STATUS_BACKLOG_SQL = (
+    "SELECT CAST(d.day AS DATE) AS status_day, h.order_status, COUNT(*) AS order_count "
+    "FROM range(TIMESTAMP '2021-01-01', TIMESTAMP '2024-01-01', INTERVAL 1 DAY) d(day) JOIN (" + ORDER_STATUS_HISTORY_SQL + ") h "
+    "ON epoch_us(h.valid_from) < epoch_us(d.day + INTERVAL 1 DAY) "
+    "AND (h.valid_to IS NULL OR epoch_us(h.valid_to) >= epoch_us(d.day + INTERVAL 1 DAY)) GROUP BY 1, 2"
+)
