@@ -13,13 +13,28 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 
+#: By module, what empties the cache that it keeps in a worker between tasks.
+FORGET: dict[str, Callable[[], None]] = {}
+
+
+def forget_others(module: str) -> None:
+    """Empties the caches that other operators have left in this worker. It
+    outlives their tasks, and their caches would add up."""
+    for name, forget in FORGET.items():
+        if name != module:
+            forget()
+    pa.default_memory_pool().release_unused()
+
 
 def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str) -> DataFrame:
     """``work`` applied to slices of ``df``'s rows. The last column must be
     the text (string or binary); a slice ends where it passes
     ``SLICE_BYTES`` of it."""
 
+    module = work.__module__
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_others(module)
         for batch in batches:
             for part in sliced(batch):
                 yield work(part)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm.batches import Memo, map_slices
+from ledgerline.llm.batches import FORGET, Memo, map_slices
 
 CACHE_ENTRIES = 150_000
 
@@ -157,6 +157,9 @@ def codec(definition: str) -> Codec:
     return Codec(definition)
 
 
+FORGET[__name__] = codec.cache_clear
+
+
 def joins_with_blanks(definition: str) -> None:
     if json.loads(definition)["decoder"]:
         raise ValueError("decoding joins tokens with blanks; this file names another decoder")

@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import Memo, map_slices, words_of
+from ledgerline.llm.batches import FORGET, Memo, map_slices, words_of
 from ledgerline.operators.graph import checkpointed, connected_components
 
 COORDINATES, JOINED = 24, 3
@@ -51,6 +51,7 @@ PLACES = np.arange(1, COORDINATES + 1, dtype=np.uint64)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 word_hash = Memo(xxhash.xxh3_64_intdigest, 200_000)
+FORGET[__name__] = word_hash.clear
 
 
 def least_matches(similarity: float, coordinates: int = COORDINATES, miss: float = MISS) -> int:

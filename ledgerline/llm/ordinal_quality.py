@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from ledgerline.llm.batches import Memo, map_slices, words_of
+from ledgerline.llm.batches import FORGET, Memo, map_slices, words_of
 
 BUCKETS = 1 << 20
 #: The model is fitted on at most so many rated documents, picked by a hash of their ids.
@@ -28,6 +28,7 @@ PASSES, PENALTY, RATE = 300, 1e-3, 0.05
 AGAIN = zlib.crc32(b"\0again") % BUCKETS
 
 bucket = Memo(lambda word: zlib.crc32(word.strip(b".,")) % BUCKETS, 200_000)
+FORGET[__name__] = bucket.clear
 
 
 def features(text: bytes | None) -> list[int]:

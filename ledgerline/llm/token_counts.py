@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm.batches import Memo, map_slices
+from ledgerline.llm.batches import FORGET, Memo, map_slices
 
 CACHE_ENTRIES = 400_000
 NOT_ALONE = float("nan")
@@ -72,6 +72,9 @@ def length_table(definition: str) -> LengthTable:
     return LengthTable(definition)
 
 
+FORGET[__name__] = length_table.cache_clear
+
+
 def token_counts(docs: DataFrame, definition: str, limit: int = 512) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit``
     (more than ``limit`` tokens) for every row of ``docs``.
