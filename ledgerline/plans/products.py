@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import year_prefix
 from ledgerline.operators.filters import not_denied
 from ledgerline.operators.ordering import rank_desc_within_group, running_total, top_k_per_group
-from ledgerline.plans.pairs import money, order_weights, weighted_item_lines
+from ledgerline.plans.pairs import dealt_by_order, money, order_weights, weighted_item_lines
 from ledgerline.schemas import DENIED_STATUSES
 
 
@@ -25,6 +25,7 @@ def product_sales(orders: DataFrame, items: DataFrame, deny: Sequence[str] = DEN
 
     One row per product id found on a kept pair, a null id included.
     """
+    orders, items = dealt_by_order(orders, items)
     weights = order_weights(orders, not_denied("order_status", deny))
     lines = weighted_item_lines(weights, items)
     return lines.groupBy(F.col("order_item_product_id").alias("product_id")).agg(
@@ -184,6 +185,7 @@ def top_products_per_year(
     """
     keep = not_denied("order_status", deny) & F.col("order_date").isNotNull()
     dated = orders.withColumn("order_yyyy", year_prefix("order_date"))
+    dated, items = dealt_by_order(dated, items)
     weights = order_weights(dated, keep, ["order_yyyy"])
     lines = weighted_item_lines(weights, items)
     per_year = lines.groupBy("order_yyyy", F.col("order_item_product_id").alias("product_id")).agg(
