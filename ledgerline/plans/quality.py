@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import clean_status, year_prefix
 from ledgerline.operators.joins import anti_join
 from ledgerline.operators.skew import dimension_join
+from ledgerline.plans.pairs import dealt_by_order
 
 
 def dedupe_order_rows(orders: DataFrame) -> DataFrame:
@@ -55,9 +56,10 @@ def item_integrity_report(items: DataFrame, orders: DataFrame, products: DataFra
     grouped by their full content (which also finds exact repeats), and the
     groups are summed into every check at once.
     """
-    order_ids = orders.select(F.col("order_id").alias("_known_order")).distinct()
+    heads, lines = dealt_by_order(orders, items)
+    order_ids = heads.select(F.col("order_id").alias("_known_order")).distinct()
     product_ids = products.select(F.col("product_id").alias("_known_product")).distinct()
-    by_order = items.join(order_ids, items["order_item_order_id"] == order_ids["_known_order"], "left")
+    by_order = lines.join(order_ids, lines["order_item_order_id"] == order_ids["_known_order"], "left")
     flagged = dimension_join(by_order, product_ids, "order_item_product_id", "_known_product", hot_source=items)
     groups = flagged.groupBy(*items.columns, "_known_order", "_known_product").agg(
         F.count(F.lit(1)).alias("n")
