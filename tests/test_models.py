@@ -172,3 +172,23 @@ def test_category_predictions_cover_catalogue(spark, sf001):
     assert got.count() == spark.read.parquet(f"{sf001}/products.parquet").count()
     known = {r[0] for r in spark.read.parquet(f"{sf001}/categories.parquet").select("category_id").collect()}
     assert {r[0] for r in got.select("predicted_category_id").distinct().collect()} <= known
+
+
+def test_popular_products_are_read_only_for_free_places(spark, monkeypatch):
+    # Made-up purchases: two equal baskets, a customer with one of their products and one with another product.
+    orders = spark.createDataFrame([(1, 1), (2, 2), (3, 3), (4, 4)], "order_id bigint, order_customer_id bigint")
+    baskets = {1: range(1, 6), 2: range(1, 6), 3: [1], 4: [9]}
+    items = spark.createDataFrame([(o, p) for o, b in baskets.items() for p in b], "order_item_order_id bigint, order_item_product_id bigint")
+    products = spark.createDataFrame([(p, p % 2) for p in range(1, 12)], "product_id bigint, product_category_id bigint")
+    readers, join = {}, models.dimension_join
+
+    def recorded(facts, dim, *args, **kwargs):
+        for r in facts.collect():
+            readers.setdefault(r["wanted"].split()[0], set()).add(r["customer_id"])
+        return join(facts, dim, *args, **kwargs)
+
+    monkeypatch.setattr(models, "dimension_join", recorded)
+    found = models.product_recommendations(orders, items, products, k=3).groupBy("customer_id").count().collect()
+    assert {r["customer_id"]: r["count"] for r in found} == {1: 3, 2: 3, 3: 3, 4: 3}
+    assert readers["product"] == {1, 2, 3, 4}
+    assert 3 not in readers["category"] | readers.get("all", set())
