@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -87,6 +88,15 @@ def test_order_documents_hold_every_line_once(spark, dataset, scratch):
     assert_same_rows(found, [(*o, tuple(line for _, line in sorted(lines[o[0]].items()))) for o in orders])
 
 
+def test_order_documents_are_compressed_unless_asked(spark, sf001, scratch):
+    sizes = []
+    for options in {}, {"compression": "none"}:
+        folder = Path(f"{scratch}/documents-{uuid.uuid4().hex[:8]}")
+        jobs.order_documents(spark, sf001, str(folder), **options)
+        sizes.append(sum(f.stat().st_size for f in folder.glob("part-*")))
+    assert sizes[0] < sizes[1] / 4
+
+
 def test_status_history(spark, duck, dataset):
     want = duck.rows(dataset, messages.ORDER_STATUS_HISTORY_SQL)
     parsed = messages.parse_order_messages(tables.order_messages(spark, dataset))
