@@ -101,13 +101,18 @@ EXACT_TEXT_OPTIONS = {
 }
 
 
+#: Rows of one CSV file at most; ``read_csv_exact`` reads a file in one task.
+CSV_FILE_ROWS = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "error", header: bool = False) -> str:
     """Writes a CSV folder; fails if it exists unless ``mode='overwrite'``.
 
     Text is written exactly: surrounding blanks are kept and fields holding
-    commas, quotes or line breaks are quoted.
+    commas, quotes or line breaks are quoted. A task with more than
+    ``CSV_FILE_ROWS`` rows writes several files.
     """
-    df.write.mode(mode).options(**EXACT_TEXT_OPTIONS).csv(path, header=header)
+    df.write.mode(mode).options(**EXACT_TEXT_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(path, header=header)
     return path
 
 

@@ -97,6 +97,14 @@ def test_order_documents_are_compressed_unless_asked(spark, sf001, scratch):
     assert sizes[0] < sizes[1] / 4
 
 
+def test_large_exports_come_as_many_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "CSV_FILE_ROWS", 100)
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id", "concat('line\n', id) AS text")
+    path = files.write_csv(rows, f"{scratch}/many-{uuid.uuid4().hex[:8]}")
+    assert len([*Path(path).glob("part-*")]) == 10
+    assert_same_rows(files.read_csv_exact(spark, path, rows.schema), spark_rows(rows))
+
+
 def test_status_history(spark, duck, dataset):
     want = duck.rows(dataset, messages.ORDER_STATUS_HISTORY_SQL)
     parsed = messages.parse_order_messages(tables.order_messages(spark, dataset))
