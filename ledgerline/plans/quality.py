@@ -60,7 +60,7 @@ def item_integrity_report(items: DataFrame, orders: DataFrame, products: DataFra
     order_ids = heads.select(F.col("order_id").alias("_known_order")).distinct()
     product_ids = products.select(F.col("product_id").alias("_known_product")).distinct()
     by_order = lines.join(order_ids, lines["order_item_order_id"] == order_ids["_known_order"], "left")
-    flagged = dimension_join(by_order, product_ids, "order_item_product_id", "_known_product", hot_source=items)
+    flagged = dimension_join(by_order, product_ids, "order_item_product_id", "_known_product", hot_source=items, regroup="order_item_order_id")
     groups = flagged.groupBy(*items.columns, "_known_order", "_known_product").agg(
         F.count(F.lit(1)).alias("n")
     )
