@@ -24,8 +24,11 @@ mean is taken over a few values of it.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterable
+from itertools import chain
 from math import exp, lgamma, log, log10
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,31 +80,50 @@ def normalised(weights: dict[bytes, float]) -> Pieces:
     return Pieces({piece: log(weight / total) for piece, weight in weights.items() if weight > 0})
 
 
-def lattice(word: bytes, scores: Pieces) -> list[list[tuple[int, float]]]:
-    """For each end in ``word``, where the pieces that end there start, and
-    their scores."""
-    ways, step = [[] for _ in range(len(word) + 1)], scores.steps.get
-    for at in range(len(word)):
-        for end in range(at + 1, len(word) + 1):
-            if (score := step(word[at:end])) is None:
-                break
-            if score != NO_PIECE:
-                ways[end].append((at, score))
-    return ways
-
-
-def prefix_scores(ways: list[list[tuple[int, float]]]) -> list[float]:
-    alpha = [0.0]
-    for pieces in ways[1:]:
-        sums = [alpha[at] + score for at, score in pieces]
-        alpha.append(sums[0] if len(sums) == 1 else log_sum(sums))
-    return alpha
-
-
-def forward(word: bytes, scores: Pieces) -> list[float]:
+class Lattice:
+    """The lattice of one word after another. What a word begins with in common
+    with the word before it is kept, so sorted words take the least work."""
+
+    def __init__(self, scores: Pieces):
+        self.step, self.word = scores.steps.get, b""
+        #: For each prefix of the word: where the pieces at its end start, with their scores; where pieces
+        #: start that may go on; and its log-probability, summed over all its segmentations.
+        self.ways: list[list[tuple[int, float]]] = [[]]
+        self.open: list[list[int]] = [[]]
+        self.alpha = [0.0]
+
+    def shared(self, word: bytes) -> int:
+        """How many bytes ``word`` begins with in common with the present one."""
+        if word.startswith(self.word):
+            return len(self.word)
+        return next((n for n, (a, b) in enumerate(zip(word, self.word)) if a != b), len(word))
+
+    def move(self, word: bytes, kept: int) -> None:
+        """Goes on to ``word``, keeping the first ``kept`` bytes."""
+        step, ways, alpha = self.step, self.ways, self.alpha
+        del ways[kept + 1 :], self.open[kept + 1 :], alpha[kept + 1 :]
+        starts = self.open[kept]
+        for end in range(kept + 1, len(word) + 1):
+            pieces, going_on = [], []
+            for at in (*starts, end - 1):
+                if (score := step(word[at:end])) is not None:
+                    going_on.append(at)
+                    if score != NO_PIECE:
+                        pieces.append((at, score))
+            starts = going_on
+            ways.append(pieces)
+            self.open.append(going_on)
+            sums = [alpha[at] + score for at, score in pieces]
+            alpha.append(sums[0] if len(sums) == 1 else log_sum(sums))
+        self.word = word
+
+
+def forward(word: bytes, scores: Pieces, found: Lattice | None = None) -> list[float]:
     """Log-probability of each prefix of ``word``, summed over all its
-    segmentations."""
-    return prefix_scores(lattice(word, scores))
+    segmentations. ``found`` may hold the lattice of the word before it."""
+    found = found or Lattice(scores)
+    found.move(word, found.shared(word))
+    return found.alpha
 
 
 def log_sum(ways: list[float]) -> float:
@@ -109,18 +131,27 @@ def log_sum(ways: list[float]) -> float:
     return most + log(sum([exp(w - most) for w in ways])) if len(ways) > 1 else most
 
 
-def add_uses(word: bytes, scores: Pieces, into: dict[bytes, float]) -> None:
-    """Adds how often each piece is expected in ``word``: walking back from
-    the end, each prefix's share is dealt out over the pieces that end it."""
-    ways = lattice(word, scores)
-    alpha, share = prefix_scores(ways), [0.0] * len(word) + [1.0]
-    into[END] += 1
-    for end in range(len(word), 0, -1):
-        if share[end] > 1e-6:
-            for at, score in ways[end]:
-                part = share[end] * exp(alpha[at] + score - alpha[end])
-                share[at] += part
-                into[word[at:end]] += part
+def expected_uses(words: Iterable[bytes], scores: Pieces) -> dict[bytes, float]:
+    """How often each piece is expected in ``words``: walking back from the
+    end of each, a prefix's share is dealt out over the pieces that end it."""
+    uses: dict[bytes, float] = defaultdict(float)
+    found = Lattice(scores)
+    #: For each prefix, once needed: those pieces, where they start and their parts of its share.
+    parts: list[list[tuple[int, bytes, float]] | None] = [None]
+    for word in words:
+        kept = found.shared(word)
+        found.move(word, kept)
+        parts[kept + 1 :] = [None] * (len(word) - kept)
+        alpha, share = found.alpha, [0.0] * len(word) + [1.0]
+        uses[END] += 1
+        for end in range(len(word), 0, -1):
+            if (whole := share[end]) > 1e-6:
+                if (pieces := parts[end]) is None:
+                    pieces = parts[end] = [(at, word[at:end], exp(alpha[at] + score - alpha[end])) for at, score in found.ways[end]]
+                for at, piece, part in pieces:
+                    share[at] += whole * part
+                    uses[piece] += whole * part
+    return uses
 
 
 def corpus_words(docs: DataFrame) -> DataFrame:
@@ -150,9 +181,7 @@ def fitted(words: DataFrame, scores: Pieces) -> Pieces:
         shared = context.broadcast(scores)
 
         def work(rows: pa.RecordBatch) -> pa.RecordBatch:
-            uses: dict[bytes, float] = defaultdict(float)
-            for word in rows.column("word").to_pylist():
-                add_uses(word, shared.value, uses)
+            uses = expected_uses(rows.column("word").to_pylist(), shared.value)
             return pa.record_batch([pa.array(uses.keys(), pa.binary()), pa.array(uses.values(), pa.float64())], ["piece", "uses"])
 
         uses = map_slices(learned, work, "piece binary, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).collect()
@@ -176,7 +205,7 @@ def lattice_scores(docs: DataFrame, vocabulary: dict[str, float], held_out: Colu
     Other columns are ignored.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), F.col("text").cast("binary").alias("text"))
-    words = checkpointed(corpus_words(rows))
+    words = checkpointed(corpus_words(rows).sortWithinPartitions("word"))
     known = F.col("times") > 0
     total, distinct, ends = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_if(known), F.coalesce(F.sum(F.when(F.col("word") == F.lit(END), F.col("times"))), F.lit(0))).first()
     short = words.filter(known & (F.octet_length("word") <= FREQUENT_BYTES))
@@ -189,49 +218,61 @@ def lattice_scores(docs: DataFrame, vocabulary: dict[str, float], held_out: Colu
     in_all = max(total - ends, 1)
     for_pieces = DISCOUNT * max(distinct - 1, 1) / in_all if total > ends else 1.0
 
-    def of_word(word: bytes, times: int, scores: Pieces) -> tuple[int, float, float]:
-        """Whether it is known, its smoothed count in log10, and its natural
-        log-probability among words."""
-        if word == END:
-            return int(times > 0), log10(times + 0.1) - below, 0.0
-        pieces = log(for_pieces) + forward(word, scores)[-1] + scores[END]
-        score = log_sum([pieces, log((times - DISCOUNT) / in_all)]) if times else pieces
-        return int(times > 0), log10(times + 0.1) - below, score
-
-    table = context.broadcast({w: of_word(w, n, scores) for w, n in frequent.items()})
+    def of_words(words: list[bytes], times: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether they are known, their smoothed counts in log10, and their
+        natural log-probabilities among words."""
+        scores, found = shared.value, []
+        last = Lattice(scores)
+        for word, n in zip(words, times):
+            pieces = log(for_pieces) + forward(word, scores, last)[-1] + scores[END]
+            found.append(0.0 if word == END else log_sum([pieces, log((n - DISCOUNT) / in_all)]) if n else pieces)
+        counts = np.array(times, np.int64)
+        return (counts > 0).astype(np.int32), np.log10(counts + 0.1) - below, np.array(found, np.float64)
+
+    ordered = sorted(frequent)
+    places = context.broadcast({word: at for at, word in enumerate(ordered)})
+    table = context.broadcast(of_words(ordered, [frequent[word] for word in ordered]))
 
     def score_words(part: pa.RecordBatch) -> pa.RecordBatch:
-        values = [of_word(w, n, shared.value) for n, w in zip(part.column("times").to_pylist(), part.column("word").to_pylist())]
-        columns = list(zip(*values)) or [(), (), ()]
-        return pa.record_batch(
-            [part.column("word"), pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.float64()), pa.array(columns[2], pa.float64())],
-            ["word", "known", "base", "score"],
-        )
+        values = of_words(part.column("word").to_pylist(), part.column("times").to_pylist())
+        return pa.record_batch([part.column("word"), *map(pa.array, values)], ["word", "known", "base", "score"])
 
     def look_up(part: pa.RecordBatch) -> pa.RecordBatch:
         """Per document the sums over frequent words, and the other words.
         ``again`` holds what repeats add, for each lattice weight. The first
         of the other words matches none and carries the sums."""
-        sums, others = [], []
-        for row, text in zip(part.column("row").to_pylist(), part.column("text").to_pylist()):
-            words = Counter(words_of(text))
-            length = words.total()
-            again = [len(words) * log(a) + lgamma(a) - lgamma(a + length) for a in LATTICE_WEIGHTS]
-            words[END] = 1
-            seen, base, score, rest = 0, 0.0, 0.0, [{"word": b"\n%d" % row, "n": 0}]
-            for word, n in words.items():
-                if found := table.value.get(word):
-                    seen, base, score = seen + n * found[0], base + n * found[1], score + found[2]
-                    if n > 1:
-                        share = exp(found[2])
-                        again = [x + lgamma(a * share + n) - lgamma(a * share + 1) for x, a in zip(again, LATTICE_WEIGHTS)]
-                else:
-                    rest.append({"word": word, "n": n})
-            sums.append((length + 1, seen, base, score, *again))
-            others.append(rest)
-        kinds = [pa.int64(), pa.int64(), *[pa.float64()] * (2 + len(AGAIN))]
+        texts = [[*words_of(text), END] for text in part.column("text").to_pylist()]
+        lengths = np.array([len(words) for words in texts])
+        tokens = pa.array(chain.from_iterable(texts), pa.binary()).dictionary_encode()
+        distinct = tokens.dictionary
+        # a document's words side by side, each with how often it occurs
+        pairs, n = np.unique(np.repeat(np.arange(len(texts)), lengths) * len(distinct) + tokens.indices.to_numpy(), return_counts=True)
+        doc, word = np.divmod(pairs, len(distinct))
+        place = np.array([places.value.get(w, -1) for w in distinct.to_pylist()])[word]
+
+        def added(values: np.ndarray, docs: np.ndarray) -> np.ndarray:
+            return np.bincount(docs, values, len(texts))
+
+        here, other = place >= 0, place < 0
+        known, base, score = (values[place[here]] for values in table.value)
+        sums = [added(n[here] * known, doc[here]).astype(np.int64), added(n[here] * base, doc[here]), added(score, doc[here])]
+        # each further occurrence of a word, with how many there were before it
+        more = n[here] - 1
+        before = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
+        share, of = np.repeat(np.exp(score), more), np.repeat(doc[here], more)
+        new = np.bincount(doc, minlength=len(texts)) - 1
+        for a in LATTICE_WEIGHTS:
+            start = np.array([lgamma(a) - lgamma(a + length) for length in (lengths - 1).tolist()])
+            sums.append(new * log(a) + start + added(np.log(a * share + before), of))
+        carriers = pa.array([b"\n%d" % row for row in part.column("row").to_pylist()], pa.binary())
+        order = np.argsort(np.concatenate([np.arange(len(texts)), doc[other]]), kind="stable")
+        others = pa.StructArray.from_arrays(
+            [pa.concat_arrays([carriers, distinct.take(pa.array(word[other]))]).take(pa.array(order)), pa.array(np.concatenate([np.zeros(len(texts), np.int64), n[other]])[order])],
+            ["word", "n"],
+        )
+        ends = np.cumsum(np.bincount(doc[other], minlength=len(texts)) + 1)
         return pa.record_batch(
-            [*(part.column(c) for c in ("row", "doc_id", "held_out")), *(pa.array(c, k) for c, k in zip(zip(*sums), kinds)), pa.array(others, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))],
+            [*(part.column(c) for c in ("row", "doc_id", "held_out")), *map(pa.array, (lengths, *sums)), pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), others)],
             ["row", "doc_id", "held_out", *SUMS, "others"],
         )
 
@@ -246,7 +287,8 @@ def lattice_scores(docs: DataFrame, vocabulary: dict[str, float], held_out: Colu
         return F.when(n > 1, more).otherwise(0.0)
 
     found = [F.lit(0), n * F.col("known"), n * F.col("base"), F.col("score"), *(repeats(a) for a in LATTICE_WEIGHTS)]
-    spread = looked_up.select("row", "doc_id", "held_out", F.posexplode("others").alias("at", "o"), *(F.col(c).alias(f"_{c}") for c in SUMS))
+    spread = looked_up.select("row", "doc_id", "held_out", F.posexplode("others").alias("at", "o"), *SUMS)
+    spread = spread.select("row", "doc_id", "held_out", "at", "o", *(F.when(F.col("at") == 0, F.col(c)).alias(f"_{c}") for c in SUMS))
     parts = spread.join(every, F.col("o.word") == F.col("word"), "left").select(
         "row", "doc_id", "held_out", *(F.when(F.col("at") == 0, F.col(f"_{c}")).otherwise(f).alias(c) for c, f in zip(SUMS, found))
     )

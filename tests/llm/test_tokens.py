@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm.bpe import WordTrie, decode, encode, round_trip
-from ledgerline.llm.lattice_scores import END, forward, lattice_scores, start_scores
+from ledgerline.llm.lattice_scores import END, Lattice, expected_uses, forward, lattice_scores, start_scores
 from ledgerline.llm.queries import piece_scores
 from ledgerline.llm.token_counts import token_counts
 
@@ -125,6 +125,25 @@ def test_long_pieces_are_part_of_the_lattice():
         assert forward(word, scores)[-1] >= scores[word] > letters
 
 
+def test_words_that_begin_alike_share_their_lattice():
+    scores, looked_up = start_scores(PIECES), Counter()
+
+    class Steps(dict):
+        def get(self, piece):
+            looked_up["steps"] += 1
+            return super().get(piece)
+
+    words = sorted(b"karenstament" * 5 + b"%03d" % n for n in range(200)) + [b"karen", b"lo", b"lo", b"\xc3\xa9"]
+    alone = [expected_uses([word], scores) for word in words]
+    expected = {piece: sum(uses.get(piece, 0.0) for uses in alone) for piece in set().union(*alone)}
+    last = Lattice(scores)
+    assert [forward(word, scores, last)[-1] for word in words] == [forward(word, scores)[-1] for word in words]
+    scores.steps = Steps(scores.steps)
+    uses = expected_uses(words, scores)
+    assert uses.keys() == expected.keys() and all(math.isclose(uses[piece], n, rel_tol=1e-9) for piece, n in expected.items())
+    assert looked_up["steps"] < 10 * len(words)
+
+
 def test_words_seen_once_shape_the_pieces(spark):
     rows = [(n, f"{a}ren{b}") for n, (a, b) in enumerate((a, b) for a in "bcdfg" for b in "klmpt")]
     docs = spark.createDataFrame([*rows, (100, "zrenz"), (101, "zlomz")], "doc_id long, text string")
