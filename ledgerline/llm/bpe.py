@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,15 @@ from ledgerline.llm.batches import FORGET, Memo, map_slices
 CACHE_ENTRIES = 150_000
 #: Letters of a prefix whose state may wait until it is needed; those of longer ones are found in order, without recursion.
 DEEPEST = 200
+#: Last letters by which the longest token that may end a prefix is looked up.
+TAIL = 4
+
+#: Printable ASCII and the accented letters of Latin-1: text that can be lower-cased and cut into words as a whole.
+PLAIN = "!-~À-ÖØ-öø-ÿ"
+PLAIN_WORDS = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^ a-z0-9ß-öø-ÿ]+")
+OTHER = re.compile(f"[^{PLAIN}]")
+#: Pieces between blanks that hold any other character.
+OTHER_PIECES = re.compile(f"(?<![^ ])((?:[{PLAIN}]*+[^ {PLAIN}][^ ]*+ ?)++)")
 
 
 class WordTrie:
@@ -36,7 +46,11 @@ class WordTrie:
     def __init__(self, vocab: dict[str, int], merges: list, ending: str = ""):
         self.vocab, self.ending = {token: i.to_bytes(4, "little") for token, i in vocab.items()}, ending
         self.rank = {tuple(m.split(" ") if isinstance(m, str) else m): i for i, m in enumerate(merges)}
-        self.longest = max((len(t.removesuffix(ending)) for t in vocab), default=0)
+        self.longest: dict[str, int] = {}
+        for token in vocab:
+            tail = TAIL + (len(ending) if token.endswith(ending) else 0)
+            if len(token) >= tail:
+                self.longest[token[-tail:]] = max(len(token), self.longest.get(token[-tail:], 0))
         self.made = {a + b: (i, a, b) for (a, b), i in self.rank.items()}
         self.whole = Memo(lambda token: self.merge(self.symbols(token)) == [token], 150_000)
         self.fits = Memo(self.stay_apart if len(self.made) == len(self.rank) else self.merge_apart, 150_000)
@@ -88,18 +102,20 @@ class WordTrie:
             parts = out
         return parts
 
-    def last_token(self, word: str, end: int, states: list[str | None], ending: str = "") -> str:
+    def last_token(self, text: str, end: int, states: list[str | None], mark: int = 0) -> str:
         """The token that ends the encoding of the first ``end`` letters of
-        ``word``. Fills in the states of shorter prefixes that it needs."""
-        vocab, fits = self.vocab, self.fits
-        for start in range(max(0, end - self.longest), end):
-            token = word[start:end] + ending
+        ``text``, of which the last ``mark`` are the ending of a whole word.
+        Fills in the states of shorter prefixes that it needs."""
+        vocab, fits, tail = self.vocab, self.fits, TAIL + mark
+        most = self.longest.get(text[end - tail : end], tail - 1) if end >= tail else end
+        for start in range(max(0, end - most), end - mark):
+            token = text[start:end]
             if token in vocab:
                 if (before := states[start]) is None:
-                    before = states[start] = self.last_token(word, start, states)
+                    before = states[start] = self.last_token(text, start, states)
                 if fits[before, token]:
                     return token
-        raise ValueError(f"the vocabulary cannot encode {word[:end]!r}")
+        raise ValueError(f"the vocabulary cannot encode {text[:end]!r}")
 
     def encode(self, words: set[str]) -> dict[str, bytes]:
         """Token ids of each word, as little-endian 32-bit integers."""
@@ -116,8 +132,9 @@ class WordTrie:
                 if states[n] is None:
                     states[n] = self.last_token(word, n, states)
             path = word[:-1]
-            token = self.last_token(word, len(word), states, self.ending)
-            at, ids = len(word) + len(self.ending), [vocab[token]]
+            whole = word + self.ending
+            token = self.last_token(whole, len(whole), states, len(self.ending))
+            at, ids = len(whole), [vocab[token]]
             while token := states[at := at - len(token)]:
                 ids.append(vocab[token])
             found[word] = b"".join(ids[::-1])
@@ -125,9 +142,10 @@ class WordTrie:
 
 
 class Codec:
-    """Encodes and decodes whole texts. Texts are cut at blanks and line
-    breaks, which no token crosses, and each distinct piece is encoded once
-    per worker."""
+    """Encodes and decodes whole texts. Texts are cut into lower-case words,
+    or at blanks and line breaks where only the tokenizer's own rules tell the
+    words. No token crosses these cuts, and a worker keeps the encoding of
+    each distinct piece."""
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
@@ -138,33 +156,48 @@ class Codec:
         self.strings = {i: t for t, i in (model["vocab"] | self.special).items()}
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
-        self.plain = False
-        self.plain = self.split("aBcDe,.") == ["abcde", ",."]
+        self.plain = True
+        sample = "".join(c for c in map(chr, range(256)) if re.match(f"[{PLAIN}]", c))
+        self.spelling = str.maketrans({c: "".join(self.own_words(c)) for c in sample.lower()})
+        sample = f"{sample} {sample[::-1]} aBcDe,. Été's they'll've !'re I'm'D'T 1234a_b--É"
+        self.plain = [w for piece in self.cut(sample) for w in self.split(piece)] == [w for piece in sample.split(" ") for w in self.own_words(piece)]
+
+    def cut(self, text: str) -> list[str]:
+        """The pieces of a text without line breaks and special strings."""
+        if not self.plain:
+            return text.split(" ")
+        pieces: list[str] = []
+        for n, part in enumerate(OTHER_PIECES.split(text)):
+            pieces += part.split(" ") if n % 2 else PLAIN_WORDS.findall(part.lower())
+        return pieces
 
     def split(self, piece: str) -> list[str]:
-        """The words of a piece, as the tokenizer's own rules cut them."""
-        if self.plain and piece.isascii():
-            letters = piece.rstrip(",.")
-            if letters.isalpha():
-                return [w for w in (letters.lower(), piece[len(letters):]) if w]
+        """The words of a piece, spelled as in the vocabulary."""
+        if self.plain and piece and not OTHER.search(piece):
+            return [piece if piece.isascii() else piece.translate(self.spelling)]
+        return self.own_words(piece)
+
+    def own_words(self, piece: str) -> list[str]:
+        """The same by the tokenizer's own rules."""
         normal = self.tokenizer.normalizer
         return [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal.normalize_str(piece) if normal else piece)]
 
     def learn(self, pieces: list[list[str]]) -> None:
-        """Encodes every piece that is not known yet."""
+        """Encodes every piece that is not known yet. When too many are
+        known, only those in use stay."""
+        used = set().union(*pieces)
         if len(self.pieces) > CACHE_ENTRIES:
-            self.pieces.clear()
+            self.pieces = {piece: self.pieces[piece] for piece in used & self.pieces.keys()}
             self.words.clear()
         self.pieces |= {token: i.to_bytes(4, "little") for token, i in self.special.items()}
-        new = set().union(*pieces) - self.pieces.keys()
-        found = {piece: self.split(piece) for piece in new}
+        found = {piece: self.split(piece) for piece in used - self.pieces.keys()}
         self.words |= self.trie.encode({w for words in found.values() for w in words} - self.words.keys())
         for piece, words in found.items():
             self.pieces[piece] = b"".join([self.words[w] for w in words])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids as little-endian 32-bit integers, one string of bytes a text."""
-        parts = [[[p] if p in self.special else p.split(" ") for p in self._spans(t.replace("\n", " "))] for t in texts]
+        parts = [[[p] if p in self.special else self.cut(p) for p in self._spans(t.replace("\n", " "))] for t in texts]
         self.learn([pieces for text in parts for pieces in text])
         return [b"".join([b"".join(map(self.pieces.__getitem__, pieces)) for pieces in text]) for text in parts]
 

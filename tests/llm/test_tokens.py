@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm.bpe import WordTrie, decode, encode, round_trip
+from ledgerline.llm.bpe import Codec, WordTrie, decode, encode, round_trip
 from ledgerline.llm.lattice_scores import END, Lattice, expected_uses, forward, lattice_scores, start_scores
 from ledgerline.llm.queries import piece_scores
 from ledgerline.llm.token_counts import token_counts
@@ -69,6 +69,44 @@ def test_tokens_stay_apart_when_their_letters_merge_into_them():
     assert {*found} == {True, False}
 
 
+def test_only_lengths_that_a_token_can_have_are_tried():
+    model, tried = json.loads(definition("word_bpe_49k.json"))["model"], []
+
+    class Tokens(dict):
+        def __contains__(self, token):
+            tried.append(token)
+            return super().__contains__(token)
+
+    trie = WordTrie(model["vocab"], model["merges"], "</w>")
+    trie.vocab = Tokens(trie.vocab)
+    trie.encode({"qzxv" * 40})
+    assert len(tried) < 4 * 160
+
+
+def test_plain_text_is_cut_without_the_library(monkeypatch):
+    # Made-up text with every kind of word, some of them beside characters that need the tokenizer's rules.
+    tokenizer, codec, asked = plain_tokenizer("word_bpe_49k.json"), Codec(definition("word_bpe_49k.json")), []
+    own_words = codec.own_words
+    monkeypatch.setattr(codec, "own_words", lambda piece: asked.append(piece) or own_words(piece))
+    plain = "Don't  They'LL 'tis it's!'s ÉTÉ, straße_12--x\nÑandú's <b>1,000</b> "
+    mixed = f"{plain}…the  a\tb \u0130x e\u0301t {plain}\u00b5 x\u00b2 漢字, Привет, мир \u00d7 {plain}<|endoftext|>{plain}"
+    for text in (plain, mixed, mixed[::-1]):
+        ids = [*memoryview(codec.encode([text])[0]).cast("I")]
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+        assert text != plain or not asked
+    assert not {"don", "the", "été"} & {*asked} and "漢字," in asked
+
+
+def test_known_words_in_use_stay_when_too_many_are_known(monkeypatch):
+    monkeypatch.setattr("ledgerline.llm.bpe.CACHE_ENTRIES", 20)
+    codec = Codec(definition("word_bpe_49k.json"))
+    first = codec.encode(["the " + " ".join(f"x{a}y" for a in "abcdefghijklmnopqrstuvw")])
+    encoded, encode_words = [], codec.trie.encode
+    monkeypatch.setattr(codec.trie, "encode", lambda words: encoded.extend(words) or encode_words(words))
+    assert codec.encode(["the xay new"])[0][:8] == first[0][:8]
+    assert encoded == ["new"] and "xby" not in codec.pieces
+
+
 def test_very_long_words_match_the_library():
     model, tokenizer = json.loads(definition("word_bpe_49k.json"))["model"], plain_tokenizer("word_bpe_49k.json")
     words = {"ab" * 1500, "ab" * 1500 + "the", "ab" * 90 + "internation" * 200}
