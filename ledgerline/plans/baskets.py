@@ -51,7 +51,9 @@ def frequent_sets(basket_df: DataFrame, min_count: int, basket_count: int) -> Da
 
 
 def _counted_baskets(items: DataFrame) -> tuple[DataFrame, int]:
-    basket_df = baskets(items)
+    """The baskets and their number. They are stored, as counting and mining
+    read them several times."""
+    basket_df = checkpointed(baskets(items))
     return basket_df, basket_df.count()
 
 

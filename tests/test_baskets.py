@@ -67,6 +67,27 @@ def test_frequent_sets_and_rules_match_brute_force(spark, data_root, name):
     assert_same_rows(jobs.product_association_rules(spark, data_dir), rules)
 
 
+@pytest.mark.parametrize("mine", [baskets.product_pairs_bought_together, baskets.frequent_product_sets, baskets.product_association_rules])
+def test_item_lines_are_read_once(spark, mine):
+    # Made-up orders, with a repeated line and lines without an order or a product.
+    lines = [(o, p) for o in range(30) for p in (1, 2, 3 + o % 4)] + [(1, 1), (None, 1), (None, 2), (5, None), (99, None)]
+    items = spark.createDataFrame(lines, "order_item_order_id bigint, order_item_product_id bigint")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    found = mine(items.mapInArrow(counted, items.schema), 0.5).collect()
+    assert read.value == len(lines)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+    if mine is baskets.product_pairs_bought_together:
+        assert [tuple(r) for r in found] == [(1, 2, 31)]
+    assert mine(items.filter("order_item_product_id is null")).collect() == []
+
+
 def test_groups_match_union_find(spark, sf001):
     pairs = [tuple(r) for r in jobs.product_pairs_bought_together(spark, sf001).collect()]
     parent: dict = {}
