op8_one_bit_search: score only the nearest vectors one by one

Symptom: The search took 1041 CPU seconds a GB over 51,282 vectors, 881 of them in Python.
Evidence: With 64 dimensions the one-bit codes leave most vectors open, and each query copied and summed all of these row by row. That stage took 18 s of task time; comparing 1,026 queries with one block of 16,384 vectors took 9.2 CPU seconds (1.2 after).
Fix: Vectors that the codes leave open are multiplied with 16 queries at once. Only those that may be among the nearest after rounding are then scored row by row, as before, so that equal vectors keep equal scores.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 155 -> 135 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4836 -> 976 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 215 -> 36 s, peak JVM execution memory of a task 177 -> 177 MB; with hot keys, at 0.6 GB of input CPU 167 -> 135 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -23,6 +23,8 @@ BOUND = 4.0
 QUERY_BLOCK, VECTOR_BLOCK = 4096, 16384
 #: Queries estimated together within a task.
 AT_ONCE = 128
+#: Queries whose remaining vectors are multiplied together, and how far such a cosine may be off by rounding.
+TOGETHER, ROUNDING = 16, 1e-9
 
 
 def rotation(dimensions: int, seed: int = 11) -> np.ndarray:
@@ -47,24 +49,41 @@ def estimates(queries: np.ndarray, packed: np.ndarray, corrections: np.ndarray,
 
 def best_in_block(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` nearest vectors of the block for each query, compared
-    exactly only where the codes do not rule a vector out."""
+    exactly only where the codes do not rule a vector out. These vectors are
+    multiplied with several queries at once, which is exact up to rounding,
+    and the few that may be among the best are then scored one by one."""
     left, right = np.stack(queries["vector"]), np.stack(block["vector"])
     ids, turn = block["vec_id"].to_numpy(), rotation(left.shape[1])
     units = left / np.sqrt((left * left).sum(axis=1, keepdims=True))
     norms = np.sqrt((right * right).sum(axis=1))
     packed, corrections = np.stack([np.frombuffer(c, np.uint8) for c in block["code"]]), block["correction"].to_numpy()
-    found = []
+    lengths = np.sqrt((left * left).sum(axis=1))
+    asked, found, scored = queries["vec_id"].to_numpy(), [], []
     for at in range(0, len(left), AT_ONCE):
         near, slack = estimates(units[at : at + AT_ONCE], packed, corrections, turn)
-        least = near - slack
         # the query itself may be among the best, so one more than k is needed
-        reach = np.partition(least, -(k + 1), axis=1)[:, -(k + 1)] if len(ids) > k + 1 else np.full(len(near), -np.inf)
-        for i, own in enumerate(queries["vec_id"][at : at + AT_ONCE], at):
-            picked = np.flatnonzero((near[i - at] + slack >= reach[i - at]) & (ids != own))
-            scores = (right[picked] * left[i]).sum(axis=1) / (norms[picked] * np.sqrt((left[i] * left[i]).sum()))
-            best = np.lexsort((ids[picked], -scores))[:k]
-            found.append(pd.DataFrame({"query_id": own, "vec_id": ids[picked][best], "score": scores[best]}))
-    return pd.concat(found)
+        reach = np.partition(near - slack, -(k + 1), axis=1)[:, -(k + 1)] if len(ids) > k + 1 else np.full(len(near), -np.inf)
+        left_over = (near + slack >= reach[:, None]) & (ids != asked[at : at + AT_ONCE, None])
+        for first in range(0, len(near), TOGETHER):
+            some = left_over[first : first + TOGETHER]
+            columns = np.flatnonzero(some.any(axis=0))
+            cosines = units[at + first : at + first + len(some)] @ right[columns].T / norms[columns]
+            for i, (mask, row) in enumerate(zip(some[:, columns], cosines), at + first):
+                picked = columns[mask][in_reach(row[mask], k)]
+                # summed row by row, so that equal vectors get equal scores
+                scores = (right[picked] * left[i]).sum(axis=1) / (norms[picked] * lengths[i])
+                best = np.lexsort((ids[picked], -scores))[:k]
+                found.append(picked[best])
+                scored.append(scores[best])
+    return pd.DataFrame({"query_id": np.repeat(asked, [*map(len, found)]), "vec_id": ids[np.concatenate(found)], "score": np.concatenate(scored)})
+
+
+def in_reach(cosines: np.ndarray, k: int) -> np.ndarray:
+    """Which cosines may be among the ``k`` largest once rounding is undone.
+    Those that are not a number stay."""
+    if len(cosines) <= k:
+        return np.full(len(cosines), True)
+    return ~(-cosines > np.partition(-cosines, k - 1)[k - 1] + ROUNDING)
 
 
 def indexed(vectors: DataFrame) -> DataFrame:
